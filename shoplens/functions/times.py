@@ -27,7 +27,7 @@ def valid_date(c: str | Column) -> Column:
     """True when ``c`` is a real calendar day written ``yyyy-MM-dd``."""
     c = _col(c)
     return F.coalesce(
-        c.rlike(_DATE_SHAPE) & F.try_to_date(c, F.lit("yyyy-MM-dd")).isNotNull(),
+        c.rlike(_DATE_SHAPE) & F.try_to_date(c, "yyyy-MM-dd").isNotNull(),
         F.lit(False),
     )
 
@@ -37,7 +37,7 @@ def valid_time(c: str | Column) -> Column:
     c = _col(c)
     shape = c.rlike(_TIME_SHAPE)
     fields_ok = (
-        F.try_to_date(F.substring(c, 1, 10), F.lit("yyyy-MM-dd")).isNotNull()
+        F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd").isNotNull()
         & (_field(c, 12, 2) < 24)
         & (_field(c, 15, 2) < 60)
         & (_field(c, 18, 2) < 60)
