@@ -244,3 +244,24 @@ SELECT DISTINCT user_id FROM (
   SELECT regexp_replace(user_id, '^\\s+|\\s+$', '', 'g') FROM blacklist_requests
   WHERE regexp_full_match(regexp_replace(user_id, '^\\s+|\\s+$', '', 'g'), '[0-9]+'))
 """
+
+ADS_LATE_RECORDS_SQL = f"""
+WITH {_DECODE_SQL.strip()}
+SELECT partition_no, record_offset, ts, publish_ts, epoch_us(publish_ts) // 1000 - ts AS delay_ms
+FROM decoded WHERE epoch_us(publish_ts) // 1000 - ts > 60000
+"""
+
+ADS_BLACKLIST_DETECT_SQL = f"""
+WITH {_DECODE_SQL.strip()},
+counts AS (
+  SELECT day, user_id, ads_id, count(*) AS clicks FROM decoded
+  WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM blacklist) GROUP BY ALL)
+SELECT user_id, min(day) AS first_day, max(clicks) AS max_clicks FROM counts WHERE clicks > 10 GROUP BY user_id
+"""
+
+ADS_STREAM_PUBLISH_SQL = f"""
+WITH {_DECODE_SQL.strip()}
+SELECT concat_ws(',', CAST(ts AS VARCHAR), area, city, user_id, ads_id) AS value FROM decoded
+WHERE area IS NOT NULL AND city IS NOT NULL AND user_id IS NOT NULL AND ads_id IS NOT NULL
+  AND NOT regexp_matches(area || city || user_id || ads_id, '[,\\r\\n]')
+"""

@@ -26,7 +26,9 @@ from shoplens.functions.actions import (
 )
 from shoplens.operators.common import bounded_broadcast, top_k, top_k_per_group
 
-RANK_ORDER = [F.desc("click_count"), F.desc("order_count"), F.desc("pay_count"), F.asc("category_id")]
+def rank_order() -> list:
+    """Clicks, orders and payments, all descending, then the id ascending as text."""
+    return [F.desc("click_count"), F.desc("order_count"), F.desc("pay_count"), F.asc("category_id")]
 
 
 def category_events(actions: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -58,7 +60,7 @@ def category_top10(log: DataFrame, task_id: str, k: int = 10) -> DataFrame:
     ascending as text, so ties are cut the same way on every run.
     """
     counts = category_counts(log)
-    best = top_k(counts, RANK_ORDER, k, rank_col=None)
+    best = top_k(counts, rank_order(), k, rank_col=None)
     return best.select(F.lit(task_id).alias("task_id"), "category_id",
                        "click_count", "order_count", "pay_count")
 
@@ -83,7 +85,7 @@ def category_top_sessions(log: DataFrame, top: DataFrame, task_id: str, k: int =
 def daily_category_top10(actions: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` leading categories of each filing day, numbered 1..k."""
     counts = category_counts(actions, ["date"])
-    return top_k_per_group(counts, ["date"], RANK_ORDER, k).select(
+    return top_k_per_group(counts, ["date"], rank_order(), k).select(
         "date", "category_id", "click_count", "order_count", "pay_count", "rank")
 
 
@@ -100,7 +102,7 @@ def with_area(actions: DataFrame, cities: DataFrame, extra: tuple[str, ...] = ()
 def area_category_top10(actions: DataFrame, cities: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` leading categories of each area, numbered 1..k."""
     counts = category_counts(with_area(actions, cities), ["area"])
-    return top_k_per_group(counts, ["area"], RANK_ORDER, k).select(
+    return top_k_per_group(counts, ["area"], rank_order(), k).select(
         "area", "category_id", "click_count", "order_count", "pay_count", "rank")
 
 
@@ -351,3 +353,9 @@ SELECT area, category_id, click_count, CAST(rk AS INTEGER) AS rank FROM (
   WHERE a.click_category_id > -1
   GROUP BY 1, 2) WHERE rk <= 3
 """
+
+ACTIONS_STREAM_CATEGORY_COUNTS_SQL = f"""
+WITH {_EVENTS_SQL.format(source='user_visit_action').strip()}
+SELECT category_id, {_COUNTS}
+FROM events GROUP BY category_id
+"""

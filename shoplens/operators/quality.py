@@ -154,3 +154,22 @@ SELECT user_id, count(*) AS row_count,
        count(DISTINCT (user_id, username, name, age, professional, gender)) AS versions
 FROM user_info GROUP BY user_id HAVING versions >= 2
 """
+
+MALFORMED_ID_LISTS_SQL = """
+WITH lists AS (
+  SELECT session_id, action_time, 'order_category_ids' AS list_column, order_category_ids AS list_value
+  FROM user_visit_action
+  UNION ALL SELECT session_id, action_time, 'order_product_ids', order_product_ids FROM user_visit_action
+  UNION ALL SELECT session_id, action_time, 'pay_category_ids', pay_category_ids FROM user_visit_action
+  UNION ALL SELECT session_id, action_time, 'pay_product_ids', pay_product_ids FROM user_visit_action),
+flagged AS (
+  SELECT *, CASE
+    WHEN list_value = '' THEN 'empty'
+    WHEN regexp_matches(list_value, '\\s') THEN 'blank'
+    WHEN list_contains(string_split(list_value, ','), '') THEN 'empty_token'
+    WHEN regexp_matches(list_value, '[^0-9,]') THEN 'non_digit'
+    WHEN len(list_distinct(string_split(list_value, ','))) < len(string_split(list_value, ',')) THEN 'repeat'
+    END AS problem
+  FROM lists WHERE list_value IS NOT NULL)
+SELECT session_id, action_time, list_column, list_value, problem FROM flagged WHERE problem IS NOT NULL
+"""

@@ -55,3 +55,15 @@ def actions_partition_overwrite(actions: DataFrame, path: str) -> DataFrame:
     dates = batch.select("date").distinct()
     return (written.join(dates, "date", "left_semi")
             .groupBy("date").agg(F.count(F.lit(1)).alias("row_count")))
+
+
+WAREHOUSE_LOAD_SQL = """
+SELECT 'user_visit_action' AS table_name, count(*) AS row_count FROM user_visit_action
+UNION ALL SELECT 'user_info', count(*) FROM user_info
+UNION ALL SELECT 'city_info', count(*) FROM city_info
+UNION ALL SELECT 'product_info', count(*) FROM product_info
+"""
+
+ACTIONS_PARTITION_OVERWRITE_SQL = """
+SELECT date, count(*) AS row_count FROM user_visit_action GROUP BY date
+"""
