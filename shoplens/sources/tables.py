@@ -15,8 +15,19 @@ from pyspark.sql.types import StructType
 from shoplens import schemas
 
 
+class MissingColumnsError(ValueError):
+    """An input lacks columns of its fixed schema."""
+
+
 def bind(df: DataFrame, schema: StructType) -> DataFrame:
-    """Select ``schema``'s columns by name, cast to its types, in its order."""
+    """Select ``schema``'s columns by name, cast to its types, in its order.
+
+    A missing column fails instead of turning into nulls.
+    """
+    present = set(df.columns)
+    missing = [name for name in schema.fieldNames() if name not in present]
+    if missing:
+        raise MissingColumnsError(f"input lacks columns {missing}")
     return df.to(schema)
 
 
