@@ -42,14 +42,22 @@ def session_lookahead(rows: DataFrame, steps: int = 1, bucket_chars: int = HOUR_
     ``tiebreak`` columns; all its columns are kept.  ``ahead`` is shorter
     than ``steps`` only at the end of a session.  Buckets are prefixes of
     ``action_time``, so text order within a session is bucket order first.
+
+    Plan: one window over (session, bucket) gives each row its next rows
+    inside the bucket (``lead``).  The first rows of every bucket form a
+    small table; a window over it by session gives each bucket the first
+    rows of the buckets after it, and a left join on (session, bucket) --
+    whose big side is already partitioned and sorted by those keys -- appends
+    them where a bucket runs out.
     """
     if steps < 1:
         raise ValueError("steps must be at least 1")
     order = [F.col("action_time"), F.col("page_id")] + [F.col(c) for c in tiebreak]
     step = F.struct(F.col("action_time").alias("action_time"), F.col("page_id").alias("page_id"))
     in_bucket = Window.partitionBy("session_id", "_bucket").orderBy(*order)
+    leads = F.array(*[F.lead(step, i).over(in_bucket) for i in range(1, steps + 1)])
     local = (rows.withColumn("_bucket", F.substring("action_time", 1, bucket_chars))
-             .withColumn("ahead", F.collect_list(step).over(in_bucket.rowsBetween(1, steps)))
+             .withColumn("ahead", F.filter(leads, lambda s: s.isNotNull()))
              .withColumn("_pos", F.row_number().over(in_bucket)))
 
     heads = local.where(F.col("_pos") == 1).select(
@@ -60,12 +68,10 @@ def session_lookahead(rows: DataFrame, steps: int = 1, bucket_chars: int = HOUR_
         "session_id", "_bucket",
         F.slice(F.flatten(F.collect_list("_head").over(following)), 1, steps).alias("_cont"))
 
-    done = local.where(F.size("ahead") >= steps)
-    tails = (local.where(F.size("ahead") < steps)
-             .join(continuation, ["session_id", "_bucket"], "inner")
-             .withColumn("ahead", F.slice(F.concat(F.col("ahead"), F.col("_cont")), 1, steps))
-             .drop("_cont"))
-    return done.unionByName(tails).drop("_bucket", "_pos")
+    joined = local.join(continuation, ["session_id", "_bucket"], "left")
+    empty = F.array().cast(local.schema["ahead"].dataType)
+    full = F.slice(F.concat(F.col("ahead"), F.coalesce(F.col("_cont"), empty)), 1, steps)
+    return joined.withColumn("ahead", full).drop("_bucket", "_pos", "_cont")
 
 
 def session_moves(actions: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
