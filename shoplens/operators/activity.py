@@ -61,6 +61,7 @@ def user_activity_summary(actions: DataFrame, users: DataFrame) -> DataFrame:
         F.max("action_time").alias("last_time"),
         *_kind_counts(kind),
     )
+    # Both sides are one row per user before they meet.
     known = users.select("user_id").distinct().withColumn("known", F.lit(True))
     return per_user.join(known, "user_id", "left").select(
         "user_id", "actions", "sessions", "first_time", "last_time", "clicks", "orders", "pays",

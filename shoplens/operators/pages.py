@@ -35,11 +35,11 @@ HOUR_PREFIX = 13  # characters of "yyyy-MM-dd HH"
 
 
 def session_lookahead(rows: DataFrame, steps: int = 1, bucket_chars: int = HOUR_PREFIX,
-                      tiebreak: Sequence[str] = ("date",)) -> DataFrame:
-    """Add ``ahead``: the next ``steps`` rows of the session as (action_time, page_id).
+                      tiebreak: Sequence[str] = ("date",), fields: Sequence[str] = ()) -> DataFrame:
+    """Add ``ahead``: the next ``steps`` rows of the session as (action_time, page_id, *fields).
 
-    ``rows`` needs ``session_id``, ``action_time``, ``page_id`` and the
-    ``tiebreak`` columns; all its columns are kept.  ``ahead`` is shorter
+    ``rows`` needs ``session_id``, ``action_time``, ``page_id``, the
+    ``tiebreak`` columns and ``fields``; all its columns are kept.  ``ahead`` is shorter
     than ``steps`` only at the end of a session.  Buckets are prefixes of
     ``action_time``, so text order within a session is bucket order first.
 
@@ -53,7 +53,7 @@ def session_lookahead(rows: DataFrame, steps: int = 1, bucket_chars: int = HOUR_
     if steps < 1:
         raise ValueError("steps must be at least 1")
     order = [F.col("action_time"), F.col("page_id")] + [F.col(c) for c in tiebreak]
-    step = F.struct(F.col("action_time").alias("action_time"), F.col("page_id").alias("page_id"))
+    step = F.struct(*[F.col(c).alias(c) for c in ("action_time", "page_id", *fields)])
     in_bucket = Window.partitionBy("session_id", "_bucket").orderBy(*order)
     leads = F.array(*[F.lead(step, i).over(in_bucket) for i in range(1, steps + 1)])
     local = (rows.withColumn("_bucket", F.substring("action_time", 1, bucket_chars))

@@ -55,8 +55,20 @@ def malformed_id_lists(actions: DataFrame) -> DataFrame:
         "session_id", "action_time", "list_column", "list_value", "problem")
 
 
-def _known_users(users: DataFrame) -> DataFrame:
-    return users.select("user_id").distinct().withColumn("_known_user", F.lit(True))
+def unknown_user_ids(actions: DataFrame, users: DataFrame) -> DataFrame:
+    """User ids of the log that no ``user_info`` row has.
+
+    Both sides are reduced to distinct ids (map-side) before the anti join,
+    so the log itself is never shuffled by user: a crawler's millions of
+    rows become one id.  The result is usually tiny and is broadcast back
+    onto the log behind a size check.
+    """
+    log_ids = actions.select("user_id").distinct()
+    return log_ids.join(users.select("user_id").distinct(), "user_id", "left_anti")
+
+
+def _unknown_users(actions: DataFrame, users: DataFrame) -> DataFrame:
+    return bounded_broadcast(unknown_user_ids(actions, users).withColumn("_unknown_user", F.lit(True)))
 
 
 def _known_cities(cities: DataFrame) -> DataFrame:
@@ -66,7 +78,7 @@ def _known_cities(cities: DataFrame) -> DataFrame:
 def validate_actions(actions: DataFrame, users: DataFrame, cities: DataFrame) -> DataFrame:
     """Every row with ``problem``: the first of bad_time, bad_list, unknown_user,
     unknown_city that applies, else null."""
-    flagged = (actions.join(_known_users(users), "user_id", "left")
+    flagged = (actions.join(_unknown_users(actions, users), "user_id", "left")
                .join(_known_cities(cities), "city_id", "left"))
     bad_list = F.lit(False)
     for name in LIST_COLUMNS:
@@ -76,7 +88,7 @@ def validate_actions(actions: DataFrame, users: DataFrame, cities: DataFrame) ->
     problem = (
         F.when(~(valid_time("action_time") & valid_date("date")), F.lit("bad_time"))
         .when(bad_list, F.lit("bad_list"))
-        .when(F.col("_known_user").isNull(), F.lit("unknown_user"))
+        .when(F.col("_unknown_user").isNotNull(), F.lit("unknown_user"))
         .when(F.col("_known_city").isNull(), F.lit("unknown_city"))
     )
     return flagged.select(*ACTION_COLUMNS, problem.alias("problem"))
@@ -94,9 +106,9 @@ def late_actions(actions: DataFrame) -> DataFrame:
 
 def orphan_actions(actions: DataFrame, users: DataFrame, cities: DataFrame) -> DataFrame:
     """Rows whose user or city is missing from the dimension tables."""
-    flagged = (actions.join(_known_users(users), "user_id", "left")
+    flagged = (actions.join(_unknown_users(actions, users), "user_id", "left")
                .join(_known_cities(cities), "city_id", "left"))
-    unknown_user = F.col("_known_user").isNull()
+    unknown_user = F.col("_unknown_user").isNotNull()
     unknown_city = F.col("city_id").isNull() | F.col("_known_city").isNull()
     return flagged.where(unknown_user | unknown_city).select(
         "session_id", "user_id", "city_id", "action_time",

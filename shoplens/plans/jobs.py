@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplens.operators import activity, ads, areas, categories, pages, products, quality, search
 from shoplens.operators.conditions import Condition, conditioned_log, filter_attributes
 from shoplens.plans import offline, warehouse
-from shoplens.session import fresh_path, shared_work_dir
+from shoplens.session import fresh_path
 from shoplens.sources import ShopTables
 from shoplens.sources.sinks import ReportSink, ensure_database
 from shoplens.streaming import jobs as streams
@@ -34,10 +34,20 @@ def _tables(spark: SparkSession, base: str) -> ShopTables:
     return ShopTables(spark, base)
 
 
+def _database(spark: SparkSession, name: str) -> str:
+    """Use catalog database ``name``, creating it in a new folder of the shared work folder.
+
+    A catalog that already knows the database (a shared metastore) keeps
+    its location; a new one gets an unused folder, so files of an earlier
+    catalog can never collide with its managed tables.
+    """
+    ensure_database(spark, name, f"{fresh_path(spark, 'shoplens', 'warehouse')}/{name}.db")
+    return name
+
+
 def report_sink(spark: SparkSession) -> ReportSink:
-    """The catalog database the report tables go to, created in the shared folder."""
-    ensure_database(spark, REPORT_DATABASE, f"{shared_work_dir(spark)}/shoplens/warehouse/{REPORT_DATABASE}.db")
-    return ReportSink(database=REPORT_DATABASE)
+    """The catalog database the report tables go to."""
+    return ReportSink(database=_database(spark, REPORT_DATABASE))
 
 
 def _standard_log(t: ShopTables) -> DataFrame:
@@ -90,8 +100,7 @@ def filter_attributes_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def warehouse_load(spark: SparkSession, base: str) -> DataFrame:
-    return warehouse.warehouse_load(_tables(spark, base), "shop_warehouse",
-                                    f"{shared_work_dir(spark)}/shoplens/warehouse/shop_warehouse.db")
+    return warehouse.warehouse_load(_tables(spark, base), _database(spark, "shop_warehouse"))
 
 
 def actions_partition_overwrite(spark: SparkSession, base: str) -> DataFrame:
@@ -418,3 +427,18 @@ def actions_stream_category_counts(spark, base):
     stream = file_actions(spark, _tables(spark, base).location("user_visit_action"))
     return _keyed_result(spark, streams.start_action_category_counts(stream, paths), paths).select(
         "category_id", "click_count", "order_count", "pay_count")
+
+
+# --- learned models -------------------------------------------------------------
+
+def product_recommendations(spark, base):
+    """Ten products per user from a category-propensity model (last 3 days held out for training labels)."""
+    from shoplens.operators import models
+    return models.product_recommendations(_actions(spark, base))
+
+
+def session_pay_prediction(spark, base):
+    """Payment predictions for the sessions of the last 3 start days, from a model trained on earlier ones."""
+    from shoplens.operators import models
+    t = _tables(spark, base)
+    return models.session_pay_prediction(t.actions(), t.users())

@@ -76,19 +76,22 @@ def jdbc_replace(
 class ReportSink:
     """Where the offline reports go: a catalog database or a JDBC database.
 
-    ``string_type`` is the JDBC column type used for text columns when a
-    table is created (some databases cannot store Spark's default ``TEXT``).
+    ``string_type``, when set, is the JDBC column type given to text columns
+    when a table is created; by default the database dialect's own text type
+    is used, which is also the type Spark binds null text values as.
     """
 
     database: str | None = None
     jdbc_url: str | None = None
     jdbc_properties: dict[str, str] = field(default_factory=dict)
-    string_type: str = "VARCHAR(1024)"
+    string_type: str | None = None
 
     def _name(self, table: str) -> str:
         return f"{self.database}.{table}" if self.database else table
 
     def _column_types(self, df: DataFrame) -> str | None:
+        if not self.string_type:
+            return None
         text = [f.name for f in df.schema.fields if f.dataType.typeName() == "string"]
         return ", ".join(f"{name} {self.string_type}" for name in text) or None
 

@@ -181,3 +181,30 @@ def test_scan_prunes_columns_and_pushes_filters(tables):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<user_id:bigint,session_id:string,click_category_id:bigint>" in plan
     assert "PushedFilters: [IsNotNull(click_category_id)" in plan
+
+
+def test_recommendations_equal_brute_force_over_all_products(tables):
+    from shoplens.operators import models
+
+    propensity, standing = models.recommendation_parts(tables.actions())
+    got = models.recommend(propensity, standing, 10).toPandas()
+    # Brute force on the small sample: score every user against every product of their categories.
+    p, s = propensity.toPandas(), standing.toPandas()
+    allpairs = p.merge(s, on="category_id")
+    allpairs["score"] = allpairs.propensity * allpairs.standing
+    allpairs = allpairs.sort_values(["user_id", "score", "product_id"], ascending=[True, False, True])
+    want = allpairs.groupby("user_id").head(10)
+    assert len(got) == len(want)
+    assert set(zip(got.user_id, got.product_id)) == set(zip(want.user_id, want.product_id))
+
+
+def test_pay_prediction_beats_chance_on_held_out_days(tables):
+    from shoplens.operators import models
+
+    pred = models.session_pay_prediction(tables.actions(), tables.users()).toPandas()
+    assert len(pred) > 0
+    ranks = pred.pay_probability.rank()
+    pos = int(pred.paid.sum())
+    neg = len(pred) - pos
+    auc = (ranks[pred.paid].sum() - pos * (pos + 1) / 2) / (pos * neg)
+    assert auc >= 0.75
