@@ -260,18 +260,21 @@ def page_rank(actions: DataFrame, damping: float = 0.85, tolerance: float = 1e-1
     if n == 0:
         return spark.createDataFrame([], "page_id bigint, rank double")
     has_out = out.select(F.col("src").alias("page_id"), F.lit(True).alias("has_out")).checkpoint()
-    ranks = nodes.select("page_id", F.lit(1.0 / n).alias("rank"))
+    ranks = nodes.select("page_id", F.lit(1.0 / n).alias("rank")).checkpoint()
+    dangling_rank = F.sum(F.when(F.col("has_out").isNull(), F.col("rank")))
+    dangling = ranks.join(has_out, "page_id", "left").agg(dangling_rank).first()[0] or 0.0
     for _ in range(max_iterations):
-        flags = ranks.join(has_out, "page_id", "left")
-        dangling = flags.where(F.col("has_out").isNull()).agg(F.sum("rank")).first()[0] or 0.0
         contrib = (ranks.join(transitions, ranks.page_id == transitions.src)
                    .groupBy(F.col("dst").alias("page_id")).agg(F.sum(F.col("rank") * F.col("p")).alias("c")))
         base = (1.0 - damping) / n + damping * dangling / n
         new = (nodes.join(contrib, "page_id", "left")
                .select("page_id", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))).alias("rank"))
                .checkpoint())
-        delta = (new.join(ranks.withColumnRenamed("rank", "old"), "page_id")
-                 .agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0])
+        # One pass gives both the change since the last iteration and the next dangling mass.
+        delta, dangling = (new.join(ranks.withColumnRenamed("rank", "old"), "page_id")
+                           .join(has_out, "page_id", "left")
+                           .agg(F.sum(F.abs(F.col("rank") - F.col("old"))), dangling_rank).first())
+        dangling = dangling or 0.0
         ranks = new
         if delta is not None and delta < tolerance:
             break

@@ -30,8 +30,9 @@ STANDARD_MAX_DELAY_MS = 60_000
 REPORT_DATABASE = "shop_reports"
 
 
-def _tables(spark: SparkSession, base: str) -> ShopTables:
-    return ShopTables(spark, base)
+def _tables(spark: SparkSession, base: str, row_level: bool = False) -> ShopTables:
+    """The shop tables under ``base``; ``row_level`` jobs spread thin scans over all cores."""
+    return ShopTables(spark, base, spread_small_scans=row_level)
 
 
 def _database(spark: SparkSession, name: str) -> str:
@@ -89,7 +90,7 @@ def area_top_products(spark: SparkSession, base: str) -> DataFrame:
 
 
 def offline_reports_run(spark: SparkSession, base: str) -> DataFrame:
-    return offline.offline_reports_run(_tables(spark, base), STANDARD_CONDITION, STANDARD_TASK_ID,
+    return offline.offline_reports_run(_tables(spark, base, row_level=True), STANDARD_CONDITION, STANDARD_TASK_ID,
                                        report_sink(spark))
 
 
@@ -292,7 +293,7 @@ def malformed_id_lists(spark, base):
 
 
 def orphan_actions(spark, base):
-    t = _tables(spark, base)
+    t = _tables(spark, base, row_level=True)
     return quality.orphan_actions(t.actions(), t.users(), t.cities())
 
 
@@ -305,7 +306,7 @@ def validate_actions(spark, base):
     from pyspark import StorageLevel
     from pyspark.sql import functions as F
 
-    t = _tables(spark, base)
+    t = _tables(spark, base, row_level=True)
     checked = quality.validate_actions(t.actions(), t.users(), t.cities()).persist(StorageLevel.MEMORY_AND_DISK)
     root = fresh_path(spark, "shoplens", "validated")
     checked.where(F.col("problem").isNull()).drop("problem").write.parquet(f"{root}/clean")

@@ -31,17 +31,31 @@ def bind(df: DataFrame, schema: StructType) -> DataFrame:
     return df.to(schema)
 
 
+# Tables whose volume grows with the data (the others are dimensions).
+VOLUME_TABLES = ("user_visit_action", "ad_lines")
+
+
 @dataclass(frozen=True)
 class ShopTables:
     """Where the shop's tables live.
 
     ``base`` is a folder holding ``<name>.parquet`` files or folders; when
     ``database`` is given instead the tables are read from the catalog.
+
+    ``spread_small_scans``: when a volume table yields fewer scan splits
+    than the cluster has cores (a compacted file with one large row group,
+    say), its rows are dealt round-robin over that many partitions so the
+    work before the first shuffle is not done by one task.  Filters and
+    column pruning still reach the scan below the exchange.  A table stored
+    as many files already has enough splits and is read unchanged.  Worth
+    it for row-level jobs (validation, joins that keep every row); an
+    aggregation's partial step already shrinks the data in the scan task.
     """
 
     spark: SparkSession
     base: str | None = None
     database: str | None = None
+    spread_small_scans: bool = False
 
     def read(self, name: str) -> DataFrame:
         schema = schemas.TABLES[name]
@@ -51,7 +65,12 @@ class ShopTables:
             raw = self.spark.read.parquet(f"{self.base.rstrip('/')}/{name}.parquet")
         else:
             raise ValueError("ShopTables needs a base folder or a database")
-        return bind(raw, schema)
+        bound = bind(raw, schema)
+        if self.spread_small_scans and name in VOLUME_TABLES:
+            cores = self.spark.sparkContext.defaultParallelism
+            if bound.rdd.getNumPartitions() < cores:
+                bound = bound.repartition(cores)
+        return bound
 
     def location(self, name: str) -> str:
         """Path of a table file, for file-stream sources."""
