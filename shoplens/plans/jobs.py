@@ -58,6 +58,7 @@ def _standard_log(t: ShopTables) -> DataFrame:
 # --- conditioned reports, written to their report tables ---------------------
 
 def category_top10(spark: SparkSession, base: str) -> DataFrame:
+    """Ten leading categories of the conditioned log, truncate-loaded into category_top10."""
     t = _tables(spark, base)
     sink = report_sink(spark)
     sink.truncate_load(categories.category_top10(_standard_log(t), STANDARD_TASK_ID), "category_top10")
@@ -65,6 +66,7 @@ def category_top10(spark: SparkSession, base: str) -> DataFrame:
 
 
 def category_top_sessions(spark: SparkSession, base: str) -> DataFrame:
+    """Ten busiest sessions of each top category, truncate-loaded into category_top10_session_count."""
     t = _tables(spark, base)
     sink = report_sink(spark)
     log = _standard_log(t)
@@ -75,6 +77,7 @@ def category_top_sessions(spark: SparkSession, base: str) -> DataFrame:
 
 
 def page_conversion_rate(spark: SparkSession, base: str) -> DataFrame:
+    """Flow-pair conversion rates of the conditioned log, truncate-loaded into page_conversion_rate."""
     t = _tables(spark, base)
     sink = report_sink(spark)
     sink.truncate_load(pages.page_conversion_rate(_standard_log(t), STANDARD_FLOW, STANDARD_TASK_ID),
@@ -83,6 +86,7 @@ def page_conversion_rate(spark: SparkSession, base: str) -> DataFrame:
 
 
 def area_top_products(spark: SparkSession, base: str) -> DataFrame:
+    """Top-3 products per area with a city remark, replacing table area_click_top10."""
     t = _tables(spark, base)
     sink = report_sink(spark)
     sink.replace(areas.area_top_products(t.actions(), t.cities()), "area_click_top10")
@@ -90,6 +94,7 @@ def area_top_products(spark: SparkSession, base: str) -> DataFrame:
 
 
 def offline_reports_run(spark: SparkSession, base: str) -> DataFrame:
+    """The four shop reports as one run with one task id; row counts of the written tables."""
     return offline.offline_reports_run(_tables(spark, base, row_level=True), STANDARD_CONDITION, STANDARD_TASK_ID,
                                        report_sink(spark))
 
@@ -101,10 +106,12 @@ def filter_attributes_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def warehouse_load(spark: SparkSession, base: str) -> DataFrame:
+    """Replace the warehouse's action, user, city and product tables; row counts read back."""
     return warehouse.warehouse_load(_tables(spark, base), _database(spark, "shop_warehouse"))
 
 
 def actions_partition_overwrite(spark: SparkSession, base: str) -> DataFrame:
+    """Write the log into a date-partitioned table, replacing only its dates; counts per date."""
     return warehouse.actions_partition_overwrite(
         _tables(spark, base).actions(), fresh_path(spark, "shoplens", "actions_by_date"))
 
@@ -116,188 +123,232 @@ def _actions(spark: SparkSession, base: str) -> DataFrame:
 
 
 def category_action_counts_daily(spark, base):
+    """Click, order and pay counts per filing date and category."""
     return categories.category_action_counts_daily(_actions(spark, base))
 
 
 def daily_category_top10(spark, base):
+    """Ten leading categories of each filing day."""
     return categories.daily_category_top10(_actions(spark, base))
 
 
 def area_category_top10(spark, base):
+    """Ten leading categories of each area."""
     t = _tables(spark, base)
     return categories.area_category_top10(t.actions(), t.cities())
 
 
 def category_order_pay_rates(spark, base):
+    """Orders per click and payments per order of each category."""
     return categories.category_order_pay_rates(_actions(spark, base))
 
 
 def category_pairs_in_orders(spark, base):
+    """How often two categories are ordered together in one order row."""
     return categories.category_pairs_in_orders(_actions(spark, base))
 
 
 def category_distinct_users(spark, base):
+    """Clicks and exact distinct sessions and users per clicked category."""
     return categories.category_distinct_users(_actions(spark, base))
 
 
 def category_distinct_users_approx(spark, base):
+    """Clicks and estimated distinct sessions and users per clicked category."""
     return categories.category_distinct_users(_actions(spark, base), approximate=True)
 
 
 def age_band_category_clicks(spark, base):
+    """Clicks per category for each ten-year age band of the clicking users."""
     t = _tables(spark, base)
     return categories.age_band_category_clicks(t.actions(), t.users())
 
 
 def profession_gender_clicks(spark, base):
+    """Clicks per category for each profession and gender."""
     t = _tables(spark, base)
     return categories.profession_gender_clicks(t.actions(), t.users())
 
 
 def user_top_categories(spark, base):
+    """Each user's three most clicked categories."""
     return categories.user_top_categories(_actions(spark, base))
 
 
 def area_top_categories(spark, base):
+    """Categories of click rank three or better per area, ties kept."""
     t = _tables(spark, base)
     return categories.area_top_categories(t.actions(), t.cities())
 
 
 def product_action_counts(spark, base):
+    """Click, order and pay counts per product."""
     return products.product_action_counts(_actions(spark, base))
 
 
 def product_top10(spark, base):
+    """Ten leading products by clicks, orders and payments."""
     return products.product_top10(_actions(spark, base))
 
 
 def product_click_to_order_rate(spark, base):
+    """Order rows naming each clicked product relative to its clicks."""
     return products.product_click_to_order_rate(_actions(spark, base))
 
 
 def product_pairs_in_orders(spark, base):
+    """How often two products are ordered together in one order row."""
     return products.product_pairs_in_orders(_actions(spark, base))
 
 
 def product_distinct_buyers(spark, base):
+    """Payment rows and distinct paying users per paid product."""
     return products.product_distinct_buyers(_actions(spark, base))
 
 
 def product_label_area_clicks(spark, base):
+    """Clicks per area and catalogue label."""
     t = _tables(spark, base)
     return products.product_label_area_clicks(t.actions(), t.cities(), t.products())
 
 
 def city_product_clicks(spark, base):
+    """Clicks per city and product, with the city's name where known."""
     t = _tables(spark, base)
     return products.city_product_clicks(t.actions(), t.cities())
 
 
 def daily_area_top_products(spark, base):
+    """Products of click rank three or better per filing day and area, ties kept."""
     t = _tables(spark, base)
     return areas.daily_area_top_products(t.actions(), t.cities())
 
 
 def page_transition_matrix(spark, base):
+    """Counts and shares of every page-to-next-page move."""
     return pages.page_transition_matrix(_actions(spark, base))
 
 
 def page_next_top3(spark, base):
+    """The three pages most often visited right after each page."""
     return pages.page_next_top3(_actions(spark, base))
 
 
 def page_conversion_rate_by_day(spark, base):
+    """Flow-pair conversion per filing day over the whole log, with counts."""
     return pages.page_conversion_rate_by_day(_actions(spark, base), STANDARD_FLOW)
 
 
 def page_dwell_time(spark, base):
+    """Views, mean and longest stay per page before the next action."""
     return pages.page_dwell_time(_actions(spark, base))
 
 
 def page_flow_funnel(spark, base):
+    """Sessions following each growing prefix of the page flow as consecutive actions."""
     return pages.page_flow_funnel(_actions(spark, base), STANDARD_FLOW)
 
 
 def landing_page_counts(spark, base):
+    """Sessions starting on each page."""
     return pages.landing_page_counts(_actions(spark, base))
 
 
 def exit_page_counts(spark, base):
+    """Sessions ending on each page."""
     return pages.exit_page_counts(_actions(spark, base))
 
 
 def session_bounce_rate(spark, base):
+    """Per landing page, sessions, single-action sessions and their share."""
     return pages.session_bounce_rate(_actions(spark, base))
 
 
 def page_rank(spark, base):
+    """PageRank of pages in the graph of session moves."""
     return pages.page_rank(_actions(spark, base))
 
 
 def session_summary(spark, base):
+    """One summary row per session: user, time span, counts by kind, pages."""
     return activity.session_summary(_actions(spark, base))
 
 
 def session_length_quantiles(spark, base):
+    """Approximate median, 90th and 99th percentile of actions per session."""
     return activity.session_length_quantiles(_actions(spark, base))
 
 
 def user_activity_summary(spark, base):
+    """One row per user of the log with activity counts, first and last times."""
     t = _tables(spark, base)
     return activity.user_activity_summary(t.actions(), t.users())
 
 
 def top_users_by_actions(spark, base):
+    """The ten users with most actions."""
     return activity.top_users_by_actions(_actions(spark, base))
 
 
 def daily_active_users(spark, base):
+    """Exact distinct users, sessions and actions per filing day."""
     return activity.daily_active_users(_actions(spark, base))
 
 
 def daily_active_users_approx(spark, base):
+    """Estimated distinct users and sessions and exact actions per filing day."""
     return activity.daily_active_users(_actions(spark, base), approximate=True)
 
 
 def hourly_action_counts(spark, base):
+    """Actions per day, hour and kind by the action's own time."""
     return activity.hourly_action_counts(_actions(spark, base))
 
 
 def new_users_per_day(spark, base):
+    """Users acting for the first time on each day."""
     return activity.new_users_per_day(_actions(spark, base))
 
 
 def search_keyword_top10(spark, base):
+    """Ten most searched normalised keywords."""
     return search.search_keyword_top10(_actions(spark, base))
 
 
 def area_search_keyword_top3(spark, base):
+    """Normalised keywords of search rank three or better per area, ties kept."""
     t = _tables(spark, base)
     return search.area_search_keyword_top3(t.actions(), t.cities())
 
 
 def search_to_order_sessions(spark, base):
+    """Per keyword, sessions that searched it and those that ordered afterwards."""
     return search.search_to_order_sessions(_actions(spark, base))
 
 
 def actions_dedup(spark, base):
+    """The log with rows delivered more than once reduced to one copy."""
     return quality.actions_dedup(_actions(spark, base))
 
 
 def late_actions(spark, base):
+    """Rows filed under a day other than their action's day, with the lag."""
     return quality.late_actions(_actions(spark, base))
 
 
 def malformed_id_lists(spark, base):
+    """Every malformed order or payment id list with its problem."""
     return quality.malformed_id_lists(_actions(spark, base))
 
 
 def orphan_actions(spark, base):
+    """Rows whose user or city is missing from the dimensions."""
     t = _tables(spark, base, row_level=True)
     return quality.orphan_actions(t.actions(), t.users(), t.cities())
 
 
 def user_info_conflicts(spark, base):
+    """Users listed more than once with differing values."""
     return quality.user_info_conflicts(_tables(spark, base).users())
 
 
@@ -340,18 +391,21 @@ def _append_result(spark, query, paths, like: DataFrame) -> DataFrame:
 
 
 def ads_stream_decode(spark, base):
+    """Decode the ad topic as a stream into typed records; corrupt lines dropped."""
     paths = _stream_paths(spark, "ads_stream_decode")
     lines = _ad_stream(spark, base)
     return _append_result(spark, streams.start_decode(lines, paths), paths, ads.decode_lines(lines))
 
 
 def ads_corrupt_lines(spark, base):
+    """Quarantine every undecodable ad-topic record with its reason."""
     paths = _stream_paths(spark, "ads_corrupt_lines")
     lines = _ad_stream(spark, base)
     return _append_result(spark, streams.start_corrupt_lines(lines, paths), paths, ads.corrupt_lines(lines))
 
 
 def ads_blacklist_filter(spark, base):
+    """Decoded ad clicks without those of blacklisted users."""
     paths = _stream_paths(spark, "ads_blacklist_filter")
     lines = _ad_stream(spark, base)
     blacklist = _tables(spark, base).blacklist()
@@ -360,6 +414,7 @@ def ads_blacklist_filter(spark, base):
 
 
 def ads_late_records(spark, base):
+    """Ad records published more than a minute after their click."""
     paths = _stream_paths(spark, "ads_late_records")
     lines = _ad_stream(spark, base)
     like = ads.late_records(lines, STANDARD_MAX_DELAY_MS)
@@ -379,42 +434,49 @@ def _keyed_result(spark, query, paths) -> DataFrame:
 
 
 def ads_daily_counts(spark, base):
+    """Streaming clicks per day, area, city and ad."""
     paths = _stream_paths(spark, "ads_daily_counts")
     return _keyed_result(spark, streams.start_daily_counts(_ad_stream(spark, base), paths), paths).select(
         "day", "area", "city", "ads_id", "clicks")
 
 
 def ads_user_daily_counts(spark, base):
+    """Streaming clicks per day, user and ad."""
     paths = _stream_paths(spark, "ads_user_daily_counts")
     return _keyed_result(spark, streams.start_user_daily_counts(_ad_stream(spark, base), paths), paths).select(
         "day", "user_id", "ads_id", "clicks")
 
 
 def ads_hourly_counts(spark, base):
+    """Streaming clicks per ad and event-time hour."""
     paths = _stream_paths(spark, "ads_hourly_counts")
     return _keyed_result(spark, streams.start_hourly_counts(_ad_stream(spark, base), paths), paths).select(
         "window_start", "ads_id", "clicks")
 
 
 def ads_daily_area_top3(spark, base):
+    """Three most clicked ads per day and area, from streaming counts."""
     paths = _stream_paths(spark, "ads_daily_area_top3")
     counts = _keyed_result(spark, streams.start_area_ad_counts(_ad_stream(spark, base), paths), paths)
     return ads.daily_area_top3(counts)
 
 
 def ads_distinct_users_approx(spark, base):
+    """Streaming clicks and estimated distinct users per day and ad."""
     paths = _stream_paths(spark, "ads_distinct_users_approx")
     return _keyed_result(spark, streams.start_distinct_users_approx(_ad_stream(spark, base), paths),
                          paths).select("day", "ads_id", "clicks", "users")
 
 
 def ads_stream_dedup(spark, base):
+    """Streaming deduplication of republished ad records with first publication and copies."""
     paths = _stream_paths(spark, "ads_stream_dedup")
     return _keyed_result(spark, streams.start_dedup(_ad_stream(spark, base), paths), paths).select(
         "value", "ts", "area", "city", "user_id", "ads_id", "first_publish_ts", "copies")
 
 
 def ads_blacklist_detect(spark, base):
+    """Users clicking one ad more than ten times a day; merged into the blacklist."""
     paths = _stream_paths(spark, "ads_blacklist_detect")
     blacklist = _tables(spark, base).blacklist()
     counts = _keyed_result(
@@ -424,6 +486,7 @@ def ads_blacklist_detect(spark, base):
 
 
 def actions_stream_category_counts(spark, base):
+    """Running category counts over the action log read as a stream of files."""
     paths = _stream_paths(spark, "actions_stream_category_counts")
     stream = file_actions(spark, _tables(spark, base).location("user_visit_action"))
     return _keyed_result(spark, streams.start_action_category_counts(stream, paths), paths).select(
