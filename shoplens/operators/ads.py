@@ -265,3 +265,10 @@ SELECT concat_ws(',', CAST(ts AS VARCHAR), area, city, user_id, ads_id) AS value
 WHERE area IS NOT NULL AND city IS NOT NULL AND user_id IS NOT NULL AND ads_id IS NOT NULL
   AND NOT regexp_matches(area || city || user_id || ads_id, '[,\\r\\n]')
 """
+
+ADS_CLEAN_DAILY_COUNTS_SQL = f"""
+WITH {_DECODE_SQL.strip()}
+SELECT day, area, city, ads_id, count(*) AS clicks FROM decoded
+WHERE user_id IS NULL OR user_id NOT IN (SELECT user_id FROM blacklist)
+GROUP BY ALL
+"""

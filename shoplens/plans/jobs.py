@@ -440,6 +440,14 @@ def ads_daily_counts(spark, base):
         "day", "area", "city", "ads_id", "clicks")
 
 
+def ads_clean_daily_counts(spark, base):
+    """Streaming clicks per day, area, city and ad, leaving out blacklisted users' clicks."""
+    paths = _stream_paths(spark, "ads_clean_daily_counts")
+    blacklist = _tables(spark, base).blacklist()
+    query = streams.start_clean_daily_counts(_ad_stream(spark, base), blacklist, paths)
+    return _keyed_result(spark, query, paths).select("day", "area", "city", "ads_id", "clicks")
+
+
 def ads_user_daily_counts(spark, base):
     """Streaming clicks per day, user and ad."""
     paths = _stream_paths(spark, "ads_user_daily_counts")

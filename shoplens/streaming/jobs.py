@@ -87,6 +87,14 @@ def start_daily_counts(lines: DataFrame, paths: StreamPaths, available_now: bool
     return run_upsert(counts, _keyed(paths, ["day", "area", "city", "ads_id"]), paths.checkpoint, available_now)
 
 
+def start_clean_daily_counts(lines: DataFrame, blacklist: DataFrame, paths: StreamPaths,
+                             available_now: bool = True) -> StreamingQuery:
+    """Clicks per (day, area, city, ad) without blacklisted users' clicks, kept up to date per key."""
+    records = ads.without_blacklisted(ads.decode_lines(lines), blacklist)
+    counts = ads.daily_counts(records)
+    return run_upsert(counts, _keyed(paths, ["day", "area", "city", "ads_id"]), paths.checkpoint, available_now)
+
+
 def start_user_daily_counts(lines: DataFrame, paths: StreamPaths, available_now: bool = True) -> StreamingQuery:
     """Clicks per (day, user, ad), kept up to date per key."""
     counts = ads.user_daily_counts(ads.decode_lines(lines))
