@@ -359,3 +359,67 @@ WITH {_EVENTS_SQL.format(source='user_visit_action').strip()}
 SELECT category_id, {_COUNTS}
 FROM events GROUP BY category_id
 """
+
+
+def category_session_funnel(actions: DataFrame) -> DataFrame:
+    """Per category: sessions that click it, then order it, then pay for it.
+
+    A session *clicks* a category when it has a click row for it; it
+    *orders* it when an order row listing the category (tokens trimmed,
+    repeats ignored) is not earlier, as text, than its first click on it;
+    it *pays* for it when a payment row listing the category is not earlier
+    than the first such order.  Each step is a min-time aggregate per
+    (session, category) joined on that key to the next step's rows, so no
+    session is ever ordered as a whole.
+    """
+    def listed(column: str) -> DataFrame:
+        return (actions.where(F.col(column).isNotNull())
+                .select("session_id", "action_time", F.explode(trimmed_id_set(column)).alias("category_id")))
+
+    keys = ["session_id", "category_id"]
+    first_click = (clicks(actions)
+                   .groupBy("session_id", F.col("click_category_id").cast("string").alias("category_id"))
+                   .agg(F.min("action_time").alias("first_click")))
+    first_order = (listed("order_category_ids").join(first_click, keys, "inner")
+                   .where(F.col("action_time") >= F.col("first_click"))
+                   .groupBy(*keys).agg(F.min("action_time").alias("first_order")))
+    paid = (listed("pay_category_ids").join(first_order, keys, "inner")
+            .where(F.col("action_time") >= F.col("first_order"))
+            .select(*keys).distinct().withColumn("paid", F.lit(True)))
+    steps = (first_click.join(first_order, keys, "left").join(paid, keys, "left"))
+    return (steps.groupBy("category_id").agg(
+        F.count(F.lit(1)).alias("click_sessions"),
+        F.count("first_order").alias("order_sessions"),
+        F.count("paid").alias("pay_sessions"))
+        .withColumn("click_to_order", (F.col("order_sessions") / F.col("click_sessions")).cast("double"))
+        .withColumn("order_to_pay", F.try_divide(F.col("pay_sessions"), F.col("order_sessions")).cast("double")))
+
+
+CATEGORY_SESSION_FUNNEL_SQL = """
+WITH clicks AS (
+  SELECT session_id, CAST(click_category_id AS VARCHAR) AS category_id, min(action_time) AS first_click
+  FROM user_visit_action WHERE click_category_id IS NOT NULL AND click_category_id <> -1 GROUP BY 1, 2),
+orders AS (
+  SELECT session_id, action_time, unnest(list_distinct(list_filter(list_transform(string_split(order_category_ids, ','),
+           lambda t: regexp_replace(t, '^\\s+|\\s+$', '', 'g')), lambda t: t <> ''))) AS category_id
+  FROM user_visit_action WHERE order_category_ids IS NOT NULL),
+pays AS (
+  SELECT session_id, action_time, unnest(list_distinct(list_filter(list_transform(string_split(pay_category_ids, ','),
+           lambda t: regexp_replace(t, '^\\s+|\\s+$', '', 'g')), lambda t: t <> ''))) AS category_id
+  FROM user_visit_action WHERE pay_category_ids IS NOT NULL),
+first_order AS (
+  SELECT c.session_id, c.category_id, min(o.action_time) AS first_order
+  FROM clicks c JOIN orders o ON c.session_id = o.session_id AND c.category_id = o.category_id
+  WHERE o.action_time >= c.first_click GROUP BY 1, 2),
+paid AS (
+  SELECT DISTINCT f.session_id, f.category_id
+  FROM first_order f JOIN pays p ON f.session_id = p.session_id AND f.category_id = p.category_id
+  WHERE p.action_time >= f.first_order)
+SELECT c.category_id, count(*) AS click_sessions, count(f.first_order) AS order_sessions,
+       count(p.session_id) AS pay_sessions, count(f.first_order) / count(*) AS click_to_order,
+       CASE WHEN count(f.first_order) = 0 THEN NULL ELSE count(p.session_id) / count(f.first_order) END AS order_to_pay
+FROM clicks c
+LEFT JOIN first_order f ON c.session_id = f.session_id AND c.category_id = f.category_id
+LEFT JOIN paid p ON c.session_id = p.session_id AND c.category_id = p.category_id
+GROUP BY c.category_id
+"""

@@ -148,6 +148,11 @@ def category_pairs_in_orders(spark, base):
     return categories.category_pairs_in_orders(_actions(spark, base))
 
 
+def category_session_funnel(spark, base):
+    """Per category, sessions that click it, then order it, then pay for it."""
+    return categories.category_session_funnel(_actions(spark, base))
+
+
 def category_distinct_users(spark, base):
     """Clicks and exact distinct sessions and users per clicked category."""
     return categories.category_distinct_users(_actions(spark, base))
