@@ -63,10 +63,11 @@ def session_lookahead(rows: DataFrame, steps: int = 1, bucket_chars: int = HOUR_
     heads = local.where(F.col("_pos") == 1).select(
         "session_id", "_bucket",
         F.slice(F.concat(F.array(step), F.col("ahead")), 1, steps).alias("_head"))
-    following = Window.partitionBy("session_id").orderBy("_bucket").rowsBetween(1, steps)
+    following = Window.partitionBy("session_id").orderBy("_bucket")
+    next_heads = F.array(*[F.lead("_head", i).over(following) for i in range(1, steps + 1)])
     continuation = heads.select(
         "session_id", "_bucket",
-        F.slice(F.flatten(F.collect_list("_head").over(following)), 1, steps).alias("_cont"))
+        F.slice(F.flatten(F.filter(next_heads, lambda h: h.isNotNull())), 1, steps).alias("_cont"))
 
     joined = local.join(continuation, ["session_id", "_bucket"], "left")
     empty = F.array().cast(local.schema["ahead"].dataType)
