@@ -16,6 +16,7 @@ from shoplens.operators.conditions import Condition, conditioned_log, filter_att
 from shoplens.plans import offline, warehouse
 from shoplens.session import fresh_path
 from shoplens.sources import ShopTables
+from shoplens.sources.tables import register_tables
 from shoplens.sources.sinks import ReportSink, ensure_database
 from shoplens.streaming import jobs as streams
 from shoplens.streaming.sources import file_actions, file_ad_lines
@@ -51,6 +52,15 @@ def report_sink(spark: SparkSession) -> ReportSink:
     return ReportSink(database=_database(spark, REPORT_DATABASE))
 
 
+SOURCE_DATABASE = "shop_source"
+
+
+def _catalog_tables(spark: SparkSession, base: str, row_level: bool = False) -> ShopTables:
+    """The action, user and city tables named in the source database, read through the catalog."""
+    return register_tables(spark, base, _database(spark, SOURCE_DATABASE),
+                           ("user_visit_action", "user_info", "city_info"), spread_small_scans=row_level)
+
+
 def _standard_log(t: ShopTables) -> DataFrame:
     return conditioned_log(t.actions(), t.users(), STANDARD_CONDITION)
 
@@ -59,7 +69,7 @@ def _standard_log(t: ShopTables) -> DataFrame:
 
 def category_top10(spark: SparkSession, base: str) -> DataFrame:
     """Ten leading categories of the conditioned log, truncate-loaded into category_top10."""
-    t = _tables(spark, base)
+    t = _catalog_tables(spark, base)
     sink = report_sink(spark)
     sink.truncate_load(categories.category_top10(_standard_log(t), STANDARD_TASK_ID), "category_top10")
     return sink.read(spark, "category_top10")
@@ -67,7 +77,7 @@ def category_top10(spark: SparkSession, base: str) -> DataFrame:
 
 def category_top_sessions(spark: SparkSession, base: str) -> DataFrame:
     """Ten busiest sessions of each top category, truncate-loaded into category_top10_session_count."""
-    t = _tables(spark, base)
+    t = _catalog_tables(spark, base)
     sink = report_sink(spark)
     log = _standard_log(t)
     top = categories.category_top10(log, STANDARD_TASK_ID)
@@ -78,7 +88,7 @@ def category_top_sessions(spark: SparkSession, base: str) -> DataFrame:
 
 def page_conversion_rate(spark: SparkSession, base: str) -> DataFrame:
     """Flow-pair conversion rates of the conditioned log, truncate-loaded into page_conversion_rate."""
-    t = _tables(spark, base)
+    t = _catalog_tables(spark, base)
     sink = report_sink(spark)
     sink.truncate_load(pages.page_conversion_rate(_standard_log(t), STANDARD_FLOW, STANDARD_TASK_ID),
                        "page_conversion_rate")
@@ -87,7 +97,7 @@ def page_conversion_rate(spark: SparkSession, base: str) -> DataFrame:
 
 def area_top_products(spark: SparkSession, base: str) -> DataFrame:
     """Top-3 products per area with a city remark, replacing table area_click_top10."""
-    t = _tables(spark, base)
+    t = _catalog_tables(spark, base)
     sink = report_sink(spark)
     sink.replace(areas.area_top_products(t.actions(), t.cities()), "area_click_top10")
     return sink.read(spark, "area_click_top10")
@@ -95,7 +105,7 @@ def area_top_products(spark: SparkSession, base: str) -> DataFrame:
 
 def offline_reports_run(spark: SparkSession, base: str) -> DataFrame:
     """The four shop reports as one run with one task id; row counts of the written tables."""
-    return offline.offline_reports_run(_tables(spark, base, row_level=True), STANDARD_CONDITION, STANDARD_TASK_ID,
+    return offline.offline_reports_run(_catalog_tables(spark, base, row_level=True), STANDARD_CONDITION, STANDARD_TASK_ID,
                                        report_sink(spark))
 
 

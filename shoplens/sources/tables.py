@@ -98,3 +98,19 @@ class ShopTables:
 
     def blacklist_requests(self) -> DataFrame:
         return self.read("blacklist_requests")
+
+
+def register_tables(spark: SparkSession, base: str, database: str, names=tuple(schemas.TABLES),
+                    spread_small_scans: bool = False) -> ShopTables:
+    """Name the parquet tables under ``base`` in catalog ``database``, without copying.
+
+    Each ``<name>.parquet`` becomes an external table of the same name
+    (re-pointed if it already exists; dropping an external table leaves its
+    files alone), so jobs can read "from the database" while the data stays
+    where it is.  Returns a ``ShopTables`` reading through the catalog.
+    """
+    for name in names:
+        spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
+        spark.catalog.createTable(f"{database}.{name}", path=f"{base.rstrip('/')}/{name}.parquet",
+                                  source="parquet")
+    return ShopTables(spark, database=database, spread_small_scans=spread_small_scans)

@@ -82,3 +82,19 @@ def test_report_jobs_rerun_same_tables(spark):
     first = rows_of(jobs.area_top_products(spark, base).collect())
     second = rows_of(jobs.area_top_products(spark, base).collect())
     assert first == second
+
+
+def test_register_tables_reads_in_place(spark, work_dir):
+    import os
+
+    from shoplens.sources.tables import register_tables
+
+    base = f"{data_dir()}/sf0.001"
+    ensure_database(spark, "source_test", f"{work_dir}/source_test.db")
+    tables = register_tables(spark, base, "source_test", ("user_visit_action", "city_info"))
+    direct = ShopTables(spark, base)
+    assert tables.actions().count() == direct.actions().count()
+    # Registering again re-points the tables and never touches the files.
+    register_tables(spark, base, "source_test", ("user_visit_action", "city_info"))
+    assert os.path.exists(f"{base}/user_visit_action.parquet")
+    assert rows_of(tables.cities().collect()) == rows_of(direct.cities().collect())
