@@ -297,7 +297,7 @@ FROM counts
 """
 
 
-def _pairs_sql(list_column: str, first: str, second: str) -> str:
+def pairs_in_orders_sql(list_column: str, first: str, second: str) -> str:
     return f"""
 WITH sets AS (
   SELECT list_distinct(list_filter(
@@ -313,7 +313,7 @@ GROUP BY 1, 2
 """
 
 
-CATEGORY_PAIRS_IN_ORDERS_SQL = _pairs_sql("order_category_ids", "category_a", "category_b")
+CATEGORY_PAIRS_IN_ORDERS_SQL = pairs_in_orders_sql("order_category_ids", "category_a", "category_b")
 
 CATEGORY_DISTINCT_USERS_SQL = """
 SELECT click_category_id AS category_id, count(*) AS click_count,

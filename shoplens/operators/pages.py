@@ -113,11 +113,11 @@ def flow_pairs(flow: Sequence[int]) -> list[tuple[int, int]]:
     return seen
 
 
-def _pair_predicate(pairs: list[tuple[int, int]], src: Column, dst: Column) -> Column:
+def flow_pair_predicate(pairs: list[tuple[int, int]], src: Column, dst: Column) -> Column:
     return reduce(lambda x, y: x | y, [(src == a) & (dst == b) for a, b in pairs])
 
 
-def _flow_counts(log: DataFrame, flow: Sequence[int], keys: Sequence[str]) -> DataFrame | None:
+def flow_counts(log: DataFrame, flow: Sequence[int], keys: Sequence[str]) -> DataFrame | None:
     """Moves and visits per flow pair (and ``keys``) in one aggregation.
 
     Rows on a first page of some pair are grouped by their page and their
@@ -136,7 +136,7 @@ def _flow_counts(log: DataFrame, flow: Sequence[int], keys: Sequence[str]) -> Da
                .agg(F.count(F.lit(1)).alias("n")))
     visits = F.sum("n").over(Window.partitionBy(*keys, "page_id"))
     with_visits = grouped.withColumn("visits", visits)
-    return with_visits.where(_pair_predicate(pairs, F.col("page_id"), F.col("next_page"))).select(
+    return with_visits.where(flow_pair_predicate(pairs, F.col("page_id"), F.col("next_page"))).select(
         *keys,
         F.concat_ws("->", F.col("page_id").cast("string"), F.col("next_page").cast("string")).alias("page_jump"),
         F.col("n").alias("moves"), F.col("visits").cast("long").alias("visits"))
@@ -148,7 +148,7 @@ def page_conversion_rate(log: DataFrame, flow: Sequence[int], task_id: str) -> D
     Pairs are independent, so this is not a cumulative funnel; a pair with
     no move gives no row, and a flow shorter than two pages gives none.
     """
-    counts = _flow_counts(log, flow, [])
+    counts = flow_counts(log, flow, [])
     if counts is None:
         return log.sparkSession.createDataFrame(
             [], "task_id string, page_jump string, conversion_rate string")
@@ -158,7 +158,7 @@ def page_conversion_rate(log: DataFrame, flow: Sequence[int], task_id: str) -> D
 
 def page_conversion_rate_by_day(actions: DataFrame, flow: Sequence[int]) -> DataFrame:
     """Flow-pair conversion per filing day; a move belongs to its first row's day."""
-    counts = _flow_counts(actions, flow, ["date"])
+    counts = flow_counts(actions, flow, ["date"])
     if counts is None:
         return actions.sparkSession.createDataFrame(
             [], "date string, page_jump string, moves bigint, visits bigint, conversion_rate double")

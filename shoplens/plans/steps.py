@@ -24,7 +24,7 @@ from shoplens.operators.categories import category_events, with_area
 from shoplens.operators.common import top_k
 from shoplens.operators.common import top_k_per_group as cut_per_group
 from shoplens.operators.conditions import Condition, conditioned_log
-from shoplens.plans.jobs import STANDARD_CONDITION, STANDARD_FLOW, STANDARD_TASK_ID, _ad_stream, _stream_paths, report_sink
+from shoplens.plans.jobs import STANDARD_CONDITION, STANDARD_FLOW, STANDARD_TASK_ID, ad_line_stream, stream_paths, report_sink
 from shoplens.schemas import ACTION_COLUMNS
 from shoplens.sources import ShopTables
 from shoplens.sources.sinks import ReportSink, replace_table
@@ -81,8 +81,8 @@ def jdbc_truncate_load(spark, base):
 
 def ads_stream_source(spark, base):
     """The ad topic read as a stream from its first record, drained and read back."""
-    paths = _stream_paths(spark, "ads_stream_source")
-    lines = _ad_stream(spark, base)
+    paths = stream_paths(spark, "ads_stream_source")
+    lines = ad_line_stream(spark, base)
     query = streams.run_append(lines, paths.output, paths.checkpoint)
     streams.drain(query)
     return spark.read.schema(lines.schema).parquet(paths.output)
@@ -129,7 +129,7 @@ def filter_flow_transitions(spark, base):
     """Moves that are an adjacent pair of the standard page flow."""
     pairs = pages.flow_pairs(STANDARD_FLOW)
     moves = _moves(spark, base)
-    return moves.where(pages._pair_predicate(pairs, F.col("from_page"), F.col("to_page"))).select(
+    return moves.where(pages.flow_pair_predicate(pairs, F.col("from_page"), F.col("to_page"))).select(
         "session_id", "from_page", "to_page")
 
 
@@ -169,7 +169,7 @@ def semi_join_top_categories(spark, base):
 
 def join_transitions_visits(spark, base):
     """Each flow pair's moves beside its first page's visits, and their ratio."""
-    counts = pages._flow_counts(_t(spark, base).actions(), STANDARD_FLOW, [])
+    counts = pages.flow_counts(_t(spark, base).actions(), STANDARD_FLOW, [])
     return counts.withColumn("rate", (F.col("moves") / F.col("visits")).cast("double"))
 
 
