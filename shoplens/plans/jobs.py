@@ -368,18 +368,23 @@ def user_info_conflicts(spark, base):
 
 
 def validate_actions(spark, base):
-    """Check every row; write clean rows and quarantined rows to their own tables."""
-    from pyspark import StorageLevel
+    """Check every row; write clean rows and quarantined rows to their own tables.
+
+    One pass over the log and one write: rows land in ``status=clean`` or
+    ``status=quarantine`` folders of a table partitioned by status, which
+    are the clean action table and the quarantine table.  Nothing is cached,
+    so the job's footprint does not grow with the log.
+    """
     from pyspark.sql import functions as F
 
     t = _tables(spark, base, row_level=True)
-    checked = quality.validate_actions(t.actions(), t.users(), t.cities()).persist(StorageLevel.MEMORY_AND_DISK)
+    checked = quality.validate_actions(t.actions(), t.users(), t.cities())
     root = fresh_path(spark, "shoplens", "validated")
-    checked.where(F.col("problem").isNull()).drop("problem").write.parquet(f"{root}/clean")
-    checked.where(F.col("problem").isNotNull()).write.parquet(f"{root}/quarantine")
-    checked.unpersist()
-    clean = spark.read.parquet(f"{root}/clean").withColumn("problem", F.lit(None).cast("string"))
-    return clean.unionByName(spark.read.parquet(f"{root}/quarantine"))
+    status = F.when(F.col("problem").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    checked.withColumn("status", status).write.partitionBy("status").parquet(root)
+    written = checked.withColumn("status", status).schema
+    # Reading the partitioned root (not each folder) also works when one status has no rows.
+    return spark.read.schema(written).parquet(root).drop("status")
 
 
 def blacklist_add(spark, base):
