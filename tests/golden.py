@@ -1,5 +1,7 @@
 """A thirteen-row action log small enough to check every report by hand.
 
+All users, cities and actions here are made up for the tests.
+
 Users as (id, age): (1, 20), (2, 50), (3, 51).  Cities: Alder, Birch and
 Cedar in North, Dune in South.  Row comments give what each row exercises.
 """

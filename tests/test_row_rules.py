@@ -12,7 +12,8 @@ from shoplens.operators import ads, quality
 # Id lists built from digits, commas, blanks and a few other characters.
 id_lists = st.text(alphabet=st.sampled_from(list("0123456789,, \t") + ["a", "-", "　"]), max_size=12)
 
-# Topic lines built from the characters that matter to the line format.
+# Topic lines built from the characters that matter to the line format; made up
+# for the test, many of them deliberately corrupt.
 line_parts = st.text(alphabet=st.sampled_from(list("0123456789-,, ab\r")), max_size=8)
 topic_lines = st.lists(line_parts, min_size=0, max_size=7).map(",".join)
 
