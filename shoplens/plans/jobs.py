@@ -388,11 +388,14 @@ def validate_actions(spark, base):
 
 
 def blacklist_add(spark, base):
-    """Merge the requests into the blacklist and write the merged set back."""
+    """Merge the blacklist requests into a blacklist table, twice; the second merge changes nothing."""
     t = _tables(spark, base)
-    path = fresh_path(spark, "shoplens", "blacklist")
-    ads.blacklist_add(t.blacklist(), t.blacklist_requests()).write.parquet(path)
-    return spark.read.parquet(path)
+    database = _database(spark, "shop_ads")
+    table = f"{database}.blacklist"
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    t.blacklist().write.saveAsTable(table)
+    warehouse.merge_into_blacklist(t.blacklist_requests(), table)
+    return warehouse.merge_into_blacklist(t.blacklist_requests(), table)
 
 
 # --- streaming jobs, drained with availableNow and read back ------------------

@@ -67,3 +67,22 @@ UNION ALL SELECT 'product_info', count(*) FROM product_info
 ACTIONS_PARTITION_OVERWRITE_SQL = """
 SELECT date, count(*) AS row_count FROM user_visit_action GROUP BY date
 """
+
+
+def merge_into_blacklist(requests: DataFrame, table: str) -> DataFrame:
+    """Merge accepted request ids into catalog table ``table`` (one ``user_id`` column), in place.
+
+    The merged set is checkpointed in the shared folder before the table is
+    overwritten, so the job never reads files it is replacing; ids are only
+    added, so running it again with the same requests leaves the table as
+    it is.  Returns the table as written.
+    """
+    from shoplens.operators.ads import blacklist_add
+    from shoplens.session import ensure_checkpoint_dir
+
+    spark = requests.sparkSession
+    ensure_checkpoint_dir(spark)
+    current = spark.table(table).select("user_id")
+    merged = blacklist_add(current, requests).checkpoint()
+    merged.write.insertInto(table, overwrite=True)
+    return spark.table(table)
