@@ -450,7 +450,8 @@ def ads_stream_publish(spark, base):
     """Re-publish the decoded records of the topic as lines to a topic archive."""
     paths = stream_paths(spark, "ads_stream_publish")
     records = ads.decode_lines(ad_line_stream(spark, base))
-    return _append_result(spark, streams.start_publish(records, paths), paths, ads.to_lines(records))
+    streams.drain(streams.start_publish(records, paths, topic="ads_log"))
+    return spark.read.schema(ads.to_lines(records).schema).parquet(paths.table("ads_log"))
 
 
 def _keyed_result(spark, query, paths) -> DataFrame:

@@ -67,14 +67,15 @@ def start_publish(records: DataFrame, paths: StreamPaths, available_now: bool =
     """Publish records as keyless comma-separated lines to the ad topic.
 
     With ``kafka_servers`` the lines go to Kafka topic ``topic``; otherwise
-    they are appended to a parquet topic archive at ``paths.output``.
-    Records with a null field or a comma, CR or LF in a field are refused.
+    they are appended to a parquet archive of the topic at
+    ``paths.table(topic)``.  Records with a null field or a comma, CR or LF
+    in a field are refused.
     """
     lines = ads.to_lines(records)
     if kafka_servers:
         return run_append(lines, "", paths.checkpoint, available_now, fmt="kafka",
                           options={"kafka.bootstrap.servers": kafka_servers, "topic": topic})
-    return run_append(lines, paths.output, paths.checkpoint, available_now)
+    return run_append(lines, paths.table(topic), paths.checkpoint, available_now)
 
 
 def _keyed(paths: StreamPaths, keys, buckets: int = 16) -> KeyedTable:
