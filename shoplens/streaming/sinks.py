@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
@@ -30,18 +30,27 @@ BUCKET = "_bucket"
 class KeyedTable:
     """A parquet table at ``path`` holding one row per ``keys`` value.
 
-    Keys compare null-safely (a null key is a value of its own).
-    ``buckets`` should grow with the expected number of keys so that a
-    bucket stays a few hundred MB at most.
+    Keys compare null-safely (a null key is a value of its own).  Rows are
+    partitioned either by ``partition_by`` -- an expression that must be a
+    function of the keys, best one that follows arrival time such as the
+    record's day, so a micro-batch rewrites only the few partitions it
+    touched -- or, without it, by ``buckets`` hash buckets of the keys (for
+    small tables, e.g. one row per category).
     """
 
-    def __init__(self, path: str, keys: Sequence[str], buckets: int = 16):
+    def __init__(self, path: str, keys: Sequence[str], buckets: int = 16, partition_by: Column | None = None):
         self.path = path
         self.keys = list(keys)
         self.buckets = buckets
+        self.partition_by = partition_by
 
     def _bucketed(self, df: DataFrame) -> DataFrame:
-        return df.withColumn(BUCKET, F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int"))
+        if self.partition_by is not None:
+            part = F.coalesce(self.partition_by.cast("string"), F.lit("null"))
+        else:
+            part = F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("string")
+        # A letter in front keeps partition discovery from typing the values as dates or numbers.
+        return df.withColumn(BUCKET, F.concat(F.lit("p"), part))
 
     def _current(self, spark: SparkSession) -> DataFrame | None:
         try:

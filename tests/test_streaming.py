@@ -68,3 +68,17 @@ def test_blacklist_detect_merges_into_blacklist(spark, work_dir):
     assert sorted(r.user_id for r in merged.collect()) == ["5", "7"]
     counts = streams.read_output(spark, paths, keyed=True)
     assert [tuple(r) for r in ads.detect_blacklist(counts, 2).collect()] == [("7", "2019-03-21", 3)]
+
+
+def test_keyed_upsert_rewrites_only_touched_days(spark, work_dir):
+    import glob
+
+    path = f"{work_dir}/by-day-{uuid.uuid4().hex}"
+    table = KeyedTable(path, ["day", "k"], partition_by=F.col("day"))
+    table.upsert(spark.createDataFrame(
+        [("2026-03-01", "a", 1), ("2026-03-02", "a", 2), ("2026-03-02", "b", 3)], "day string, k string, n long"))
+    untouched = sorted(glob.glob(f"{path}/_bucket=p2026-03-01/*.parquet"))
+    table.upsert(spark.createDataFrame([("2026-03-02", "a", 7)], "day string, k string, n long"))
+    assert sorted(glob.glob(f"{path}/_bucket=p2026-03-01/*.parquet")) == untouched
+    assert rows_of(table.read(spark).select("day", "k", "n").collect()) == rows_of(
+        [("2026-03-01", "a", 1), ("2026-03-02", "a", 7), ("2026-03-02", "b", 3)])
