@@ -58,14 +58,18 @@ class KeyedTable:
         except AnalysisException:
             return None
 
-    def upsert(self, changed: DataFrame) -> None:
-        """Replace the rows of the changed keys, leaving all other keys as they are."""
+    def upsert(self, changed: DataFrame) -> DataFrame:
+        """Replace the rows of the changed keys, leaving all other keys as they are.
+
+        Returns the changed rows as checkpointed, so callers can use them
+        again without recomputing the micro-batch.
+        """
         spark = changed.sparkSession
         ensure_checkpoint_dir(spark)
         rows = self._bucketed(changed).checkpoint()
         touched = [r[0] for r in rows.select(BUCKET).distinct().collect()]
         if not touched:
-            return
+            return rows.drop(BUCKET)
         current = self._current(spark)
         if current is None:
             merged = rows
@@ -78,6 +82,7 @@ class KeyedTable:
             merged = kept.unionByName(rows).checkpoint()
         (merged.repartition(BUCKET).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(self.path))
+        return rows.drop(BUCKET)
 
     def read(self, spark: SparkSession) -> DataFrame:
         current = self._current(spark)
@@ -88,9 +93,9 @@ class KeyedTable:
     def writer(self, after: Callable[[DataFrame], None] | None = None):
         """A ``foreachBatch`` function upserting each micro-batch (then calling ``after``)."""
         def write(batch: DataFrame, epoch_id: int) -> None:
-            self.upsert(batch)
+            written = self.upsert(batch)
             if after is not None:
-                after(batch)
+                after(written)
         return write
 
 
