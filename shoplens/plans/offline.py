@@ -40,9 +40,9 @@ def offline_reports_run(tables: ShopTables, condition: Condition, task_id: str,
     log = conditioned_log(actions, users, condition).select(*LOG_COLUMNS).checkpoint()
     top = category_top10(log, task_id, top_categories)
     sink.truncate_load(top, "category_top10")
-    # The sessions report ranks within the categories just written.
-    written_top = sink.read(spark, "category_top10").where(F.col("task_id") == task_id)
-    sink.truncate_load(category_top_sessions(log, written_top, task_id, top_sessions),
+    # The sessions report ranks within the same ten categories, recomputed from
+    # the checkpointed log (cheap) rather than read back, so any sink will do.
+    sink.truncate_load(category_top_sessions(log, top, task_id, top_sessions),
                        "category_top10_session_count")
     sink.truncate_load(page_conversion_rate(log, condition.page_flow, task_id), "page_conversion_rate")
     sink.replace(area_top_products(actions, cities, top_products), "area_click_top10")

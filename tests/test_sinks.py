@@ -98,3 +98,16 @@ def test_register_tables_reads_in_place(spark, work_dir):
     register_tables(spark, base, "source_test", ("user_visit_action", "city_info"))
     assert os.path.exists(f"{base}/user_visit_action.parquet")
     assert rows_of(tables.cities().collect()) == rows_of(direct.cities().collect())
+
+
+def test_offline_run_into_jdbc_tables(spark):
+    url = f"jdbc:derby:memory:offline{uuid.uuid4().hex[:8]};create=true"
+    sink = ReportSink(jdbc_url=url, jdbc_properties={"driver": DERBY_DRIVER})
+    tables = ShopTables(spark, f"{data_dir()}/sf0.001")
+    first = {r.table_name: r.row_count for r in
+             offline.offline_reports_run(tables, STANDARD_CONDITION, "run-1", sink).collect()}
+    second = {r.table_name: r.row_count for r in
+              offline.offline_reports_run(tables, STANDARD_CONDITION, "run-2", sink).collect()}
+    assert first == second and first["category_top10"] == 10
+    tasks = {r.task_id for r in sink.read(spark, "category_top10").collect()}
+    assert tasks == {"run-2"}
