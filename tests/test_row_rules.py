@@ -77,3 +77,37 @@ def test_line_decoding_rules(spark, values):
     assert decoded == expected
     flagged = {r.record_offset for r in ads.corrupt_lines(lines).collect()}
     assert flagged == {i for i, v in enumerate(values) if python_decode(v) is None}
+
+
+# Made-up sessions for the test: few sessions, few distinct times (many ties,
+# repeated rows) spread over hour and day boundaries.
+session_rows = st.lists(
+    st.tuples(st.sampled_from(["s1", "s2", "s3"]),
+              st.sampled_from(["2026-03-01 23:59:59", "2026-03-02 00:00:00", "2026-03-02 00:00:00",
+                               "2026-03-02 00:59:59", "2026-03-02 01:00:00", "2026-03-02 05:30:00"]),
+              st.integers(min_value=1, max_value=4)),
+    min_size=1, max_size=40)
+
+
+def python_lookahead(rows, steps):
+    out = []
+    for session in {r[0] for r in rows}:
+        ordered = sorted((r for r in rows if r[0] == session), key=lambda r: (r[1], r[2]))
+        for i, (s, t, p) in enumerate(ordered):
+            out.append((s, t, p, tuple(x[2] for x in ordered[i + 1:i + 1 + steps])))
+    return sorted(out)
+
+
+@SETTINGS
+@given(session_rows, st.sampled_from([1, 3]), st.sampled_from([13, 16, 19]))
+def test_session_lookahead_matches_brute_force(spark, rows, steps, bucket_chars):
+    from pyspark.sql import functions as F
+
+    from shoplens.operators.pages import session_lookahead
+
+    df = spark.createDataFrame([(s, t, p, t[:10]) for s, t, p in rows],
+                               "session_id string, action_time string, page_id long, date string")
+    got = session_lookahead(df, steps, bucket_chars=bucket_chars).select(
+        "session_id", "action_time", "page_id", F.transform("ahead", lambda a: a["page_id"]).alias("nxt"))
+    assert sorted((r.session_id, r.action_time, r.page_id, tuple(r.nxt)) for r in got.collect()) == \
+        python_lookahead(rows, steps)
