@@ -405,6 +405,20 @@ def stream_paths(spark: SparkSession, name: str) -> streams.StreamPaths:
     return streams.StreamPaths(fresh_path(spark, "shoplens", "streams", name))
 
 
+def stream_session(spark: SparkSession) -> SparkSession:
+    """A child session for starting streams, with state partitions sized to the cluster.
+
+    A streaming aggregate keeps as many state partitions as
+    ``spark.sql.shuffle.partitions`` says when it first starts, and adaptive
+    execution does not shrink them, so the child session sets that to the
+    cluster's default parallelism.  The caller's session and its settings
+    are left alone; results are read back through the caller's session.
+    """
+    child = spark.newSession()
+    child.conf.set("spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism))
+    return child
+
+
 def ad_line_stream(spark, folder):
     """The ad topic under ``folder`` as a stream, read from its first record."""
     return file_ad_lines(spark, _tables(spark, folder).location("ad_lines"))
@@ -418,22 +432,22 @@ def _append_result(spark, query, paths, like: DataFrame) -> DataFrame:
 def ads_stream_decode(spark, base):
     """Decode the ad topic as a stream into typed records; corrupt lines dropped."""
     paths = stream_paths(spark, "ads_stream_decode")
-    lines = ad_line_stream(spark, base)
+    lines = ad_line_stream(stream_session(spark), base)
     return _append_result(spark, streams.start_decode(lines, paths), paths, ads.decode_lines(lines))
 
 
 def ads_corrupt_lines(spark, base):
     """Quarantine every undecodable ad-topic record with its reason."""
     paths = stream_paths(spark, "ads_corrupt_lines")
-    lines = ad_line_stream(spark, base)
+    lines = ad_line_stream(stream_session(spark), base)
     return _append_result(spark, streams.start_corrupt_lines(lines, paths), paths, ads.corrupt_lines(lines))
 
 
 def ads_blacklist_filter(spark, base):
     """Decoded ad clicks without those of blacklisted users."""
     paths = stream_paths(spark, "ads_blacklist_filter")
-    lines = ad_line_stream(spark, base)
-    blacklist = _tables(spark, base).blacklist()
+    lines = ad_line_stream(stream_session(spark), base)
+    blacklist = _tables(lines.sparkSession, base).blacklist()
     like = ads.decode_lines(lines).drop("ads_key")
     return _append_result(spark, streams.start_blacklist_filter(lines, blacklist, paths), paths, like)
 
@@ -441,7 +455,7 @@ def ads_blacklist_filter(spark, base):
 def ads_late_records(spark, base):
     """Ad records published more than a minute after their click."""
     paths = stream_paths(spark, "ads_late_records")
-    lines = ad_line_stream(spark, base)
+    lines = ad_line_stream(stream_session(spark), base)
     like = ads.late_records(lines, STANDARD_MAX_DELAY_MS)
     return _append_result(spark, streams.start_late_records(lines, STANDARD_MAX_DELAY_MS, paths), paths, like)
 
@@ -449,7 +463,7 @@ def ads_late_records(spark, base):
 def ads_stream_publish(spark, base):
     """Re-publish the decoded records of the topic as lines to a topic archive."""
     paths = stream_paths(spark, "ads_stream_publish")
-    records = ads.decode_lines(ad_line_stream(spark, base))
+    records = ads.decode_lines(ad_line_stream(stream_session(spark), base))
     streams.drain(streams.start_publish(records, paths, topic="ads_log"))
     return spark.read.schema(ads.to_lines(records).schema).parquet(paths.table("ads_log"))
 
@@ -462,67 +476,68 @@ def _keyed_result(spark, query, paths) -> DataFrame:
 def ads_daily_counts(spark, base):
     """Streaming clicks per day, area, city and ad."""
     paths = stream_paths(spark, "ads_daily_counts")
-    return _keyed_result(spark, streams.start_daily_counts(ad_line_stream(spark, base), paths), paths).select(
+    return _keyed_result(spark, streams.start_daily_counts(ad_line_stream(stream_session(spark), base), paths), paths).select(
         "day", "area", "city", "ads_id", "clicks")
 
 
 def ads_clean_daily_counts(spark, base):
     """Streaming clicks per day, area, city and ad, leaving out blacklisted users' clicks."""
     paths = stream_paths(spark, "ads_clean_daily_counts")
-    blacklist = _tables(spark, base).blacklist()
-    query = streams.start_clean_daily_counts(ad_line_stream(spark, base), blacklist, paths)
+    lines = ad_line_stream(stream_session(spark), base)
+    blacklist = _tables(lines.sparkSession, base).blacklist()
+    query = streams.start_clean_daily_counts(lines, blacklist, paths)
     return _keyed_result(spark, query, paths).select("day", "area", "city", "ads_id", "clicks")
 
 
 def ads_user_daily_counts(spark, base):
     """Streaming clicks per day, user and ad."""
     paths = stream_paths(spark, "ads_user_daily_counts")
-    return _keyed_result(spark, streams.start_user_daily_counts(ad_line_stream(spark, base), paths), paths).select(
+    return _keyed_result(spark, streams.start_user_daily_counts(ad_line_stream(stream_session(spark), base), paths), paths).select(
         "day", "user_id", "ads_id", "clicks")
 
 
 def ads_hourly_counts(spark, base):
     """Streaming clicks per ad and event-time hour."""
     paths = stream_paths(spark, "ads_hourly_counts")
-    return _keyed_result(spark, streams.start_hourly_counts(ad_line_stream(spark, base), paths), paths).select(
+    return _keyed_result(spark, streams.start_hourly_counts(ad_line_stream(stream_session(spark), base), paths), paths).select(
         "window_start", "ads_id", "clicks")
 
 
 def ads_daily_area_top3(spark, base):
     """Three most clicked ads per day and area, from streaming counts."""
     paths = stream_paths(spark, "ads_daily_area_top3")
-    counts = _keyed_result(spark, streams.start_area_ad_counts(ad_line_stream(spark, base), paths), paths)
+    counts = _keyed_result(spark, streams.start_area_ad_counts(ad_line_stream(stream_session(spark), base), paths), paths)
     return ads.daily_area_top3(counts)
 
 
 def ads_distinct_users_approx(spark, base):
     """Streaming clicks and estimated distinct users per day and ad."""
     paths = stream_paths(spark, "ads_distinct_users_approx")
-    return _keyed_result(spark, streams.start_distinct_users_approx(ad_line_stream(spark, base), paths),
+    return _keyed_result(spark, streams.start_distinct_users_approx(ad_line_stream(stream_session(spark), base), paths),
                          paths).select("day", "ads_id", "clicks", "users")
 
 
 def ads_stream_dedup(spark, base):
     """Streaming deduplication of republished ad records with first publication and copies."""
     paths = stream_paths(spark, "ads_stream_dedup")
-    return _keyed_result(spark, streams.start_dedup(ad_line_stream(spark, base), paths), paths).select(
+    return _keyed_result(spark, streams.start_dedup(ad_line_stream(stream_session(spark), base), paths), paths).select(
         "value", "ts", "area", "city", "user_id", "ads_id", "first_publish_ts", "copies")
 
 
 def ads_blacklist_detect(spark, base):
     """Users clicking one ad more than ten times a day; merged into the blacklist."""
     paths = stream_paths(spark, "ads_blacklist_detect")
-    blacklist = _tables(spark, base).blacklist()
+    lines = ad_line_stream(stream_session(spark), base)
+    blacklist = _tables(lines.sparkSession, base).blacklist()
     counts = _keyed_result(
-        spark, streams.start_blacklist_detect(ad_line_stream(spark, base), blacklist, STANDARD_CLICK_LIMIT, paths),
-        paths)
+        spark, streams.start_blacklist_detect(lines, blacklist, STANDARD_CLICK_LIMIT, paths), paths)
     return ads.detect_blacklist(counts, STANDARD_CLICK_LIMIT)
 
 
 def actions_stream_category_counts(spark, base):
     """Running category counts over the action log read as a stream of files."""
     paths = stream_paths(spark, "actions_stream_category_counts")
-    stream = file_actions(spark, _tables(spark, base).location("user_visit_action"))
+    stream = file_actions(stream_session(spark), _tables(spark, base).location("user_visit_action"))
     return _keyed_result(spark, streams.start_action_category_counts(stream, paths), paths).select(
         "category_id", "click_count", "order_count", "pay_count")
 
