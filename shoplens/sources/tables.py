@@ -109,8 +109,14 @@ def register_tables(spark: SparkSession, base: str, database: str, names=tuple(s
     files alone), so jobs can read "from the database" while the data stays
     where it is.  Returns a ``ShopTables`` reading through the catalog.
     """
-    for name in names:
-        spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
-        spark.catalog.createTable(f"{database}.{name}", path=f"{base.rstrip('/')}/{name}.parquet",
-                                  source="parquet")
+    marker = f"spark.shoplens.registered.{database}." + ".".join(names)
+    registered = spark.conf.get(marker, None) == base and all(
+        spark.catalog.tableExists(f"{database}.{name}") for name in names)
+    if not registered:
+        for name in names:
+            spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
+            spark.catalog.createTable(f"{database}.{name}", path=f"{base.rstrip('/')}/{name}.parquet",
+                                      source="parquet")
+        # Remembered in this session, so repeated jobs over the same folder skip the catalog work.
+        spark.conf.set(marker, base)
     return ShopTables(spark, database=database, spread_small_scans=spread_small_scans)
