@@ -2,12 +2,14 @@
 
 Jobs that cut lineage or keep streaming state write into the folder the
 cluster names in ``spark.checkpoint.dir`` (or the one set with
-``SparkContext.setCheckpointDir``).  Nothing here falls back to a
-machine-local temporary folder: a caller without such a folder must set one.
+``SparkContext.setCheckpointDir``).  Only a session whose master is this very
+process gets a temporary folder when none is set; on a cluster that is an error.
 """
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -54,6 +56,9 @@ def shared_work_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if re.fullmatch(r"local(\[[^]]*\])?", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="shoplens-"))
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "No shared work folder: set spark.checkpoint.dir (or call "
         "SparkContext.setCheckpointDir) to a folder every executor can reach"
