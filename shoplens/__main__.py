@@ -6,13 +6,22 @@
 ``TABLE_FOLDER`` holds ``<table>.parquet`` for every input; ``SHARED_FOLDER``
 is the folder checkpoints, streaming state and written tables go to (it
 becomes ``spark.checkpoint.dir`` unless the cluster already names one).
+
+The shop reports also take ``--condition FILE``, a JSON object with any of
+start_date, end_date, start_age, end_age, professionals, cities, genders,
+keywords, category_ids and page_flow; ``--task-id``, the name their rows are
+stamped with (a new one for each run by default); and ``--jdbc-url``, a
+relational database to write to instead of the catalog.
 """
 
 from __future__ import annotations
 
 import argparse
 import inspect
+import json
+import uuid
 
+from shoplens.operators.conditions import Condition
 from shoplens.plans import jobs, steps
 from shoplens.session import build_session
 
@@ -29,6 +38,12 @@ def available() -> dict:
     return found
 
 
+def read_condition(path: str) -> Condition:
+    """A report condition from a JSON file; lists may be left out."""
+    with open(path, encoding="utf-8") as f:
+        return Condition(**{k: tuple(v) if isinstance(v, list) else v for k, v in json.load(f).items()})
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(prog="python -m shoplens", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
@@ -38,6 +53,9 @@ def main() -> None:
     parser.add_argument("--show", type=int, default=20, help="rows to print")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[*]; omit under spark-submit")
     parser.add_argument("--list", action="store_true", help="list the jobs")
+    parser.add_argument("--condition", help="JSON file with the condition of the reports")
+    parser.add_argument("--task-id", help="name stamped on the report rows")
+    parser.add_argument("--jdbc-url", help="database for the report tables")
     args = parser.parse_args()
     registry = available()
     if args.list or not args.job:
@@ -49,7 +67,12 @@ def main() -> None:
         parser.error("give a job from --list and the folder of tables")
     conf = {"spark.checkpoint.dir": args.work_dir} if args.work_dir else {}
     spark = build_session(master=args.master, conf=conf)
-    result = registry[args.job](spark, args.tables)
+    settings = {"condition": args.condition and read_condition(args.condition),
+                "task_id": args.task_id or uuid.uuid4().hex, "jdbc_url": args.jdbc_url}
+    accepted = inspect.signature(registry[args.job]).parameters
+    if unused := [k for k in ("condition", "jdbc_url") if settings[k] and k not in accepted]:
+        parser.error(f"{args.job} takes no {', '.join(unused)}")
+    result = registry[args.job](spark, args.tables, **{k: v for k, v in settings.items() if v and k in accepted})
     result.show(args.show, truncate=False)
 
 

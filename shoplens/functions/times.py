@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -64,14 +64,17 @@ def clock_seconds(c: str | Column) -> Column:
     return F.when(valid_time(c), secs)
 
 
+def _floor_div(value: Column, unit: int) -> Column:
+    """Whole units in a long, rounded down; exact for every long."""
+    return F.call_function("div", value, F.lit(unit)) - F.when(value % unit < 0, 1).otherwise(0)
+
+
 def epoch_ms_day(ts_ms: str | Column) -> Column:
-    """UTC calendar day ``yyyy-MM-dd`` of epoch milliseconds, zone-free."""
-    ts = _col(ts_ms)
-    day_number = (ts - F.pmod(ts, F.lit(86_400_000))) / F.lit(86_400_000)
-    return F.date_from_unix_date(day_number.try_cast("int")).cast("string")
+    """UTC calendar day ``yyyy-MM-dd`` of epoch milliseconds, zone-free; null beyond the days a date can hold."""
+    return F.date_from_unix_date(_floor_div(_col(ts_ms), 86_400_000).try_cast("int")).cast("string")
 
 
 def epoch_ms_hour_start(ts_ms: str | Column) -> Column:
-    """The whole UTC hour an epoch-millisecond instant falls in, as a timestamp."""
-    ts = _col(ts_ms)
-    return F.timestamp_millis(ts - F.pmod(ts, F.lit(3_600_000)))
+    """The whole UTC hour an epoch-millisecond instant falls in, as a timestamp; null beyond the range of one."""
+    hour = _floor_div(_col(ts_ms), 3_600_000)
+    return F.when(F.abs(hour) < (1 << 63) // 3_600_000_000, F.timestamp_seconds(hour * 3600))

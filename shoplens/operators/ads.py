@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.times import epoch_ms_day, epoch_ms_hour_start
 from shoplens.operators.common import top_k_per_group
 
-TS_SHAPE = r"^-?[0-9]+$"
+TS_SHAPE = r"^-?[0-9]+\z"
 FIELD_COUNT = 5
 RECORD_FIELDS = ("ts", "area", "city", "user_id", "ads_id")
 
@@ -139,7 +139,7 @@ def decode_dedup(firsts: DataFrame) -> DataFrame:
 def late_records(lines: DataFrame, max_delay_ms: int) -> DataFrame:
     """Records published more than ``max_delay_ms`` after their click time."""
     records = decode_lines(lines, keep=("partition_no", "record_offset", "publish_ts"))
-    delay = F.unix_millis(F.col("publish_ts")) - F.col("ts")
+    delay = F.try_subtract(F.unix_millis(F.col("publish_ts")), F.col("ts"))
     return (records.withColumn("delay_ms", delay).where(F.col("delay_ms") > F.lit(max_delay_ms))
             .select("partition_no", "record_offset", "ts", "publish_ts", "delay_ms"))
 

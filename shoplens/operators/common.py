@@ -14,11 +14,10 @@ DEFAULT_BROADCAST_ROWS = 1_000_000
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Hint a broadcast of ``df`` only after proving it has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows.  A larger side is left to
-    the planner, which picks a shuffle join (and AQE may still broadcast it
-    at run time if its real size turns out small).
+    A larger side is left to the planner, which picks a shuffle join (and AQE
+    may still broadcast it at run time if its real size turns out small).
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if df.count() <= max_rows:
         return F.broadcast(df)
     return df
 

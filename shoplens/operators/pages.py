@@ -5,13 +5,8 @@ text, then ``page_id`` (then ``date`` so that the order is total).  Every
 row but the last makes a *move* to the next row's page, same-page moves and
 repeated rows included.
 
-Finding "the next rows" is the one sequential step.  A plain window over
-``session_id`` would put a whole session in one task, and a crawler's session
-can be huge, so :func:`session_lookahead` splits every session into time
-buckets (by default its hours): rows look ahead inside their bucket with a
-sliding window, and only the last few rows of each bucket take their
-continuation from the heads of the following buckets, computed over one row
-per bucket.  No task ever holds more than one bucket of one session.
+A session holds at most a few thousand rows, so finding the next rows is one
+window over ``session_id``.
 
 Session starts and ends (landing and exit pages, bounces) need no ordering
 at all: they are ``min``/``max`` of ``(action_time, page_id)`` structs, which
@@ -31,48 +26,19 @@ from shoplens.functions.text import percent_text
 from shoplens.functions.times import clock_seconds, valid_time
 from shoplens.session import ensure_checkpoint_dir
 
-HOUR_PREFIX = 13  # characters of "yyyy-MM-dd HH"
-
-
-def session_lookahead(rows: DataFrame, steps: int = 1, bucket_chars: int = HOUR_PREFIX,
-                      tiebreak: Sequence[str] = ("date",), fields: Sequence[str] = ()) -> DataFrame:
+def session_lookahead(rows: DataFrame, steps: int = 1, tiebreak: Sequence[str] = ("date",),
+                      fields: Sequence[str] = ()) -> DataFrame:
     """Add ``ahead``: the next ``steps`` rows of the session as (action_time, page_id, *fields).
 
     ``rows`` needs ``session_id``, ``action_time``, ``page_id``, the
-    ``tiebreak`` columns and ``fields``; all its columns are kept.  ``ahead`` is shorter
-    than ``steps`` only at the end of a session.  Buckets are prefixes of
-    ``action_time``, so text order within a session is bucket order first.
-
-    Plan: one window over (session, bucket) gives each row its next rows
-    inside the bucket (``lead``).  The first rows of every bucket form a
-    small table; a window over it by session gives each bucket the first
-    rows of the buckets after it, and a left join on (session, bucket) --
-    whose big side is already partitioned and sorted by those keys -- appends
-    them where a bucket runs out.
+    ``tiebreak`` columns and ``fields``; all its columns are kept.  ``ahead``
+    is shorter than ``steps`` only at the end of a session.
     """
     if steps < 1:
         raise ValueError("steps must be at least 1")
-    order = [F.col("action_time"), F.col("page_id")] + [F.col(c) for c in tiebreak]
-    step = F.struct(*[F.col(c).alias(c) for c in ("action_time", "page_id", *fields)])
-    in_bucket = Window.partitionBy("session_id", "_bucket").orderBy(*order)
-    leads = F.array(*[F.lead(step, i).over(in_bucket) for i in range(1, steps + 1)])
-    local = (rows.withColumn("_bucket", F.substring("action_time", 1, bucket_chars))
-             .withColumn("ahead", F.filter(leads, lambda s: s.isNotNull()))
-             .withColumn("_pos", F.row_number().over(in_bucket)))
-
-    heads = local.where(F.col("_pos") == 1).select(
-        "session_id", "_bucket",
-        F.slice(F.concat(F.array(step), F.col("ahead")), 1, steps).alias("_head"))
-    following = Window.partitionBy("session_id").orderBy("_bucket")
-    next_heads = F.array(*[F.lead("_head", i).over(following) for i in range(1, steps + 1)])
-    continuation = heads.select(
-        "session_id", "_bucket",
-        F.slice(F.flatten(F.filter(next_heads, lambda h: h.isNotNull())), 1, steps).alias("_cont"))
-
-    joined = local.join(continuation, ["session_id", "_bucket"], "left")
-    empty = F.array().cast(local.schema["ahead"].dataType)
-    full = F.slice(F.concat(F.col("ahead"), F.coalesce(F.col("_cont"), empty)), 1, steps)
-    return joined.withColumn("ahead", full).drop("_bucket", "_pos", "_cont")
+    session = Window.partitionBy("session_id").orderBy("action_time", "page_id", *tiebreak)
+    step = F.struct("action_time", "page_id", *fields)
+    return rows.withColumn("ahead", F.array_compact(F.array(*[F.lead(step, i).over(session) for i in range(1, steps + 1)])))
 
 
 def session_moves(actions: DataFrame, carry: Sequence[str] = ()) -> DataFrame:

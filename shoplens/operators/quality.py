@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from shoplens.functions.times import valid_date, valid_time
 from shoplens.operators.common import bounded_broadcast
 from shoplens.schemas import ACTION_COLUMNS, USER_INFO
+from shoplens.session import ensure_checkpoint_dir
 
 LIST_COLUMNS = ("order_category_ids", "order_product_ids", "pay_category_ids", "pay_product_ids")
 
 # White space anywhere in a value (Unicode-aware Java regex class).
 _ANY_BLANK = r"(?U)\s"
 # ASCII-digit ids joined by single commas.
-_WELL_FORMED_LIST = r"^[0-9]+(,[0-9]+)*$"
+_WELL_FORMED_LIST = r"^[0-9]+(,[0-9]+)*\z"
 
 
 def actions_dedup(actions: DataFrame) -> DataFrame:
@@ -68,7 +69,9 @@ def unknown_user_ids(actions: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def _unknown_users(actions: DataFrame, users: DataFrame) -> DataFrame:
-    return bounded_broadcast(unknown_user_ids(actions, users).withColumn("_unknown_user", F.lit(True)))
+    ensure_checkpoint_dir(actions.sparkSession)
+    found = unknown_user_ids(actions, users).checkpoint()
+    return bounded_broadcast(found.withColumn("_unknown_user", F.lit(True)))
 
 
 def _known_cities(cities: DataFrame) -> DataFrame:

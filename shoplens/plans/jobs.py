@@ -10,6 +10,7 @@ The standard parameters below are those of the daily run.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplens.operators import activity, ads, areas, categories, pages, products, quality, search
 from shoplens.operators.conditions import Condition, conditioned_log, filter_attributes
@@ -31,9 +32,9 @@ STANDARD_MAX_DELAY_MS = 60_000
 REPORT_DATABASE = "shop_reports"
 
 
-def _tables(spark: SparkSession, base: str, row_level: bool = False) -> ShopTables:
-    """The shop tables under ``base``; ``row_level`` jobs spread thin scans over all cores."""
-    return ShopTables(spark, base, spread_small_scans=row_level)
+def _tables(spark: SparkSession, base: str) -> ShopTables:
+    """The shop tables under ``base``."""
+    return ShopTables(spark, base)
 
 
 def _database(spark: SparkSession, name: str) -> str:
@@ -47,66 +48,72 @@ def _database(spark: SparkSession, name: str) -> str:
     return name
 
 
-def report_sink(spark: SparkSession) -> ReportSink:
-    """The catalog database the report tables go to."""
+def report_sink(spark: SparkSession, jdbc_url: str | None = None) -> ReportSink:
+    """Where the report tables go: a relational database if an address is given, else the catalog."""
+    if jdbc_url:
+        return ReportSink(jdbc_url=jdbc_url)
     return ReportSink(database=_database(spark, REPORT_DATABASE))
 
 
 SOURCE_DATABASE = "shop_source"
 
 
-def _catalog_tables(spark: SparkSession, base: str, row_level: bool = False) -> ShopTables:
+def _catalog_tables(spark: SparkSession, base: str) -> ShopTables:
     """The action, user and city tables named in the source database, read through the catalog."""
     return register_tables(spark, base, _database(spark, SOURCE_DATABASE),
-                           ("user_visit_action", "user_info", "city_info"), spread_small_scans=row_level)
+                           ("user_visit_action", "user_info", "city_info"))
 
 
-def _standard_log(t: ShopTables) -> DataFrame:
-    return conditioned_log(t.actions(), t.users(), STANDARD_CONDITION)
+def _log(t: ShopTables, condition: Condition) -> DataFrame:
+    return conditioned_log(t.actions(), t.users(), condition)
 
 
 # --- conditioned reports, written to their report tables ---------------------
 
-def category_top10(spark: SparkSession, base: str) -> DataFrame:
+def category_top10(spark: SparkSession, base: str, condition: Condition = STANDARD_CONDITION,
+                   task_id: str = STANDARD_TASK_ID, jdbc_url: str | None = None) -> DataFrame:
     """Ten leading categories of the conditioned log, truncate-loaded into category_top10."""
     t = _catalog_tables(spark, base)
-    sink = report_sink(spark)
-    sink.truncate_load(categories.category_top10(_standard_log(t), STANDARD_TASK_ID), "category_top10")
+    sink = report_sink(spark, jdbc_url)
+    sink.truncate_load(categories.category_top10(_log(t, condition), task_id), "category_top10")
     return sink.read(spark, "category_top10")
 
 
-def category_top_sessions(spark: SparkSession, base: str) -> DataFrame:
+def category_top_sessions(spark: SparkSession, base: str, condition: Condition = STANDARD_CONDITION,
+                          task_id: str = STANDARD_TASK_ID, jdbc_url: str | None = None) -> DataFrame:
     """Ten busiest sessions of each top category, truncate-loaded into category_top10_session_count."""
     t = _catalog_tables(spark, base)
-    sink = report_sink(spark)
-    log = _standard_log(t)
-    top = categories.category_top10(log, STANDARD_TASK_ID)
-    sink.truncate_load(categories.category_top_sessions(log, top, STANDARD_TASK_ID),
+    sink = report_sink(spark, jdbc_url)
+    log = _log(t, condition)
+    top = categories.category_top10(log, task_id)
+    sink.truncate_load(categories.category_top_sessions(log, top, task_id),
                        "category_top10_session_count")
     return sink.read(spark, "category_top10_session_count")
 
 
-def page_conversion_rate(spark: SparkSession, base: str) -> DataFrame:
+def page_conversion_rate(spark: SparkSession, base: str, condition: Condition = STANDARD_CONDITION,
+                         task_id: str = STANDARD_TASK_ID, jdbc_url: str | None = None) -> DataFrame:
     """Flow-pair conversion rates of the conditioned log, truncate-loaded into page_conversion_rate."""
     t = _catalog_tables(spark, base)
-    sink = report_sink(spark)
-    sink.truncate_load(pages.page_conversion_rate(_standard_log(t), STANDARD_FLOW, STANDARD_TASK_ID),
+    sink = report_sink(spark, jdbc_url)
+    sink.truncate_load(pages.page_conversion_rate(_log(t, condition), condition.page_flow, task_id),
                        "page_conversion_rate")
     return sink.read(spark, "page_conversion_rate")
 
 
-def area_top_products(spark: SparkSession, base: str) -> DataFrame:
+def area_top_products(spark: SparkSession, base: str, jdbc_url: str | None = None) -> DataFrame:
     """Top-3 products per area with a city remark, replacing table area_click_top10."""
     t = _catalog_tables(spark, base)
-    sink = report_sink(spark)
+    sink = report_sink(spark, jdbc_url)
     sink.replace(areas.area_top_products(t.actions(), t.cities()), "area_click_top10")
     return sink.read(spark, "area_click_top10")
 
 
-def offline_reports_run(spark: SparkSession, base: str) -> DataFrame:
+def offline_reports_run(spark: SparkSession, base: str, condition: Condition = STANDARD_CONDITION,
+                        task_id: str = STANDARD_TASK_ID, jdbc_url: str | None = None) -> DataFrame:
     """The four shop reports as one run with one task id; row counts of the written tables."""
-    return offline.offline_reports_run(_catalog_tables(spark, base, row_level=True), STANDARD_CONDITION, STANDARD_TASK_ID,
-                                       report_sink(spark))
+    return offline.offline_reports_run(_catalog_tables(spark, base), condition, task_id,
+                                       report_sink(spark, jdbc_url))
 
 
 def filter_attributes_job(spark: SparkSession, base: str) -> DataFrame:
@@ -358,7 +365,7 @@ def malformed_id_lists(spark, base):
 
 def orphan_actions(spark, base):
     """Rows whose user or city is missing from the dimensions."""
-    t = _tables(spark, base, row_level=True)
+    t = _tables(spark, base)
     return quality.orphan_actions(t.actions(), t.users(), t.cities())
 
 
@@ -368,23 +375,23 @@ def user_info_conflicts(spark, base):
 
 
 def validate_actions(spark, base):
-    """Check every row; write clean rows and quarantined rows to their own tables.
+    """Check every row; write clean rows to table ``clean_actions`` and the rest to ``quarantined_actions``.
 
-    One pass over the log and one write: rows land in ``status=clean`` or
-    ``status=quarantine`` folders of a table partitioned by status, which
-    are the clean action table and the quarantine table.  Nothing is cached,
-    so the job's footprint does not grow with the log.
+    One pass over the log and one write, split by status; both tables of
+    database ``shop_checked`` stand on the files of their status.  Returns
+    the rows of both tables.
     """
-    from pyspark.sql import functions as F
-
-    t = _tables(spark, base, row_level=True)
+    t = _tables(spark, base)
     checked = quality.validate_actions(t.actions(), t.users(), t.cities())
     root = fresh_path(spark, "shoplens", "validated")
-    status = F.when(F.col("problem").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    status = F.when(F.col("problem").isNull(), F.lit("clean")).otherwise(F.lit("quarantined"))
     checked.withColumn("status", status).write.partitionBy("status").parquet(root)
-    written = checked.withColumn("status", status).schema
-    # Reading the partitioned root (not each folder) also works when one status has no rows.
-    return spark.read.schema(written).parquet(root).drop("status")
+    database = _database(spark, "shop_checked")
+    for name in ("clean", "quarantined"):
+        spark.sql(f"DROP TABLE IF EXISTS {database}.{name}_actions")
+        spark.catalog.createTable(f"{database}.{name}_actions", path=f"{root}/status={name}", source="parquet",
+                                  schema=checked.schema)
+    return spark.table(f"{database}.clean_actions").union(spark.table(f"{database}.quarantined_actions"))
 
 
 def blacklist_add(spark, base):
@@ -547,7 +554,8 @@ def actions_stream_category_counts(spark, base):
 def product_recommendations(spark, base):
     """Ten products per user from a category-propensity model (last 3 days held out for training labels)."""
     from shoplens.operators import models
-    return models.product_recommendations(_actions(spark, base))
+    t = _tables(spark, base)
+    return models.product_recommendations(t.actions(), t.products())
 
 
 def session_pay_prediction(spark, base):

@@ -48,7 +48,7 @@ def actions_partition_overwrite(actions: DataFrame, path: str) -> DataFrame:
     """
     spark = actions.sparkSession
     batch = actions.select(*schemas.ACTION_COLUMNS)
-    (batch.repartition("date").write.mode("overwrite")
+    (batch.hint("rebalance", "date").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("date").parquet(path))
     written = spark.read.schema(schemas.USER_VISIT_ACTION).parquet(path)

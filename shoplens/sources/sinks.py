@@ -48,14 +48,16 @@ def replace_table(df: DataFrame, table: str) -> None:
 
 def jdbc_truncate_load(
     df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None,
-    batch_size: int = 10_000, num_partitions: int | None = None,
+    column_types: str | None = None, batch_size: int = 10_000, num_partitions: int | None = None,
 ) -> None:
-    """Empty an existing JDBC table and insert the report, keeping its DDL."""
+    """Empty a JDBC table and insert the report, keeping its DDL; a missing table is created."""
     writer = (
         df.write.mode("overwrite")
         .option("truncate", "true")
         .option("batchsize", str(batch_size))
     )
+    if column_types:
+        writer = writer.option("createTableColumnTypes", column_types)
     if num_partitions:
         writer = writer.option("numPartitions", str(num_partitions))
     writer.jdbc(url, table, properties=properties or {})
@@ -97,11 +99,7 @@ class ReportSink:
 
     def truncate_load(self, df: DataFrame, table: str) -> None:
         if self.jdbc_url:
-            if self._jdbc_table_exists(df.sparkSession, table):
-                jdbc_truncate_load(df, self.jdbc_url, table, self.jdbc_properties)
-            else:
-                jdbc_replace(df, self.jdbc_url, table, self.jdbc_properties,
-                             self._column_types(df))
+            jdbc_truncate_load(df, self.jdbc_url, table, self.jdbc_properties, self._column_types(df))
         else:
             truncate_load(df, self._name(table))
 
@@ -116,10 +114,3 @@ class ReportSink:
         if self.jdbc_url:
             return spark.read.jdbc(self.jdbc_url, table, properties=self.jdbc_properties)
         return spark.table(self._name(table))
-
-    def _jdbc_table_exists(self, spark: SparkSession, table: str) -> bool:
-        try:
-            spark.read.jdbc(self.jdbc_url, table, properties=self.jdbc_properties).schema
-            return True
-        except Exception:
-            return False

@@ -31,31 +31,17 @@ def bind(df: DataFrame, schema: StructType) -> DataFrame:
     return df.to(schema)
 
 
-# Tables whose volume grows with the data (the others are dimensions).
-VOLUME_TABLES = ("user_visit_action", "ad_lines")
-
-
 @dataclass(frozen=True)
 class ShopTables:
     """Where the shop's tables live.
 
     ``base`` is a folder holding ``<name>.parquet`` files or folders; when
     ``database`` is given instead the tables are read from the catalog.
-
-    ``spread_small_scans``: when a volume table yields fewer scan splits
-    than the cluster has cores (a compacted file with one large row group,
-    say), its rows are dealt round-robin over that many partitions so the
-    work before the first shuffle is not done by one task.  Filters and
-    column pruning still reach the scan below the exchange.  A table stored
-    as many files already has enough splits and is read unchanged.  Worth
-    it for row-level jobs (validation, joins that keep every row); an
-    aggregation's partial step already shrinks the data in the scan task.
     """
 
     spark: SparkSession
     base: str | None = None
     database: str | None = None
-    spread_small_scans: bool = False
 
     def read(self, name: str) -> DataFrame:
         schema = schemas.TABLES[name]
@@ -65,12 +51,7 @@ class ShopTables:
             raw = self.spark.read.parquet(f"{self.base.rstrip('/')}/{name}.parquet")
         else:
             raise ValueError("ShopTables needs a base folder or a database")
-        bound = bind(raw, schema)
-        if self.spread_small_scans and name in VOLUME_TABLES:
-            cores = self.spark.sparkContext.defaultParallelism
-            if bound.rdd.getNumPartitions() < cores:
-                bound = bound.repartition(cores)
-        return bound
+        return bind(raw, schema)
 
     def location(self, name: str) -> str:
         """Path of a table file, for file-stream sources."""
@@ -100,23 +81,17 @@ class ShopTables:
         return self.read("blacklist_requests")
 
 
-def register_tables(spark: SparkSession, base: str, database: str, names=tuple(schemas.TABLES),
-                    spread_small_scans: bool = False) -> ShopTables:
+def register_tables(spark: SparkSession, base: str, database: str, names=tuple(schemas.TABLES)) -> ShopTables:
     """Name the parquet tables under ``base`` in catalog ``database``, without copying.
 
-    Each ``<name>.parquet`` becomes an external table of the same name
-    (re-pointed if it already exists; dropping an external table leaves its
-    files alone), so jobs can read "from the database" while the data stays
-    where it is.  Returns a ``ShopTables`` reading through the catalog.
+    Each ``<name>.parquet`` becomes an external table of the same name, made
+    anew on every call so that files added since the last one are seen
+    (dropping an external table leaves its files alone).  Jobs can thus read
+    "from the database" while the data stays where it is.  Returns a
+    ``ShopTables`` reading through the catalog.
     """
-    marker = f"spark.shoplens.registered.{database}." + ".".join(names)
-    registered = spark.conf.get(marker, None) == base and all(
-        spark.catalog.tableExists(f"{database}.{name}") for name in names)
-    if not registered:
-        for name in names:
-            spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
-            spark.catalog.createTable(f"{database}.{name}", path=f"{base.rstrip('/')}/{name}.parquet",
-                                      source="parquet")
-        # Remembered in this session, so repeated jobs over the same folder skip the catalog work.
-        spark.conf.set(marker, base)
-    return ShopTables(spark, database=database, spread_small_scans=spread_small_scans)
+    for name in names:
+        spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
+        spark.catalog.createTable(f"{database}.{name}", path=f"{base.rstrip('/')}/{name}.parquet", source="parquet")
+        spark.catalog.refreshTable(f"{database}.{name}")
+    return ShopTables(spark, database=database)

@@ -11,11 +11,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoplens.functions.times import epoch_ms_day
 from shoplens.operators import ads
 from shoplens.operators.categories import category_counts
 from shoplens.streaming.sinks import KeyedTable, run_append, run_upsert
@@ -79,19 +78,15 @@ def start_publish(records: DataFrame, paths: StreamPaths, available_now: bool =
     return run_append(lines, paths.table(topic), paths.checkpoint, available_now)
 
 
-def _keyed(paths: StreamPaths, keys, buckets: int = 16, by_day=None) -> KeyedTable:
-    """The job's result table; ``by_day`` partitions it by the records' day."""
-    return KeyedTable(paths.output, keys, buckets, partition_by=by_day)
-
-
-def _day() -> Column:
-    return F.col("day")
+def _keyed(paths: StreamPaths, keys: list[str]) -> KeyedTable:
+    """The job's result table."""
+    return KeyedTable(paths.output, keys)
 
 
 def start_daily_counts(lines: DataFrame, paths: StreamPaths, available_now: bool = True) -> StreamingQuery:
     """Clicks per (day, area, city, ad), kept up to date per key."""
     counts = ads.daily_counts(ads.decode_lines(lines))
-    return run_upsert(counts, _keyed(paths, ["day", "area", "city", "ads_id"], by_day=_day()), paths.checkpoint,
+    return run_upsert(counts, _keyed(paths, ["day", "area", "city", "ads_id"]), paths.checkpoint,
                       available_now)
 
 
@@ -100,48 +95,45 @@ def start_clean_daily_counts(lines: DataFrame, blacklist: DataFrame, paths: Stre
     """Clicks per (day, area, city, ad) without blacklisted users' clicks, kept up to date per key."""
     records = ads.without_blacklisted(ads.decode_lines(lines), blacklist)
     counts = ads.daily_counts(records)
-    return run_upsert(counts, _keyed(paths, ["day", "area", "city", "ads_id"], by_day=_day()), paths.checkpoint,
+    return run_upsert(counts, _keyed(paths, ["day", "area", "city", "ads_id"]), paths.checkpoint,
                       available_now)
 
 
 def start_user_daily_counts(lines: DataFrame, paths: StreamPaths, available_now: bool = True) -> StreamingQuery:
     """Clicks per (day, user, ad), kept up to date per key."""
     counts = ads.user_daily_counts(ads.decode_lines(lines))
-    return run_upsert(counts, _keyed(paths, ["day", "user_id", "ads_id"], by_day=_day()), paths.checkpoint,
+    return run_upsert(counts, _keyed(paths, ["day", "user_id", "ads_id"]), paths.checkpoint,
                       available_now)
 
 
 def start_hourly_counts(lines: DataFrame, paths: StreamPaths, available_now: bool = True) -> StreamingQuery:
     """Clicks per ad and event-time hour; late records still count in their hour."""
     counts = ads.hourly_counts(ads.decode_lines(lines))
-    day = F.floor(F.unix_seconds(F.col("window_start")) / F.lit(86400))
-    return run_upsert(counts, _keyed(paths, ["window_start", "ads_id"], by_day=day), paths.checkpoint, available_now)
+    return run_upsert(counts, _keyed(paths, ["window_start", "ads_id"]), paths.checkpoint, available_now)
 
 
 def start_area_ad_counts(lines: DataFrame, paths: StreamPaths, available_now: bool = True) -> StreamingQuery:
     """Clicks per (day, area, ad), the input of the per-area top 3."""
     counts = ads.area_ad_counts(ads.decode_lines(lines))
-    return run_upsert(counts, _keyed(paths, ["day", "area", "ads_id"], by_day=_day()), paths.checkpoint,
+    return run_upsert(counts, _keyed(paths, ["day", "area", "ads_id"]), paths.checkpoint,
                       available_now)
 
 
 def start_distinct_users_approx(lines: DataFrame, paths: StreamPaths, available_now: bool = True) -> StreamingQuery:
     """Per (day, ad): clicks and a HyperLogLog++ estimate of distinct users."""
     counts = ads.distinct_users_approx(ads.decode_lines(lines))
-    return run_upsert(counts, _keyed(paths, ["day", "ads_id"], by_day=_day()), paths.checkpoint, available_now)
+    return run_upsert(counts, _keyed(paths, ["day", "ads_id"]), paths.checkpoint, available_now)
 
 
 def start_dedup(lines: DataFrame, paths: StreamPaths, available_now: bool = True) -> StreamingQuery:
     """One row per distinct valid line with its first publication time and copies.
 
-    The state holds one row per distinct line.  The result table is
-    partitioned by the click's day (a function of the line), so a
-    micro-batch rewrites only the days its lines belong to -- normally just
-    the current one -- however large the table grows.
+    The state holds one row per distinct line; a micro-batch writes only the
+    lines it has seen, however large the table grows.
     """
     firsts = (lines.where(ads.is_valid_line()).groupBy("value")
               .agg(F.min("publish_ts").alias("first_publish_ts"), F.count(F.lit(1)).alias("copies")))
-    return run_upsert(ads.decode_dedup(firsts), _keyed(paths, ["value"], by_day=epoch_ms_day(F.col("ts"))),
+    return run_upsert(ads.decode_dedup(firsts), _keyed(paths, ["value"]),
                       paths.checkpoint, available_now)
 
 
@@ -154,14 +146,14 @@ def start_blacklist_detect(lines: DataFrame, blacklist: DataFrame, limit: int, p
     (seeded with the current blacklist; ids are only ever added).
     """
     counts = ads.blacklist_candidates(ads.decode_lines(lines), blacklist)
-    merged = KeyedTable(paths.table("blacklist"), ["user_id"], 16)
-    merged.upsert(blacklist.select("user_id").distinct())
+    merged = KeyedTable(paths.table("blacklist"), ["user_id"])
+    merged.upsert(blacklist.select("user_id").distinct(), 0)
 
-    def add_detected(batch: DataFrame) -> None:
+    def add_detected(batch: DataFrame, batch_id: int) -> None:
         flagged = batch.where(F.col("clicks") > F.lit(limit)).select("user_id").distinct()
-        merged.upsert(flagged)
+        merged.upsert(flagged, batch_id + 1)
 
-    return run_upsert(counts, _keyed(paths, ["day", "user_id", "ads_id"], by_day=_day()), paths.checkpoint,
+    return run_upsert(counts, _keyed(paths, ["day", "user_id", "ads_id"]), paths.checkpoint,
                       available_now, after=add_detected)
 
 
@@ -183,5 +175,5 @@ def drain(query: StreamingQuery) -> None:
 def read_output(spark: SparkSession, paths: StreamPaths, keyed: bool) -> DataFrame:
     """The job's result as a batch DataFrame."""
     if keyed:
-        return KeyedTable(paths.output, []).read(spark)
+        return KeyedTable(paths.output).read(spark)
     return spark.read.parquet(paths.output)

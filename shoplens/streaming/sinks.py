@@ -4,103 +4,71 @@
 whose commit log in the output folder makes each micro-batch visible exactly
 once, also after a restart.
 
-*Aggregates* run in update mode and land in a :class:`KeyedTable`: a parquet
-table hash-partitioned into buckets by its key.  Each micro-batch rewrites
-only the buckets its changed keys fall in.  Update mode emits the full new
-value of every changed key, so replaying a micro-batch after a failure
-writes the same rows again: the table converges to the exact result without
-double counting, and no state beyond the query checkpoint is needed.
+*Aggregates* run in update mode and land in a :class:`KeyedTable`: each
+micro-batch writes the full new value of every changed key to a folder of its
+own, and readers take the latest row of each key.  Nothing already written is
+ever touched, so a stop in the middle of a write loses no key, and replaying
+the micro-batch writes the same rows to the same folder again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
-from shoplens.session import ensure_checkpoint_dir
-
-BUCKET = "_bucket"
+BATCH, KEYS = "_batch", "_keys"
 
 
 class KeyedTable:
-    """A parquet table at ``path`` holding one row per ``keys`` value.
-
-    Keys compare null-safely (a null key is a value of its own).  Rows are
-    partitioned either by ``partition_by`` -- an expression that must be a
-    function of the keys, best one that follows arrival time such as the
-    record's day, so a micro-batch rewrites only the few partitions it
-    touched -- or, without it, by ``buckets`` hash buckets of the keys (for
-    small tables, e.g. one row per category).
+    """A parquet table at ``path`` from which readers see one row per ``keys`` value.
+
+    Keys compare null-safely (a null key is a value of its own).  Their names
+    are stored with the rows, so a reader need not know them.
     """
 
-    def __init__(self, path: str, keys: Sequence[str], buckets: int = 16, partition_by: Column | None = None):
+    def __init__(self, path: str, keys: Sequence[str] = ()):
         self.path = path
         self.keys = list(keys)
-        self.buckets = buckets
-        self.partition_by = partition_by
-
-    def _bucketed(self, df: DataFrame) -> DataFrame:
-        if self.partition_by is not None:
-            part = F.coalesce(self.partition_by.cast("string"), F.lit("null"))
-        else:
-            part = F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("string")
-        # A letter in front keeps partition discovery from typing the values as dates or numbers.
-        return df.withColumn(BUCKET, F.concat(F.lit("p"), part))
-
-    def _current(self, spark: SparkSession) -> DataFrame | None:
-        try:
-            return spark.read.parquet(self.path)
-        except AnalysisException:
-            return None
-
-    def upsert(self, changed: DataFrame) -> DataFrame:
-        """Replace the rows of the changed keys, leaving all other keys as they are.
-
-        Returns the changed rows as checkpointed, so callers can use them
-        again without recomputing the micro-batch.
+
+    def upsert(self, changed: DataFrame, batch_id: int) -> DataFrame:
+        """Store the rows of the changed keys as micro-batch ``batch_id``; later batches win.
+
+        Returns the rows as stored, so callers can use them again without
+        recomputing the micro-batch.
         """
-        spark = changed.sparkSession
-        ensure_checkpoint_dir(spark)
-        rows = self._bucketed(changed).checkpoint()
-        touched = [r[0] for r in rows.select(BUCKET).distinct().collect()]
-        if not touched:
-            return rows.drop(BUCKET)
-        current = self._current(spark)
-        if current is None:
-            merged = rows
-        else:
-            old = current.where(F.col(BUCKET).isin(touched)).alias("old")
-            new_keys = rows.select(*self.keys).alias("new")
-            same = reduce(lambda a, b: a & b,
-                          [F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}")) for k in self.keys])
-            kept = old.join(new_keys, same, "left_anti").select(*rows.columns)
-            merged = kept.unionByName(rows).checkpoint()
-        (merged.repartition(BUCKET).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(self.path))
-        return rows.drop(BUCKET)
+        folder = f"{self.path}/{BATCH}={batch_id}"
+        changed.withColumn(KEYS, F.lit(",".join(self.keys))).write.mode("overwrite").parquet(folder)
+        return changed.sparkSession.read.schema(changed.schema).parquet(folder)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        current = self._current(spark)
-        if current is None:
-            raise FileNotFoundError(f"no rows written to {self.path} yet")
-        return current.drop(BUCKET)
-
-    def writer(self, after: Callable[[DataFrame], None] | None = None):
-        """A ``foreachBatch`` function upserting each micro-batch (then calling ``after``)."""
-        def write(batch: DataFrame, epoch_id: int) -> None:
-            written = self.upsert(batch)
+        """The latest row of every key."""
+        rows = spark.read.parquet(self.path)
+        named = rows.select(KEYS).first()
+        keys = named[0].split(",") if named else self.keys
+        latest = Window.partitionBy(*keys).orderBy(F.desc(BATCH))
+        return rows.withColumn("_age", F.row_number().over(latest)).where("_age = 1").drop("_age", BATCH, KEYS)
+
+    def compact(self, spark: SparkSession, path: str) -> KeyedTable:
+        """Copy the latest rows to a new table at ``path``, which later micro-batches can go on from."""
+        last = spark.read.parquet(self.path).agg(F.max(BATCH)).first()[0] or 0
+        smaller = KeyedTable(path, self.keys)
+        smaller.upsert(self.read(spark), last)
+        return smaller
+
+    def writer(self, after: Callable[[DataFrame, int], None] | None = None):
+        """A ``foreachBatch`` function storing each micro-batch (then calling ``after``)."""
+        def write(batch: DataFrame, batch_id: int) -> None:
+            written = self.upsert(batch, batch_id)
             if after is not None:
-                after(written)
+                after(written, batch_id)
         return write
 
 
 def run_upsert(aggregated: DataFrame, table: KeyedTable, checkpoint: str,
-               available_now: bool = True, after: Callable[[DataFrame], None] | None = None,
+               available_now: bool = True, after: Callable[[DataFrame, int], None] | None = None,
                name: str | None = None) -> StreamingQuery:
     """Run a streaming aggregate in update mode into ``table``."""
     writer = (aggregated.writeStream.outputMode("update")

@@ -52,7 +52,7 @@ def kafka_ad_lines(spark: SparkSession, bootstrap_servers: str, topic: str = "ad
         F.col("timestamp").alias("publish_ts"))
 
 
-def file_actions(spark: SparkSession, path: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+def file_actions(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The action log as a stream of parquet files under ``path``."""
     reader = spark.readStream.schema(schemas.USER_VISIT_ACTION)
     if max_files_per_trigger:

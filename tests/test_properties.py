@@ -27,11 +27,10 @@ def _plain_moves(actions):
     return nxt.where(F.col("to_page").isNotNull()).groupBy("page_id", "to_page").count()
 
 
-@pytest.mark.parametrize("bucket_chars", [10, 13, 16, 19])
-def test_lookahead_split_matches_plain_window(tables, bucket_chars):
+def test_lookahead_matches_plain_window(tables):
     actions = tables.actions()
     rows = actions.select("session_id", "action_time", "page_id", "date")
-    split = pages.session_lookahead(rows, 1, bucket_chars=bucket_chars)
+    split = pages.session_lookahead(rows, 1)
     moves = (split.where(F.size("ahead") == 1)
              .groupBy("page_id", F.col("ahead")[0]["page_id"].alias("to_page")).count())
     assert rows_of(moves.collect()) == rows_of(_plain_moves(actions).collect())
@@ -39,7 +38,7 @@ def test_lookahead_split_matches_plain_window(tables, bucket_chars):
 
 def test_lookahead_window_of_three_matches_leads(tables):
     rows = tables.actions().select("session_id", "action_time", "page_id", "date")
-    split = pages.session_lookahead(rows, 3, bucket_chars=16).select(
+    split = pages.session_lookahead(rows, 3).select(
         "session_id", "action_time", "page_id", "date",
         F.transform("ahead", lambda s: s["page_id"]).alias("nxt"))
     w = Window.partitionBy("session_id").orderBy("action_time", "page_id", "date")
@@ -186,7 +185,7 @@ def test_scan_prunes_columns_and_pushes_filters(tables):
 def test_recommendations_equal_brute_force_over_all_products(tables):
     from shoplens.operators import models
 
-    propensity, standing = models.recommendation_parts(tables.actions())
+    propensity, standing = models.recommendation_parts(tables.actions(), tables.products())
     got = models.recommend(propensity, standing, 10).toPandas()
     # Brute force on the small sample: score every user against every product of their categories.
     p, s = propensity.toPandas(), standing.toPandas()
@@ -196,6 +195,8 @@ def test_recommendations_equal_brute_force_over_all_products(tables):
     want = allpairs.groupby("user_id").head(10)
     assert len(got) == len(want)
     assert set(zip(got.user_id, got.product_id)) == set(zip(want.user_id, want.product_id))
+    catalogue = {str(r.product_id) for r in tables.products().select("product_id").distinct().collect()}
+    assert set(got.product_id) <= catalogue
 
 
 def test_pay_prediction_beats_chance_on_held_out_days(tables):

@@ -99,15 +99,30 @@ def python_lookahead(rows, steps):
 
 
 @SETTINGS
-@given(session_rows, st.sampled_from([1, 3]), st.sampled_from([13, 16, 19]))
-def test_session_lookahead_matches_brute_force(spark, rows, steps, bucket_chars):
+@given(session_rows, st.sampled_from([1, 3]))
+def test_session_lookahead_matches_brute_force(spark, rows, steps):
     from pyspark.sql import functions as F
 
     from shoplens.operators.pages import session_lookahead
 
     df = spark.createDataFrame([(s, t, p, t[:10]) for s, t, p in rows],
                                "session_id string, action_time string, page_id long, date string")
-    got = session_lookahead(df, steps, bucket_chars=bucket_chars).select(
+    got = session_lookahead(df, steps).select(
         "session_id", "action_time", "page_id", F.transform("ahead", lambda a: a["page_id"]).alias("nxt"))
     assert sorted((r.session_id, r.action_time, r.page_id, tuple(r.nxt)) for r in got.collect()) == \
         python_lookahead(rows, steps)
+
+
+def test_odd_ad_lines_are_decoded_or_quarantined(spark):
+    from shoplens.operators import ads
+
+    # Made-up lines: stray line ends after the time, a time in nanoseconds, and both ends of a long.
+    times = ["123\n", "123\r", "1772409600000000000", str(2 ** 63 - 1), str(-2 ** 63), "-1", "1772409600000"]
+    lines = spark.createDataFrame([(f"{t},North,Alder,7,1", 0, i) for i, t in enumerate(times)],
+                                  "value string, partition_no int, record_offset long")
+    lines = lines.selectExpr("*", "timestamp_seconds(1772409601) AS publish_ts")
+    assert {r.record_offset for r in ads.corrupt_lines(lines).collect()} == {0, 1}
+    decoded = {r.record_offset: r.day for r in ads.decode_lines(lines, keep=("record_offset",)).collect()}
+    assert decoded == {2: None, 3: None, 4: None, 5: "1969-12-31", 6: "2026-03-02"}
+    assert ads.hourly_counts(ads.decode_lines(lines)).agg({"clicks": "sum"}).first()[0] == 5
+    assert {r.record_offset for r in ads.late_records(lines, 0).collect()} == {5, 6}

@@ -111,3 +111,15 @@ def test_offline_run_into_jdbc_tables(spark):
     assert first == second and first["category_top10"] == 10
     tasks = {r.task_id for r in sink.read(spark, "category_top10").collect()}
     assert tasks == {"run-2"}
+
+
+def test_registered_tables_show_files_added_later(spark, work_dir):
+    from shoplens.sources.tables import register_tables
+
+    base = f"{work_dir}/growing-{uuid.uuid4().hex}"
+    rows = ShopTables(spark, f"{data_dir()}/sf0.001").cities()
+    rows.write.parquet(f"{base}/city_info.parquet")
+    ensure_database(spark, "source_test", f"{work_dir}/source_test.db")
+    before = register_tables(spark, base, "source_test", ("city_info",)).cities().count()
+    rows.write.mode("append").parquet(f"{base}/city_info.parquet")
+    assert register_tables(spark, base, "source_test", ("city_info",)).cities().count() == 2 * before

@@ -2,6 +2,8 @@
 
 import uuid
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from shoplens import schemas
@@ -46,12 +48,12 @@ def test_counts_resume_without_double_counting(spark, work_dir):
 
 
 def test_keyed_upsert_is_idempotent_and_null_safe(spark, work_dir):
-    table = KeyedTable(f"{work_dir}/keyed-{uuid.uuid4().hex}", ["k"], buckets=4)
+    table = KeyedTable(f"{work_dir}/keyed-{uuid.uuid4().hex}", ["k"])
     first = spark.createDataFrame([("a", 1), (None, 2), ("b", 3)], "k string, v long")
-    table.upsert(first)
+    table.upsert(first, 0)
     update = spark.createDataFrame([(None, 5), ("c", 6)], "k string, v long")
-    table.upsert(update)
-    table.upsert(update)  # a replayed micro-batch changes nothing
+    table.upsert(update, 1)
+    table.upsert(update, 1)  # a replayed micro-batch changes nothing
     assert rows_of(table.read(spark).select("k", "v").collect()) == rows_of(
         [("a", 1), (None, 5), ("b", 3), ("c", 6)])
 
@@ -70,15 +72,21 @@ def test_blacklist_detect_merges_into_blacklist(spark, work_dir):
     assert [tuple(r) for r in ads.detect_blacklist(counts, 2).collect()] == [("7", "2019-03-21", 3)]
 
 
-def test_keyed_upsert_rewrites_only_touched_days(spark, work_dir):
+def test_keyed_table_survives_an_interrupted_write(spark, work_dir):
     import glob
 
-    path = f"{work_dir}/by-day-{uuid.uuid4().hex}"
-    table = KeyedTable(path, ["day", "k"], partition_by=F.col("day"))
-    table.upsert(spark.createDataFrame(
-        [("2026-03-01", "a", 1), ("2026-03-02", "a", 2), ("2026-03-02", "b", 3)], "day string, k string, n long"))
-    untouched = sorted(glob.glob(f"{path}/_bucket=p2026-03-01/*.parquet"))
-    table.upsert(spark.createDataFrame([("2026-03-02", "a", 7)], "day string, k string, n long"))
-    assert sorted(glob.glob(f"{path}/_bucket=p2026-03-01/*.parquet")) == untouched
-    assert rows_of(table.read(spark).select("day", "k", "n").collect()) == rows_of(
-        [("2026-03-01", "a", 1), ("2026-03-02", "a", 7), ("2026-03-02", "b", 3)])
+    path = f"{work_dir}/keyed-{uuid.uuid4().hex}"
+    table = KeyedTable(path, ["day", "k"])
+    schema = "day string, k string, n long"
+    table.upsert(spark.createDataFrame([("2026-03-01", "a", 1), ("2026-03-02", "a", 2), ("2026-03-02", "b", 3)], schema), 0)
+    earlier = {f: open(f, "rb").read() for f in glob.glob(f"{path}/_batch=0/*.parquet")}
+    fail = F.when(F.col("k") == "a", F.raise_error(F.lit("stopped"))).otherwise(F.col("n")).cast("long")
+    update = spark.createDataFrame([("2026-03-02", "a", 7)], schema)
+    with pytest.raises(Exception, match="stopped"):
+        table.upsert(update.withColumn("n", fail), 1)
+    table.upsert(update, 1)
+    want = rows_of([("2026-03-01", "a", 1), ("2026-03-02", "a", 7), ("2026-03-02", "b", 3)])
+    assert rows_of(table.read(spark).select("day", "k", "n").collect()) == want
+    assert {f: open(f, "rb").read() for f in glob.glob(f"{path}/_batch=0/*.parquet")} == earlier
+    smaller = table.compact(spark, f"{path}-compact")
+    assert rows_of(smaller.read(spark).select("day", "k", "n").collect()) == want
