@@ -13,7 +13,7 @@ its part of the filter on its own.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -88,10 +88,10 @@ def steps_of(counts: np.ndarray) -> np.ndarray:
     return (np.floor(np.log(counts) / np.log(STEP) + 1e-9) + 1).astype(np.int64)
 
 
-def _place(keys: np.ndarray, step: int, probe: int, size: np.ndarray) -> np.ndarray:
-    """The bit that one probe for (key, step) looks at, in a part of ``size`` bits."""
-    a = mix(keys + mix(np.array([step], np.uint64)))
-    return ((a + np.uint64(probe) * (mix(a) | np.uint64(1))) % size).astype(np.int64)
+def _places(keys: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each (key, step): where its first probe looks, and how far the next one is, modulo the part's size."""
+    first = mix(keys + mix(np.array([step], np.uint64)))
+    return first, mix(first) | np.uint64(1)
 
 
 def build_part(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -100,24 +100,27 @@ def build_part(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     size = max(64, int(reached.sum()) * BITS_PER_MEMBER // 8 * 8)
     bits = np.zeros(size, bool)
     for step in range(1, int(reached.max(initial=0)) + 1):
-        members = keys[reached >= step]
-        for probe in range(PROBES):
-            bits[_place(members, step, probe, np.uint64(size))] = True
+        place, stride = _places(keys[reached >= step], step)
+        for _ in range(PROBES):
+            bits[(place % np.uint64(size)).astype(np.int64)] = True
+            place = place + stride
     return np.packbits(bits)
 
 
 class CountFilter:
     """Some slices of the filter, ready to be probed."""
 
-    def __init__(self, parts: dict[int, bytes], bits: int):
+    def __init__(self, parts: Iterable[tuple[int, bytes]], size: int, bits: int):
+        """``parts`` are taken one by one, so that ``size``, the bytes of all of them, are held only once."""
         self.bits = bits
         self.sizes = np.zeros(1 << bits, np.uint64)
         self.starts = np.zeros(1 << bits, np.int64)
+        self.data = np.empty(size, np.uint8)
         at = 0
-        for k, part in sorted(parts.items()):
-            self.starts[k], self.sizes[k] = at, len(part) * 8
-            at += len(part) * 8
-        self.data = np.frombuffer(b"".join(part for _, part in sorted(parts.items())), np.uint8)
+        for k, part in parts:
+            self.starts[k], self.sizes[k] = at * 8, len(part) * 8
+            self.data[at:at + len(part)] = np.frombuffer(part, np.uint8)
+            at += len(part)
 
     def steps(self, keys: np.ndarray) -> np.ndarray:
         """The steps that each key's count reaches, as far as these slices tell; 0 for unknown keys."""
@@ -126,9 +129,11 @@ class CountFilter:
         left = np.flatnonzero(self.sizes[part])
         step = 1
         while len(left) and step < 255:
-            for probe in range(PROBES):
-                place = _place(keys[left], step, probe, self.sizes[part[left]]) + self.starts[part[left]]
-                left = left[self.data[place >> 3] >> (7 - (place & 7)).astype(np.uint8) & 1 == 1]
+            place, stride = _places(keys[left], step)
+            for _ in range(PROBES):
+                bit = (place % self.sizes[part[left]]).astype(np.int64) + self.starts[part[left]]
+                held = self.data[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8) & 1 == 1
+                left, place, stride = left[held], (place + stride)[held], stride[held]
             found[left] = step
             step += 1
         return found
@@ -273,19 +278,16 @@ def score_documents(docs: DataFrame, held_out: Column, id_column: str = "doc_id"
     order = np.argsort(keys)
     keys, counts = keys[order], frequent["n"].to_numpy(np.int64)[order]
 
-    passes: list[list[int]] = [[]]
-    room = MAX_PASS_BYTES
+    passes: list[dict[int, int]] = [{}]
     for row in slices.select("slice", "bytes").orderBy("slice").toLocalIterator():
-        if row["bytes"] > room and passes[-1]:
-            passes.append([])
-            room = MAX_PASS_BYTES
-        passes[-1].append(row["slice"])
-        room -= row["bytes"]
+        if passes[-1] and sum(passes[-1].values()) + row["bytes"] > MAX_PASS_BYTES:
+            passes.append({})
+        passes[-1][row["slice"]] = row["bytes"]
     rows = texts.withColumn("steps", F.lit(None).cast("binary"))
     for k, chosen in enumerate(passes):
-        parts = {r["slice"]: bytes(r["part"]) for r in slices.where(F.col("slice").isin(chosen)).select("slice", "part").toLocalIterator()}
-        model = spark.sparkContext.broadcast(Model(tokens, distinct, keys, counts, CountFilter(parts, bits)))
-        del parts
+        parts = slices.where(F.col("slice").isin(list(chosen))).select("slice", "part").toLocalIterator()
+        model = spark.sparkContext.broadcast(
+            Model(tokens, distinct, keys, counts, CountFilter(parts, sum(chosen.values()), bits)))
         rows = keep(rows.select("id", "held_out", "text", "steps").mapInArrow(
             partial(_score, model=model, n_docs=n_docs, last=k == len(passes) - 1),
             "id long, held_out boolean, row long, text string, n_tokens long, n_known long, base double, score double, "

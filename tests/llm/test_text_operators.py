@@ -143,12 +143,11 @@ def test_language_model_base_is_exact_and_probabilities_add_up(docs, texts, monk
 def test_count_filter_never_reads_less_than_it_holds():
     keys = lm_scoring.mix(np.arange(1, 5001, dtype=np.uint64))
     counts = np.random.default_rng(1).geometric(0.02, 5000)
-    part = lm_scoring.build_part(keys, counts)
     low, high = keys >> np.uint64(63) == 0, keys >> np.uint64(63) == 1
-    found = lm_scoring.CountFilter({0: lm_scoring.build_part(keys[low], counts[low]).tobytes(),
-                                    1: lm_scoring.build_part(keys[high], counts[high]).tobytes()}, 1)
+    parts = [lm_scoring.build_part(keys[x], counts[x]).tobytes() for x in (low, high)]
+    found = lm_scoring.CountFilter(enumerate(parts), sum(map(len, parts)), 1)
     steps = found.steps(keys)
-    assert len(part) and (steps >= lm_scoring.steps_of(counts)).all()
+    assert (steps >= lm_scoring.steps_of(counts)).all()
     assert (steps == lm_scoring.steps_of(counts)).mean() > 0.9
     assert (found.steps(lm_scoring.mix(np.arange(10_000, 20_000, dtype=np.uint64))) == 0).mean() > 0.9
 
