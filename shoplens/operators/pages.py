@@ -51,8 +51,8 @@ def session_moves(actions: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     return ahead.where(F.size("ahead") == 1).select(
         *[c for c in carry], "action_time",
         F.col("page_id").alias("from_page"),
-        F.col("ahead")[0]["page_id"].alias("to_page"),
-        F.col("ahead")[0]["action_time"].alias("next_time"))
+        F.get("ahead", 0)["page_id"].alias("to_page"),
+        F.get("ahead", 0)["action_time"].alias("next_time"))
 
 
 def page_transition_matrix(actions: DataFrame) -> DataFrame:
@@ -96,7 +96,7 @@ def flow_counts(log: DataFrame, flow: Sequence[int], keys: Sequence[str]) -> Dat
     firsts = sorted({a for a, _ in pairs})
     cols = ["session_id", "action_time", "page_id", "date"]
     ahead = session_lookahead(log.select(*cols), 1)
-    nxt = F.when(F.size("ahead") == 1, F.col("ahead")[0]["page_id"])
+    nxt = F.when(F.size("ahead") == 1, F.get("ahead", 0)["page_id"])
     grouped = (ahead.where(F.col("page_id").isin(firsts))
                .groupBy(*keys, "page_id", nxt.alias("next_page"))
                .agg(F.count(F.lit(1)).alias("n")))
