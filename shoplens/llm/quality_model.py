@@ -8,58 +8,67 @@ proportion to the number of features.
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
+import zlib
+
+import numpy as np
+import pandas as pd
 from pyspark.ml.classification import FMClassificationModel, FMClassifier
-from pyspark.ml.feature import HashingTF, Normalizer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm.store import keep
+from shoplens.llm.words import encode, windows, word_hashes
 from shoplens.operators.common import bounded_broadcast
 
 WORD_FEATURES = 1 << 12
+STATISTICS = 7
 # The model learns from about this many labelled documents, chosen by a hash of their ids.
 TRAINING_ROWS = 20_000
 FACTORS = 4
 ROUNDS = 80
 
+_UPPER, _LOWER, _HIGH = slice(65, 91), slice(97, 123), slice(192, 256)  # the last: first bytes of longer characters
+_MARKS = [b for b in range(33, 127) if not chr(b).isalnum() and chr(b) not in ".,;:'()-"]
+
 
-def _statistics(text: Column, words: Column) -> dict[str, Column]:
+def _statistics(text: str, words: np.ndarray, distinct: int) -> list[float]:
     """How a text is built, each figure of the order of 1."""
-    n = F.greatest(F.size(words), F.lit(1))
-    length = F.char_length(text)
-    letters = F.greatest(F.char_length(F.regexp_replace(text, r"[^\p{L}]", "")), F.lit(1))
-    return {
-        "length": F.log10(length + 1) / 3,
-        "short": (F.size(words) < 50).cast("double"),
-        "word_length": F.least(length / n / 6, F.lit(3.0)),
-        "marks": F.least((length - F.char_length(F.regexp_replace(text, r"[^\p{L}\p{N}\s.,;:'()-]", ""))) / n, F.lit(3.0)),
-        "capitals": F.char_length(F.regexp_replace(text, r"[^\p{Lu}]", "")) / letters,
-        "distinct": F.size(F.array_distinct(words)) / n,
-        "repeats": 1 - F.size(F.array_distinct(F.zip_with(
-            words, F.slice(words, 2, n), lambda a, b: F.xxhash64(a, b)))) / n,
-    }
-
-
-def features(docs: DataFrame, text_column: str = "text", metadata: tuple[str, ...] = ()) -> DataFrame:
-    """Add a vector column ``_features`` made from the whole text and the given metadata columns.
-
-    Metadata values count like words of their own; nulls count as a value.  A
-    null text is an empty one.
+    counts = np.zeros(256, np.int64)
+    data = text.encode("utf-8", "surrogatepass")
+    for at in range(0, len(data), 1 << 20):
+        counts += np.bincount(np.frombuffer(data[at:at + (1 << 20)], np.uint8), minlength=256)
+    n = max(1, len(words))
+    letters = counts[_UPPER].sum() + counts[_LOWER].sum() + counts[_HIGH].sum()
+    return [np.log10(len(text) + 1) / 3, float(len(words) < 50), min(len(text) / n / 6, 3.0),
+            min(counts[_MARKS].sum() / n, 3.0), counts[_UPPER].sum() / max(1, letters), distinct / n,
+            1 - len(np.unique(windows(words, 2))) / n]
+
+
+def features(text: str | None, about: list[str] = ()) -> tuple[np.ndarray, np.ndarray]:
+    """The places and values of a text's non-zero features; a null text is an empty one.
+
+    First come the statistics, then the cells of the distinct words, which
+    share a weight of 1.  ``about`` holds metadata, each entry one more word.
     """
-    text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
-    words = F.filter(F.split(F.lower(text), r"\s+"), lambda w: w != "")
-    about = [F.concat(F.lit(f"\n{name}="), F.coalesce(F.col(name).cast("string"), F.lit("\n"))) for name in metadata]
-    docs = docs.withColumn("_words", words)
-    statistics = _statistics(text, F.col("_words"))
-    docs = docs.withColumns({f"_{name}": F.coalesce(value.cast("double"), F.lit(0.0)) for name, value in statistics.items()})
-    docs = docs.withColumn("_words", F.concat(F.array_distinct("_words"), F.array(*about).cast("array<string>")))
-    steps = PipelineModel([
-        HashingTF(numFeatures=WORD_FEATURES, binary=True, inputCol="_words", outputCol="_hashed"),
-        Normalizer(p=1.0, inputCol="_hashed", outputCol="_scaled"),
-        VectorAssembler(inputCols=[*(f"_{name}" for name in statistics), "_scaled"], outputCol="_features")])
-    return steps.transform(docs).drop("_words", "_hashed", "_scaled", *(f"_{name}" for name in statistics))
+    words = word_hashes(encode(text))
+    distinct = np.unique(words)
+    cells = np.concatenate((distinct % np.uint64(WORD_FEATURES), [zlib.crc32(a.encode()) % WORD_FEATURES for a in about]))
+    cells = np.unique(cells.astype(np.int64))
+    values = np.concatenate((_statistics(text or "", words, len(distinct)), np.full(len(cells), 1 / max(1, len(cells)))))
+    places = np.concatenate((np.arange(STATISTICS), STATISTICS + cells))
+    return places[values != 0], values[values != 0]
+
+
+def _about(metadata: tuple[str, ...]) -> Column:
+    """Metadata columns as words such as ``lang=en``; a null counts as a value of its own."""
+    return F.array(*(F.coalesce(F.concat(F.lit(f"{name}="), F.col(name).cast("string")), F.lit(name))
+                     for name in metadata)).cast("array<string>")
+
+
+@F.udf(VectorUDT())
+def _vector(text, about):
+    return SparseVector(STATISTICS + WORD_FEATURES, *features(text, about))
 
 
 def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", label_column: str = "quality",
@@ -72,14 +81,12 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", label_c
         F.col(id_column).alias("_id"), F.col(label_column).cast("double").alias("_label")).dropDuplicates(["_id"])
     share = min(1.0, rows / max(1, labels.count()))
     chosen = labels.where(F.pmod(F.xxhash64("_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    texts = docs.join(bounded_broadcast(chosen), F.col(id_column) == F.col("_id")).select(text_column, *metadata, "_label")
-    sample = keep(features(texts, text_column, metadata).select("_features", "_label"))
+    texts = docs.join(bounded_broadcast(chosen), F.col(id_column) == F.col("_id"))
+    sample = keep(texts.select(_vector(F.col(text_column).cast("string"), _about(metadata)).alias("_features"), "_label"))
     if sample.select("_label").distinct().count() < 2:
         return None
-    learner = FMClassifier(featuresCol="_features", labelCol="_label", factorSize=FACTORS, maxIter=ROUNDS, stepSize=0.1,
-                           regParam=1e-5, seed=7, probabilityCol="_probability", predictionCol="_predicted",
-                           rawPredictionCol="_raw")
-    return learner.fit(sample)
+    return FMClassifier(featuresCol="_features", labelCol="_label", factorSize=FACTORS, maxIter=ROUNDS, stepSize=0.1,
+                        regParam=1e-5, seed=7).fit(sample)
 
 
 def score(docs: DataFrame, model: FMClassificationModel | None, text_column: str = "text",
@@ -90,9 +97,20 @@ def score(docs: DataFrame, model: FMClassificationModel | None, text_column: str
     """
     if model is None:
         return docs.withColumn(result, F.lit(0.5))
-    scored = model.transform(features(docs, text_column, metadata))
-    return scored.withColumn(result, vector_to_array("_probability")[1]).drop(
-        "_features", "_raw", "_probability", "_predicted")
+    intercept, weights, factors = model.intercept, model.linear.toArray(), model.factors.toArray()
+
+    @F.pandas_udf("double")
+    def probability(texts: pd.Series, about: pd.Series) -> pd.Series:
+        sums = np.empty(len(texts))
+        for k, (text, words) in enumerate(zip(texts, about)):
+            places, values = features(text, words)
+            parts = factors[places] * values[:, None]
+            # Twice the sum over all pairs is the square of the sum less the sum of squares.
+            pairs = (parts.sum(axis=0) ** 2 - (parts ** 2).sum(axis=0)).sum() / 2
+            sums[k] = intercept + weights[places] @ values + pairs
+        return pd.Series(1 / (1 + np.exp(-np.clip(sums, -500, 500))))
+
+    return docs.withColumn(result, probability(F.col(text_column).cast("string"), _about(metadata)))
 
 
 def held_out(id_column: str = "doc_id") -> Column:
