@@ -124,7 +124,8 @@ def extract_articles(pages: DataFrame, url_column: str = "url", html_column: str
     """
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url_column), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
     votes = (pages.select(host.alias("_host"), _main_container(F.col(html_column).cast("string")).alias("_path"))
-             .groupBy("_host", "_path").count().where("_path is not null"))
+             .groupBy("_host", "_path").agg(F.count("_path").alias("count"))
+             .where("count > 0"))  # a test of _path itself would move below the count and parse each page again
     best = Window.partitionBy("_host").orderBy(F.desc("count"), "_path")
     agreed = keep(votes.withColumn("_rank", F.row_number().over(best)).where("_rank = 1").select("_host", "_path"))
     return (pages.withColumn("_host", host).join(bounded_broadcast(agreed), "_host", "left")
