@@ -27,6 +27,8 @@ STATISTICS = 7
 TRAINING_ROWS = 20_000
 FACTORS = 4
 ROUNDS = 80
+# Each round of fitting looks at about this many of them, drawn anew.
+ROUND_ROWS = 2_000
 
 _UPPER, _LOWER, _HIGH = slice(65, 91), slice(97, 123), slice(192, 256)  # the last: first bytes of longer characters
 _MARKS = [b for b in range(33, 127) if not chr(b).isalnum() and chr(b) not in ".,;:'()-"]
@@ -83,10 +85,11 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", label_c
     chosen = labels.where(F.pmod(F.xxhash64("_id"), F.lit(1_000_000)) < int(share * 1_000_000))
     texts = docs.join(bounded_broadcast(chosen), F.col(id_column) == F.col("_id"))
     sample = keep(texts.select(_vector(F.col(text_column).cast("string"), _about(metadata)).alias("_features"), "_label"))
-    if sample.select("_label").distinct().count() < 2:
+    classes = [r["count"] for r in sample.groupBy("_label").count().collect()]
+    if len(classes) < 2:
         return None
     return FMClassifier(featuresCol="_features", labelCol="_label", factorSize=FACTORS, maxIter=ROUNDS, stepSize=0.1,
-                        regParam=1e-5, seed=7).fit(sample)
+                        regParam=1e-5, seed=7, miniBatchFraction=min(1.0, ROUND_ROWS / sum(classes))).fit(sample)
 
 
 def score(docs: DataFrame, model: FMClassificationModel | None, text_column: str = "text",
