@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.actions import CLICK, ORDER, PAY, SEARCH, action_kind
@@ -104,6 +104,22 @@ def new_users_per_day(actions: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("new_users")))
 
 
+def user_retention(actions: DataFrame) -> DataFrame:
+    """Per day of first action, how many of its users act again so many days later.
+
+    The log shrinks to one row per user and day before anything is compared,
+    and a cohort's size is the number of its users on day 0.
+    """
+    days = (actions.where(valid_time("action_time") & F.col("user_id").isNotNull())
+            .select("user_id", F.substring("action_time", 1, 10).alias("day")).distinct())
+    first = days.withColumn("cohort_day", F.min("day").over(Window.partitionBy("user_id")))
+    offset = F.datediff(F.to_date("day"), F.to_date("cohort_day"))
+    active = first.groupBy("cohort_day", offset.alias("day_offset")).agg(F.count(F.lit(1)).alias("active_users"))
+    size = F.max("active_users").over(Window.partitionBy("cohort_day"))
+    return active.select("cohort_day", "day_offset", size.alias("cohort_size"), "active_users",
+                         (F.col("active_users") / size).alias("retention"))
+
+
 _KIND_SQL = """CASE WHEN click_category_id IS NOT NULL AND click_category_id <> -1 THEN 'click'
                  WHEN order_category_ids IS NOT NULL THEN 'order'
                  WHEN pay_category_ids IS NOT NULL THEN 'pay'
@@ -157,6 +173,17 @@ SELECT substr(first_time, 1, 10) AS day, count(*) AS new_users FROM (
   GROUP BY user_id) GROUP BY 1
 """
 
+USER_RETENTION_SQL = f"""
+WITH days AS (
+  SELECT DISTINCT user_id, CAST(substr(action_time, 1, 10) AS DATE) AS day FROM user_visit_action
+  WHERE user_id IS NOT NULL AND {_VALID_TIME_SQL}),
+cohorts AS (SELECT user_id, min(day) AS cohort_day FROM days GROUP BY user_id),
+sizes AS (SELECT cohort_day, count(*) AS cohort_size FROM cohorts GROUP BY cohort_day)
+SELECT CAST(cohort_day AS VARCHAR) AS cohort_day, CAST(day - cohort_day AS INTEGER) AS day_offset, cohort_size,
+       count(*) AS active_users, count(*) / cohort_size AS retention
+FROM days JOIN cohorts USING (user_id) JOIN sizes USING (cohort_day) GROUP BY cohort_day, day, cohort_size
+"""
+
 SESSION_LENGTH_QUANTILES_SQL = """
 WITH lengths AS (SELECT count(*) AS n FROM user_visit_action GROUP BY session_id),
 ranked AS (SELECT n, row_number() OVER (ORDER BY n) AS r, count(*) OVER () AS total FROM lengths),

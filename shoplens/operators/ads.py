@@ -144,6 +144,19 @@ def late_records(lines: DataFrame, max_delay_ms: int) -> DataFrame:
             .select("partition_no", "record_offset", "ts", "publish_ts", "delay_ms"))
 
 
+def city_area_mismatches(lines: DataFrame, cities: DataFrame) -> DataFrame:
+    """Records whose area is none of those that the shop's city table gives their city.
+
+    ``expected_area`` is the city's area, the first by code points if it has
+    several.  Records without an area, and those of cities without one, agree.
+    """
+    known = cities.where("area is not null").groupBy(F.col("city_name").alias("city")).agg(
+        F.min("area").alias("expected_area"), F.collect_set("area").alias("_areas"))
+    records = decode_lines(lines, keep=("partition_no", "record_offset"))
+    return records.join(known, "city").where(~F.array_contains("_areas", F.col("area"))).select(
+        "partition_no", "record_offset", "ts", "city", "area", "expected_area")
+
+
 def publishable(records: DataFrame) -> DataFrame:
     """Records the line format can carry: no null field, no comma, CR or LF."""
     fields = [F.col(c).cast("string") for c in RECORD_FIELDS]
@@ -272,3 +285,11 @@ SELECT day, area, city, ads_id, count(*) AS clicks FROM decoded
 WHERE user_id IS NULL OR user_id NOT IN (SELECT user_id FROM blacklist)
 GROUP BY ALL
 """
+
+ADS_CITY_AREA_MISMATCH_SQL = f"""
+WITH {_DECODE_SQL.strip()},
+known AS (
+  SELECT city_name, min(area) AS expected_area, list(area) AS areas FROM city_info WHERE area IS NOT NULL GROUP BY city_name)
+SELECT partition_no, record_offset, ts, city, area, expected_area
+FROM decoded JOIN known ON city_name = city WHERE NOT list_contains(areas, area)
+"""

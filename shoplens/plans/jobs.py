@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators import activity, ads, areas, categories, pages, products, quality, search
+from shoplens.operators import activity, ads, areas, categories, orders, pages, products, quality, search
 from shoplens.operators.conditions import Condition, conditioned_log, filter_attributes
 from shoplens.plans import offline, warehouse
 from shoplens.session import fresh_path
@@ -332,6 +332,23 @@ def new_users_per_day(spark, base):
     return activity.new_users_per_day(_actions(spark, base))
 
 
+def user_retention(spark, base):
+    """Share of each day's new users who come back one, two and more days later."""
+    return activity.user_retention(_actions(spark, base))
+
+
+def unpaid_orders(spark, base):
+    """Products that users ordered and have not paid for since, for payment reminders."""
+    t = _tables(spark, base)
+    return orders.unpaid_orders(t.tracked_actions(), t.products())
+
+
+def ads_order_attribution(spark, base):
+    """Shop orders credited to the ad that their user clicked last in the day before."""
+    t = _tables(spark, base)
+    return orders.ads_order_attribution(t.ad_lines(), t.actions())
+
+
 def search_keyword_top10(spark, base):
     """Ten most searched normalised keywords."""
     return search.search_keyword_top10(_actions(spark, base))
@@ -467,6 +484,15 @@ def ads_late_records(spark, base):
     return _append_result(spark, streams.start_late_records(lines, STANDARD_MAX_DELAY_MS, paths), paths, like)
 
 
+def ads_city_area_mismatch(spark, base):
+    """Ad records whose area disagrees with the area the city table gives their city."""
+    paths = stream_paths(spark, "ads_city_area_mismatch")
+    lines = ad_line_stream(stream_session(spark), base)
+    cities = _tables(lines.sparkSession, base).cities()
+    like = ads.city_area_mismatches(lines, cities)
+    return _append_result(spark, streams.start_city_area_mismatches(lines, cities, paths), paths, like)
+
+
 def ads_stream_publish(spark, base):
     """Re-publish the decoded records of the topic as lines to a topic archive."""
     paths = stream_paths(spark, "ads_stream_publish")

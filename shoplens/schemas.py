@@ -75,6 +75,16 @@ BLACKLIST_REQUESTS = _struct(
     ("reason", StringType()),
 )
 
+TRACKED_ACTIONS = _struct(
+    ("session_id", LongType()),
+    ("action_seq", LongType()),
+    ("user_id", LongType()),
+    ("action_time", TimestampType()),
+    ("page_id", LongType()),
+    ("action", StringType()),
+    ("product_id", LongType()),
+)
+
 AD_RECORD = _struct(
     ("ts", LongType()),
     ("area", StringType()),
@@ -118,4 +128,5 @@ TABLES = {
     "ad_lines": AD_LINES,
     "blacklist": BLACKLIST,
     "blacklist_requests": BLACKLIST_REQUESTS,
+    "tracked_actions": TRACKED_ACTIONS,
 }

@@ -80,6 +80,9 @@ class ShopTables:
     def blacklist_requests(self) -> DataFrame:
         return self.read("blacklist_requests")
 
+    def tracked_actions(self) -> DataFrame:
+        return self.read("tracked_actions")
+
 
 def register_tables(spark: SparkSession, base: str, database: str, names=tuple(schemas.TABLES)) -> ShopTables:
     """Name the parquet tables under ``base`` in catalog ``database``, without copying.

@@ -62,6 +62,12 @@ def start_late_records(lines: DataFrame, max_delay_ms: int, paths: StreamPaths,
     return run_append(ads.late_records(lines, max_delay_ms), paths.output, paths.checkpoint, available_now)
 
 
+def start_city_area_mismatches(lines: DataFrame, cities: DataFrame, paths: StreamPaths,
+                               available_now: bool = True) -> StreamingQuery:
+    """Records whose area disagrees with the shop's city table (a stream-static join)."""
+    return run_append(ads.city_area_mismatches(lines, cities), paths.output, paths.checkpoint, available_now)
+
+
 def start_publish(records: DataFrame, paths: StreamPaths, available_now: bool = True,
                   kafka_servers: str | None = None, topic: str = "ads_log") -> StreamingQuery:
     """Publish records as keyless comma-separated lines to the ad topic.

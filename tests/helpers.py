@@ -3,7 +3,7 @@ import datetime
 import duckdb
 
 TABLES = ["user_visit_action", "user_info", "city_info", "product_info", "ad_lines", "blacklist",
-          "blacklist_requests"]
+          "blacklist_requests", "tracked_actions"]
 
 
 def norm(value):
