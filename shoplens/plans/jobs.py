@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import activity, ads, areas, categories, orders, pages, products, quality, search
 from shoplens.operators.conditions import Condition, conditioned_log, filter_attributes
-from shoplens.plans import offline, warehouse
+from shoplens.plans import ad_reports, ingest, offline, warehouse
 from shoplens.session import fresh_path
 from shoplens.sources import ShopTables
 from shoplens.sources.tables import register_tables
 from shoplens.sources.sinks import ReportSink, ensure_database
 from shoplens.streaming import jobs as streams
-from shoplens.streaming.sources import file_actions, file_ad_lines
+from shoplens.streaming.sources import file_actions, file_ad_lines, kafka_ad_lines
 
 STANDARD_CONDITION = Condition(start_age=20, end_age=50)
 STANDARD_TASK_ID = "standard-run"
@@ -411,6 +411,13 @@ def validate_actions(spark, base):
     return spark.table(f"{database}.clean_actions").union(spark.table(f"{database}.quarantined_actions"))
 
 
+def actions_ingest_run(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """Load the action log as one delivery into the store at ``store`` (by default a new one)."""
+    t = _tables(spark, base)
+    store = store or fresh_path(spark, "shoplens", "ingested")
+    return ingest.ingest_actions(t.actions(), t.users(), t.cities(), store)
+
+
 def blacklist_add(spark, base):
     """Merge the blacklist requests into a blacklist table, twice; the second merge changes nothing."""
     t = _tables(spark, base)
@@ -557,6 +564,19 @@ def ads_stream_dedup(spark, base):
         "value", "ts", "area", "city", "user_id", "ads_id", "first_publish_ts", "copies")
 
 
+def ads_reports_run(spark: SparkSession, base: str, limit: int = STANDARD_CLICK_LIMIT, root: str | None = None,
+                    kafka_servers: str | None = None, topic: str = "ads_log", jdbc_url: str | None = None) -> DataFrame:
+    """All ad reports in one run: quarantine, blacklist, daily and hourly clicks, and area leaders.
+
+    Reads ``topic`` if ``kafka_servers`` are named, else the files under
+    ``base``.  Give the ``root`` of an earlier run to go on from it.
+    """
+    child = stream_session(spark)
+    lines = kafka_ad_lines(child, kafka_servers, topic, "earliest") if kafka_servers else ad_line_stream(child, base)
+    return ad_reports.ads_reports_run(spark, lines, _tables(spark, base).blacklist(), limit, report_sink(spark, jdbc_url),
+                                      root or stream_paths(spark, "ads_reports_run").root)
+
+
 def ads_blacklist_detect(spark, base):
     """Users clicking one ad more than ten times a day; merged into the blacklist."""
     paths = stream_paths(spark, "ads_blacklist_detect")

@@ -143,6 +143,12 @@ def start_dedup(lines: DataFrame, paths: StreamPaths, available_now: bool = True
                       paths.checkpoint, available_now)
 
 
+def start_distinct_clicks(lines: DataFrame, paths: StreamPaths, available_now: bool = True) -> StreamingQuery:
+    """Decoded records, of those with the same line only the first to arrive."""
+    return run_append(ads.decode_lines(lines.select("value").dropDuplicates(["value"])), paths.output, paths.checkpoint,
+                      available_now)
+
+
 def start_blacklist_detect(lines: DataFrame, blacklist: DataFrame, limit: int, paths: StreamPaths,
                            available_now: bool = True) -> StreamingQuery:
     """Count clicks per (day, user, ad) of users not yet blacklisted; blacklist heavy clickers.
