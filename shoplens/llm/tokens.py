@@ -12,7 +12,7 @@ from functools import cache
 from tokenizers import Tokenizer
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-_MAX_PIECES = 1 << 20
+_MAX_PIECES = 1 << 18
 _BLANK_AFTER_SPACE = re.compile(r"\s ")
 
 
