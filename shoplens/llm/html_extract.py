@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os.path
 import re
 from collections import Counter
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -27,8 +29,25 @@ VOID_TAGS = set("area base br col embed hr img input link meta source track wbr"
 # Elements that run on within a line of text; all others start a new block.
 INLINE_TAGS = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby "
                   "s samp small span strike strong sub sup time tt u var wbr".split())
-# Of a page's text, the least that its main container holds.
+# Of a page's article text, the least that an article or main element holds if it bounds the article.
 MAIN_SHARE = 0.8
+_LEGAL = re.compile(r"©|\(c\)|copyright|all rights reserved", re.IGNORECASE)
+
+
+class Block(NamedTuple):
+    """A run of text with the containers around it."""
+
+    paths: tuple[str, ...]
+    text: str
+    prose: bool  # rather part of an article than boilerplate, by its own text
+    headline: bool
+
+
+class Element(NamedTuple):
+    tag: str
+    path: str | None  # of a container
+    skipped: bool
+    linked: bool
 
 
 class PageText(HTMLParser):
@@ -36,22 +55,32 @@ class PageText(HTMLParser):
 
     A path joins the tags and classes of nested containers, with digits
     generalised, so that it is the same on all pages made from one template.
+    The first path of every block is the whole page, named "".
     """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[tuple[str, ...], str]] = []
-        self._open: list[tuple[str, str | None, bool]] = []  # tag, path of a container, whether skipped
+        self.blocks: list[Block] = []
+        self._open: list[Element] = []
         self._text: list[str] = []
+        self._linked = 0  # characters of the current block within links
+        self._headed = False
         self.feed(html)
         self.close()
         self._end_block()
 
     def _end_block(self) -> None:
         text = " ".join("".join(self._text).split())
-        self._text = []
+        linked, self._text, self._linked = self._linked, [], 0
         if text:
-            self.blocks.append((tuple(path for _, path, _ in self._open if path), text))
+            own = 2 * linked <= len(text) and not (len(text) < 200 and _LEGAL.search(text))
+            level = next((e.tag for e in self._open if e.tag in ("h1", "h2")), None) if own else None
+            # Without a first-level heading, the first of the second level is the headline.
+            headline = level == "h1" or level == "h2" and not self._headed
+            self._headed |= headline
+            self.blocks.append(Block(
+                ("", *(e.path for e in self._open if e.path)), text,
+                headline or own and (len(text) >= 40 or text[-1] in ".!?…:。！？"), headline))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE_TAGS:
@@ -61,46 +90,60 @@ class PageText(HTMLParser):
         if tag in VOID_TAGS or tag in INLINE_TAGS and not attrs:
             return
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
-        outer = self._open[-1][2] if self._open else False
-        skipped = (outer or tag in SKIPPED_TAGS or tag == "header" and not any(t == "article" for t, _, _ in self._open)
+        outer = self._open[-1] if self._open else Element("", None, False, False)
+        skipped = (outer.skipped or tag in SKIPPED_TAGS or tag == "header" and not any(e.tag == "article" for e in self._open)
                    or tag != "body" and not SKIPPED_NAMES.isdisjoint(re.split(r"[^a-z]+", names)))
         path = None
         if tag in CONTAINERS:
-            above = next((p for _, p, _ in reversed(self._open) if p), "")
+            above = next((e.path for e in reversed(self._open) if e.path), "")
             classes = next((v for k, v in attrs if k == "class" and v), "")
             path = "/".join(filter(None, (above, ".".join([tag, *re.sub(r"\d+", "0", classes).split()]))))
-        self._open.append((tag, path, skipped))
+        linked = outer.linked or tag == "a" and any(k == "href" for k, _ in attrs)
+        self._open.append(Element(tag, path, skipped, linked))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE_TAGS:
             self._end_block()
         for k in range(len(self._open) - 1, -1, -1):
-            if self._open[k][0] == tag:
+            if self._open[k].tag == tag:
                 del self._open[k:]
                 break
-            if tag in INLINE_TAGS and self._open[k][1]:
-                break  # a stray inline end tag closes no container
+            if tag in INLINE_TAGS and self._open[k].path:
+                break  # a stray end tag closes no container
 
     def handle_data(self, data: str) -> None:
-        if not (self._open and self._open[-1][2]):
+        if not (self._open and self._open[-1].skipped):
             self._text.append(data)
+            if self._open and self._open[-1].linked:
+                self._linked += len(data)
+
 
+def main_container(blocks: list[Block]) -> str | None:
+    """The path of the innermost container around all article blocks of a page; null without text.
 
-def main_container(blocks: list[tuple[tuple[str, ...], str]]) -> str | None:
-    """The innermost container path that holds most of a page's text."""
+    Article blocks are headlines and those whose own text does not look like
+    boilerplate.  Where an article or main element holds most of them, only a
+    headline counts outside it.
+    """
+    article = [b for b in blocks if b.prose] or blocks
     share = Counter()
-    for paths, text in blocks:
-        for path in paths:
-            share[path] += len(text)
-    total = sum(len(text) for _, text in blocks)
-    return max((p for p, n in share.items() if n >= MAIN_SHARE * total), key=lambda p: (p.count("/"), p), default=None)
+    for block in article:
+        for path in block.paths:
+            share[path] += len(block.text)
+    bounds = [p for p, n in share.items() if n >= MAIN_SHARE * share[""]
+              and re.match(r"(article|main)(\.|$)", p.rpartition("/")[2])]
+    if bounds:
+        bound = min(bounds, key=len)
+        article = [b for b in article if b.headline or bound in b.paths]
+    common = os.path.commonprefix([b.paths for b in article])
+    return common[-1] if common else None
 
 
 def article_text(html: str | None, agreed: str | None) -> str:
     """The blocks inside the agreed container, or inside the page's own main one where it lacks that."""
     blocks = PageText(html).blocks if html else []
-    path = agreed if any(agreed in paths for paths, _ in blocks) else main_container(blocks)
-    return "\n".join(text for paths, text in blocks if path is None or path in paths)
+    path = agreed if any(agreed in b.paths for b in blocks) else main_container(blocks)
+    return "\n".join(b.text for b in blocks if path in b.paths)
 
 
 @F.pandas_udf(StringType())
@@ -117,7 +160,7 @@ def extract_articles(pages: DataFrame, url_column: str = "url", html_column: str
                      result: str = "text") -> DataFrame:
     """Add the main text of each page as column ``result``; an input column of that name is replaced.
 
-    Every page names the container that holds most of its text; the container
+    Every page names the innermost container around its whole article; the one
     named most often wins its host (ties: the first by name), and the text is
     taken from there.  Pages without a host form one group.  A page that is
     null, empty or without text gives an empty string.

@@ -77,6 +77,15 @@ def test_articles_follow_what_a_host_agrees_on(spark):
     assert (got[4], got[5], got[6]) == ("", "", "plain <text>")
 
 
+def test_nested_articles_keep_headline_and_lead(spark):
+    page = ('<html><body><div class="top"><a href="/">Site</a></div><article><h1>Title {n}</h1><p>A lead of some length.</p>'
+            '<div class="content"><p>{text}</p></div></article><p>&copy; Site</p></body></html>')
+    rows = [(n, f"https://site.example/{n}", page.format(n=n, text="Many words. " * 40)) for n in range(3)]
+    got = html_extract.extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {
+        n: f"Title {n}\nA lead of some length.\n" + ("Many words. " * 40).strip() for n in range(3)}
+
+
 def test_pipeline_keeps_columns_and_decisions(spark):
     import corpus_pipeline
 
