@@ -86,6 +86,23 @@ def test_nested_articles_keep_headline_and_lead(spark):
         n: f"Title {n}\nA lead of some length.\n" + ("Many words. " * 40).strip() for n in range(3)}
 
 
+@pytest.mark.parametrize("html, text", [
+    ('<div class="content has-sidebar"><p>The whole story.</div><div class="sidebar">Not this.</div>', "The whole story."),
+    ('<div class="entry no-comments"><p>The whole story.</div><div class="site-footer">Not this</div>', "The whole story."),
+    ('<article><header class="entry-header"><h1>Title</h1></header><p>The story.</article>', "Title\nThe story."),
+    ('<article><h2>Title</h2><div class="content"><p>The story.</div></article>', "Title\nThe story."),
+    ('<form id="page"><p>The whole story.</p></form>', "The whole story."),
+    ("<html><head><title>t</title><body><p>The whole story.", "The whole story."),
+    ("<html><head><title>t</title><p>The whole story.", "The whole story."),
+    ('<div><p class="ad">Not this.<p>The story.<p>Its end.</div>', "The story.\nIts end."),
+    ('<ul><li class="ad">Not this.<li>One item.<li>Two items.</ul>', "One item.\nTwo items."),
+    ('<table><tr><td class="menu">Not this.<td>One cell.<tr><td>Next row.</table>', "One cell.\nNext row."),
+    ('<ul><li>Outer item.<ul><li class="ad">Not this.</ul>More of it.</ul>', "Outer item.\nMore of it."),
+])
+def test_names_and_omitted_end_tags_do_not_cut_articles(html, text):
+    assert html_extract.article_text(html, None) == text
+
+
 def test_pipeline_keeps_columns_and_decisions(spark):
     import corpus_pipeline
 
