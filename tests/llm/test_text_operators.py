@@ -195,6 +195,19 @@ def test_licence_notices_are_found(spark):
     assert got == {1: ["MIT"], 2: ["Apache-2.0"], 3: [], 4: [], 5: []}
 
 
+@pytest.mark.parametrize("text, names", [
+    ("Copyright 2020 Jane Doe. Released under the MIT License.", ["MIT"]),
+    ("We wrote this for fun, and it is licensed under the Apache License, Version 2.0, as all our work.", ["Apache-2.0"]),
+    ("Licensed under CC BY-SA 4.0.", ["CC-BY-SA-4.0"]),
+    *((licences.known_templates()[name][3], [name]) for name in ("GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0")),
+    *((" ".join(texts[-2].split()), [name]) for name, texts in licences.known_templates().items() if len(texts[-2]) > 600),
+])
+def test_licences_are_told_apart_wherever_they_stand(text, names):
+    # Made-up surroundings of real licence wording.
+    scan = licences.LicenceScan(licences.known_templates())
+    assert [m["licence"] for m in scan.scan(f"Some words before. {text} And some more.")] == names
+
+
 def test_empty_tables(docs):
     from pyspark.sql import functions as F
 
