@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.decontamination import find_passages, is_contaminated
 from shoplens.llm.jaccard_join import near_duplicate_components
-from shoplens.llm.packing import pack_documents, text_cluster, text_length
+from shoplens.llm.packing import pack_documents, text_cluster, token_length
 from shoplens.llm.quality_model import held_out, score, train
 from shoplens.llm.quality_rules import judge, measure
 from shoplens.llm.store import keep
@@ -65,7 +65,8 @@ def decontamination(spark: SparkSession, docs: DataFrame, base: str) -> DataFram
 
 def packing(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Assign the remaining documents to training sequences."""
-    return pack_documents(docs, text_length(), text_cluster())
+    sized = keep(docs.select("doc_id", "source", token_length().alias("n_tokens"), text_cluster().alias("cluster")))
+    return pack_documents(sized, F.col("n_tokens"), F.col("cluster"))
 
 
 STAGES = [

@@ -6,9 +6,13 @@ from collections import defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.llm.store import keep
+from shoplens.llm.tokens import text_encoder, tokenizer_path
+
 CAPACITY = 2048
 # Documents packed together in one task; larger tables make more such groups.
 GROUP_ROWS = 20_000
@@ -136,6 +140,17 @@ def pack_documents(docs: DataFrame, length: Column, cluster: Column, capacity: i
         pack, "id long, start long, length long, sequence_id long, offset long").withColumnRenamed("id", id_column)
 
 
+def token_length(text_column: str = "text", tokenizer: str | None = None) -> Column:
+    """The tokens of a text and one end mark, as token files hold them."""
+    path = tokenizer_path(tokenizer)
+
+    @F.arrow_udf("long")
+    def count(texts: pa.Array) -> pa.Array:
+        return pa.array([len(ids) // 4 + 1 for ids in text_encoder(path).encode(texts.to_pylist())], pa.int64())
+
+    return count(F.col(text_column).cast("string"))
+
+
 def text_length(text_column: str = "text") -> Column:
     """The words of a text and one end mark, for callers without exact token counts."""
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
@@ -150,4 +165,5 @@ def text_cluster(text_column: str = "text") -> Column:
 def packed_documents(spark: SparkSession, base: str) -> DataFrame:
     """The whole ``documents`` table packed into training sequences."""
     docs = spark.read.parquet(f"{base}/documents.parquet")
-    return pack_documents(docs, text_length(), text_cluster())
+    sized = keep(docs.select("doc_id", "source", token_length().alias("n_tokens"), text_cluster().alias("cluster")))
+    return pack_documents(sized, F.col("n_tokens"), F.col("cluster"))

@@ -7,8 +7,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
-from shoplens.llm import decontamination, jaccard_join, licences, lm_scoring, packing, quality_model, quality_rules
+from shoplens.llm import decontamination, jaccard_join, licences, lm_scoring, packing, quality_model, quality_rules, tokens
 
 COLUMNS = "doc_id long, text string, lang string, source string, score string, n_words string"
 WORDS = [a + b for a in ("ba", "ce", "di", "fo", "gu") for b in ("n", "r", "st", "lé", "m", "x", "t.")]
@@ -186,6 +187,17 @@ def test_packing_fills_sequences_without_conflicts(docs, texts):
         assert len(set(sources)) == len(sources) and len(set(clusters)) == len(clusters)
 
 
+def test_packed_table_counts_tokens(spark, tmp_path):
+    # Made-up documents: near copies under different sources.
+    base = sentence(7, 150)
+    rows = [(k, " ".join(base[:9 * k] + ["new"] + base[9 * k + 1:]), f"s{k}") for k in range(8)] + [(8, None, "s8")]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    packed = packing.packed_documents(spark, str(tmp_path)).collect()
+    plain = Tokenizer.from_file(tokens.tokenizer_path())
+    assert {r.doc_id: r.length for r in packed} == {
+        i: len(plain.encode(t or "", add_special_tokens=False).ids) + 1 for i, t, _ in rows}
+
+
 def test_licence_notices_are_found(spark):
     # Made-up documents around the usual wording of notices.
     rows = [(1, "Some text.\nReleased under the MIT  license\nMore."), (2, "licensed under the\nApache License, version 2.0!"),
