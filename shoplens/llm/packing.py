@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.llm.jaccard_join import near_duplicate_components
 from shoplens.llm.store import keep
 from shoplens.llm.tokens import text_encoder, tokenizer_path
 
@@ -163,7 +164,10 @@ def text_cluster(text_column: str = "text") -> Column:
 
 
 def packed_documents(spark: SparkSession, base: str) -> DataFrame:
-    """The whole ``documents`` table packed into training sequences."""
+    """The whole ``documents`` table packed into training sequences, with near duplicates kept apart."""
     docs = spark.read.parquet(f"{base}/documents.parquet")
-    sized = keep(docs.select("doc_id", "source", token_length().alias("n_tokens"), text_cluster().alias("cluster")))
-    return pack_documents(sized, F.col("n_tokens"), F.col("cluster"))
+    row = F.xxhash64("doc_id", "text").alias("row")  # tells rows that repeat an id apart
+    sized = keep(docs.select("doc_id", "source", row, token_length().alias("n_tokens")))
+    alike = near_duplicate_components(docs.select(row, "text"), "row").groupBy("row").agg(
+        F.min("component_id").alias("cluster"))
+    return pack_documents(keep(sized.join(alike, "row", "left")), F.col("n_tokens"), F.col("cluster"))

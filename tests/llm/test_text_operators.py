@@ -187,7 +187,7 @@ def test_packing_fills_sequences_without_conflicts(docs, texts):
         assert len(set(sources)) == len(sources) and len(set(clusters)) == len(clusters)
 
 
-def test_packed_table_counts_tokens(spark, tmp_path):
+def test_packed_table_counts_tokens_and_parts_near_copies(spark, tmp_path):
     # Made-up documents: near copies under different sources.
     base = sentence(7, 150)
     rows = [(k, " ".join(base[:9 * k] + ["new"] + base[9 * k + 1:]), f"s{k}") for k in range(8)] + [(8, None, "s8")]
@@ -196,6 +196,7 @@ def test_packed_table_counts_tokens(spark, tmp_path):
     plain = Tokenizer.from_file(tokens.tokenizer_path())
     assert {r.doc_id: r.length for r in packed} == {
         i: len(plain.encode(t or "", add_special_tokens=False).ids) + 1 for i, t, _ in rows}
+    assert len({r.sequence_id for r in packed if r.doc_id < 8}) == 8
 
 
 def test_licence_notices_are_found(spark):
