@@ -29,6 +29,11 @@ SMALLEST = 0.001
 # ratio up to which a text is ordinary whatever its peers are like.
 SPREADS = 3.0
 FLOORS = {"symbols_per_word": 0.3, "dup_lines_per_line": 0.5, "repeated_words": 0.3, "odd_word_length": 0.5}
+# A group's cutoff is at most this many times its parent's.  The parent of a source is its language, that of a language
+# the whole table, and that of the whole table the floor.
+MOST_OVER_PARENT = 1.5
+# Documents at which a group's own cutoff counts as much as its parent's.
+EVEN_WEIGHT = 100
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -91,17 +96,47 @@ def sketches(measured: DataFrame, groups: tuple[str, ...] = ("lang", "source"))
             .agg(F.count("*").alias("n")))
 
 
-def cutoffs(found: DataFrame, groups: tuple[str, ...] = ("lang", "source")) -> DataFrame:
-    """The highest ratio allowed per group and rule, read off merged sketches."""
+def _floor() -> Column:
+    return F.element_at(F.create_map(*(F.lit(x) for pair in FLOORS.items() for x in pair)), F.col("rule"))
+
+
+def _own_cutoffs(found: DataFrame, groups: tuple[str, ...]) -> DataFrame:
+    """What each group's own sketches suggest, with its number of documents."""
     group = Window.partitionBy(*groups, "rule")
     upto = F.sum("n").over(group.orderBy("bucket"))
     ranked = found.groupBy(*groups, "rule", "bucket").agg(F.sum("n").alias("n")).select(
         *groups, "rule", "bucket", upto.alias("upto"), F.sum("n").over(group).alias("total"))
     value = F.when(F.col("bucket") == 0, 0.0).otherwise(SMALLEST * F.pow(F.lit(GROWTH), F.col("bucket") - 1))
     quantile = {q: F.min(F.when(F.col("upto") >= q * F.col("total"), value)) for q in (0.5, 0.75)}
-    floor = F.element_at(F.create_map(*(F.lit(x) for pair in FLOORS.items() for x in pair)), F.col("rule"))
-    return (ranked.groupBy(*groups, "rule").agg(quantile[0.5].alias("mid"), quantile[0.75].alias("high"))
-            .select(*groups, "rule", F.greatest(floor, F.col("high") + SPREADS * (F.col("high") - F.col("mid"))).alias("most")))
+    return (ranked.groupBy(*groups, "rule").agg(quantile[0.5].alias("mid"), quantile[0.75].alias("high"),
+                                                F.first("total").alias("total"))
+            .select(*groups, "rule", "total",
+                    F.greatest(_floor(), F.col("high") + SPREADS * (F.col("high") - F.col("mid"))).alias("own")))
+
+
+def cutoffs(found: DataFrame, groups: tuple[str, ...] = ("lang", "source")) -> DataFrame:
+    """The highest ratio allowed per group and rule, read off merged sketches.
+
+    Sketches merge upwards, from all ``groups`` to the first and to the whole
+    table.  Each cutoff is bounded by its parent's and drawn towards it, the more
+    so the fewer documents the group has; so neither a small group nor one with
+    much junk makes its own junk ordinary.
+    """
+    found = keep(found)
+    above = None
+    for level in (groups[:k] for k in range(len(groups) + 1)):
+        own = _own_cutoffs(found, level)
+        if above is None:
+            own = own.withColumn("parent", _floor())
+        else:
+            shared = [*level[:-1], "rule"]
+            parents = above.select(*(F.col(c).alias(f"_{c}") for c in shared), F.col("most").alias("parent"))
+            own = own.join(parents, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in shared])
+        weight = F.col("total") / (F.col("total") + EVEN_WEIGHT)
+        bounded = F.least("own", MOST_OVER_PARENT * F.col("parent"))
+        above = own.select(*level, "rule", F.greatest(
+            _floor(), F.pow(bounded, weight) * F.pow("parent", 1 - weight)).alias("most"))
+    return above
 
 
 def base_failed() -> Column:
@@ -113,7 +148,7 @@ def judge(measured: DataFrame, groups: tuple[str, ...] = ("lang", "source")) ->
     """Add ``base_failed`` and ``kept`` to measured documents.
 
     A document is kept if it passes the base rules and none of its ratios
-    exceeds the cutoff of its language and source.  Documents with a null
+    exceeds the cutoff of its language and source (see ``cutoffs``).  Documents with a null
     language or source form groups of their own.
     """
     limits = cutoffs(sketches(measured, groups), groups).groupBy(*(F.col(g).alias(f"_{g}") for g in groups)).agg(

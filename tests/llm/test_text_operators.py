@@ -121,6 +121,15 @@ def test_sketches_merge_to_the_same_cutoffs(docs):
     assert rows(whole) == rows(parts)
 
 
+def test_junk_does_not_set_its_own_cutoff(spark):
+    # Made-up measures: a group of two junk documents, and one with a third of junk.
+    rows = [(k, "en", "good", 0) for k in range(200)] + [(k, "de", "tiny", 100) for k in range(200, 202)]
+    rows += [(k, "en", "mixed", 100 if k % 3 == 0 else 0) for k in range(300, 360)]
+    measured = spark.createDataFrame(rows, "doc_id long, lang string, source string, n_symbols long").selectExpr(
+        "*", "100L n_words", "500L word_chars", "0L n_dup_lines", "0L n_repeat_words", "10L n_lines")
+    assert all(r.kept == (r.n_symbols == 0) for r in quality_rules.judge(measured).collect())
+
+
 def test_language_model_base_is_exact_and_probabilities_add_up(docs, texts, monkeypatch):
     from pyspark.sql import functions as F
 
