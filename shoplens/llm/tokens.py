@@ -6,13 +6,13 @@ import json
 import os
 import re
 from array import array
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import cache
 
-from tokenizers import Tokenizer
-
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 _MAX_PIECES = 1 << 18
+# Characters of text encoded at a time, whatever the number of texts.
+_PORTION = 1 << 20
 _BLANK_AFTER_SPACE = re.compile(r"\s ")
 
 
@@ -29,9 +29,15 @@ class TextEncoder:
     between such blanks therefore has the same ids wherever it stands, and is
     encoded once and then looked up.  Texts with other white space before a
     blank, and all texts for another kind of tokenizer, go through whole.
+
+    Memory stays bounded however many texts come at once: they are cut and
+    encoded in portions, and of the pieces seen, those not met again while
+    as many new ones came are forgotten.
     """
 
     def __init__(self, path: str):
+        from tokenizers import Tokenizer
+
         self.tokenizer = Tokenizer.from_file(path)
         rules = json.loads(self.tokenizer.to_str())
         cut = rules["pre_tokenizer"] or {}
@@ -40,24 +46,39 @@ class TextEncoder:
                          and all(not (t["lstrip"] or t["rstrip"] or t["single_word"] or re.search(r"\s", t["content"]))
                                  for t in rules["added_tokens"]))
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def encode(self, texts: Iterable[str | None]) -> list[bytes]:
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text as unsigned 32-bit integers; a null text has none."""
-        cut = []
+        portion, size = [], 0
         for text in texts:
-            if not text or not self.by_piece or _BLANK_AFTER_SPACE.search(text):
-                cut.append([text] if text else [])
-            else:
-                first, *rest = text.split(" ")
-                cut.append([first, *[" " + piece for piece in rest]])
-        if len(self.known) > _MAX_PIECES:
-            self.known.clear()
-        new = list({piece for pieces in cut for piece in pieces if piece not in self.known})
-        self.known.update(zip(new, self._encode(new)))
-        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
+            portion.append(text or "")
+            size += len(portion[-1])
+            if size >= _PORTION:
+                yield from self._portion(portion)
+                portion, size = [], 0
+        yield from self._portion(portion)
+
+    def _portion(self, texts: list[str]) -> list[bytes]:
+        if not self.by_piece:
+            return self._encode(texts)
+        # What is looked up follows a blank; the start of each text, or all of it if it has no such cuts, does not.
+        cut = [[text] if _BLANK_AFTER_SPACE.search(text) else text.split(" ") for text in texts]
+        starts = self._encode([pieces[0] for pieces in cut])
+        for pieces in cut:
+            del pieces[0]
+        met = set().union(*cut)
+        new = met.difference(self.known)
+        if len(self.known) + len(new) > _MAX_PIECES:
+            self.older, self.known, new = self.known, {}, met
+        again = new.intersection(self.older)
+        self.known.update(zip(again, map(self.older.__getitem__, again)))
+        unseen = list(new.difference(again))
+        self.known.update(zip(unseen, self._encode([" " + piece for piece in unseen])))
+        return [start + b"".join(map(self.known.__getitem__, pieces)) for start, pieces in zip(starts, cut)]
 
 
 @cache
