@@ -162,9 +162,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
     total[counts["token"]] = counts["n"]
     lengths = spark.sparkContext.broadcast(code_lengths(total))
     tasks = max(1, int(total.sum()) // TOKENS_PER_TASK)
-    coded = tokens.mapInArrow(partial(_encode, lengths=lengths), "id long, n_tokens long, segments binary, payload binary")
-    ordered = coded.repartitionByRange(tasks, "id").sortWithinPartitions("id", "payload")
-    files = keep(ordered.mapInArrow(partial(_write, folder=folder, lengths=lengths),
+    # Dealt out before they are coded: range partitioning reads its input twice.
+    ordered = tokens.repartitionByRange(tasks, "id").sortWithinPartitions("id", "tokens")
+    coded = ordered.mapInArrow(partial(_encode, lengths=lengths), "id long, n_tokens long, segments binary, payload binary")
+    files = keep(coded.mapInArrow(partial(_write, folder=folder, lengths=lengths),
                                     "task long, number long, name string, tokens long"))
     earlier = Window.orderBy("task", "number").rowsBetween(Window.unboundedPreceding, -1)
     return files.select("name", "tokens", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("start"))
