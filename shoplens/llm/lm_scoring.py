@@ -36,6 +36,8 @@ SMOOTHING = 200.0
 FREQUENT_WORDS = 1_000_000
 # Filter sent to the workers at once; a larger one is probed in several passes over the texts.
 MAX_PASS_BYTES = 128 << 20
+# What the driver fetches of the filter at a time.
+FETCH_BYTES = 8 << 20
 SLICE_TEXT_BYTES = 4 << 20
 _FLUSH = 1 << 22
 _CHUNK_TOKENS = 1 << 19
@@ -285,13 +287,17 @@ def score_documents(docs: DataFrame, held_out: Column, id_column: str = "doc_id"
         passes[-1][row["slice"]] = row["bytes"]
     rows = texts.withColumn("steps", F.lit(None).cast("binary"))
     for k, chosen in enumerate(passes):
-        parts = slices.where(F.col("slice").isin(list(chosen))).select("slice", "part").toLocalIterator()
+        # Fetched in portions of a few MB, as each is held several times on its way.
+        fetches = 1 + sum(chosen.values()) // FETCH_BYTES
+        parts = (slices.where(F.col("slice").isin(list(chosen))).select("slice", "part")
+                 .repartition(fetches, "slice").toLocalIterator())
         model = spark.sparkContext.broadcast(
             Model(tokens, distinct, keys, counts, CountFilter(parts, sum(chosen.values()), bits)))
         rows = keep(rows.select("id", "held_out", "text", "steps").mapInArrow(
             partial(_score, model=model, n_docs=n_docs, last=k == len(passes) - 1),
             "id long, held_out boolean, row long, text string, n_tokens long, n_known long, base double, score double, "
             "rare array<long>, steps binary"))
+        model.destroy()
 
     # Counts of rarer words come by a join.
     rare = (rows.select("row", F.explode("rare").alias("word")).join(words.where(F.col("n") < least), "word", "left")
