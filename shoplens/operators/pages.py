@@ -213,7 +213,8 @@ def page_rank(actions: DataFrame, damping: float = 0.85, tolerance: float = 1e-1
     edge table only.  Each iteration is a join and a sum, cut from its
     lineage with ``checkpoint`` in the shared folder; pages without moves
     out spread their rank evenly, which enters as one scalar per iteration.
-    Iteration stops when the L1 change falls below ``tolerance``.
+    Iteration stops when the L1 change falls below ``tolerance``; if it has
+    not after ``max_iterations``, that is an error.
     """
     spark = actions.sparkSession
     ensure_checkpoint_dir(spark)
@@ -244,8 +245,8 @@ def page_rank(actions: DataFrame, damping: float = 0.85, tolerance: float = 1e-1
         dangling = dangling or 0.0
         ranks = new
         if delta is not None and delta < tolerance:
-            break
-    return ranks.select("page_id", F.col("rank").cast(DoubleType()))
+            return ranks.select("page_id", F.col("rank").cast(DoubleType()))
+    raise RuntimeError(f"ranks still change by {delta} after {max_iterations} iterations (tolerance {tolerance})")
 
 
 _MOVES_SQL = """

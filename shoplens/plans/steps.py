@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.actions import action_kind, is_ranked_click
@@ -24,6 +24,7 @@ from shoplens.operators.categories import category_events, with_area
 from shoplens.operators.common import top_k
 from shoplens.operators.common import top_k_per_group as cut_per_group
 from shoplens.operators.conditions import Condition, conditioned_log
+from shoplens.operators.running import ranked
 from shoplens.plans.jobs import STANDARD_CONDITION, STANDARD_FLOW, STANDARD_TASK_ID, ad_line_stream, stream_paths, report_sink
 from shoplens.schemas import ACTION_COLUMNS
 from shoplens.sources import ShopTables
@@ -209,10 +210,8 @@ def area_product_clicks(spark, base):
 
 
 def area_product_rank(spark, base):
-    """Every product of every area with its competition rank by clicks."""
-    counts = area_product_clicks(spark, base)
-    w = Window.partitionBy("area").orderBy(F.desc("click_count"))
-    return counts.withColumn("rank", F.rank().over(w).cast("int"))
+    """Every product of every area with its competition rank by clicks, no task holding a whole area."""
+    return ranked(area_product_clicks(spark, base), ["area"], "click_count").withColumn("rank", F.col("rank").cast("int"))
 
 
 def top_k_global(spark, base):
@@ -229,7 +228,8 @@ def top_k_per_group(spark, base):
 
 def top_k_with_ties(spark, base):
     """Products of click rank three or better per area, ties kept."""
-    return area_product_rank(spark, base).where(F.col("rank") <= 3)
+    best = cut_per_group(area_product_clicks(spark, base), ["area"], [F.desc("click_count")], 3, ties=True)
+    return best.withColumn("rank", F.col("rank").cast("int"))
 
 
 def explode_category_ids(spark, base):
@@ -264,8 +264,7 @@ def ads_key(spark, base):
 def city_remark(spark, base):
     """The city remark of every (area, product), before any ranking cut."""
     t = _t(spark, base)
-    everything = areas.area_top_products(t.actions(), t.cities(), k=1 << 30)
-    return everything.select("area", "click_product_id", "click_count", "remark")
+    return areas.city_remarks(t.actions(), t.cities())
 
 
 # ---------------------------------------------------------------------------

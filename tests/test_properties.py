@@ -209,3 +209,8 @@ def test_pay_prediction_beats_chance_on_held_out_days(tables):
     neg = len(pred) - pos
     auc = (ranks[pred.paid].sum() - pos * (pos + 1) / 2) / (pos * neg)
     assert auc >= 0.65
+
+
+def test_page_rank_without_convergence_is_an_error(spark):
+    with pytest.raises(RuntimeError, match="after 2 iterations"):
+        pages.page_rank(ShopTables(spark, f"{data_dir()}/sf0.001").actions(), max_iterations=2)
