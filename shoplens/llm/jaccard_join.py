@@ -56,7 +56,7 @@ def _parity(shingles: np.ndarray) -> np.ndarray:
     return np.packbits((cells & 1).astype(np.uint8)).view(np.int64)
 
 
-def _identity(shingles: np.ndarray) -> int:
+def set_name(shingles: np.ndarray) -> int:
     """A 64-bit name of a set (two unequal ones among n share it with odds of about n**2 / 2**65)."""
     total = mix(shingles).sum(dtype=np.uint64) + np.uint64(len(shingles))
     return int(mix(np.array([total])).view(np.int64)[0])
@@ -75,7 +75,7 @@ def _summaries(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Reco
         none = pa.nulls(len(sets))
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
-             pa.array([_identity(s) for s in sets], pa.int64()), *(pa.array(bits[:, i]) for i in range(8)),
+             pa.array([set_name(s) for s in sets], pa.int64()), *(pa.array(bits[:, i]) for i in range(8)),
              none.cast(pa.int32()), none.cast(pa.binary())], schema=schema)
     for block in np.flatnonzero(counts.reshape(-1, _BLOCK).any(axis=1)):
         part = counts[block * _BLOCK:(block + 1) * _BLOCK].tobytes()
@@ -146,7 +146,7 @@ def _index(batches: Iterator[pa.RecordBatch], size: int, costs) -> Iterator[pa.R
     for batch in batches:
         for text in batch.column(0).to_pylist():
             shingles = shingle_set(text, size)
-            name = _identity(shingles)
+            name = set_name(shingles)
             if len(shingles) and name not in seen:
                 seen.add(name)
                 keys = segment_signatures(shingles, costs.value).view(np.int64)
@@ -157,17 +157,17 @@ def _index(batches: Iterator[pa.RecordBatch], size: int, costs) -> Iterator[pa.R
 def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = [shingle_set(t, size) for t in batch.column(0).to_pylist()]
-        yield pa.RecordBatch.from_arrays([pa.array([_identity(s) for s in sets], pa.int64()),
+        yield pa.RecordBatch.from_arrays([pa.array([set_name(s) for s in sets], pa.int64()),
                                           pa.array([s.tobytes() for s in sets], pa.binary())], ["name", "shingles"])
 
 
-def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _verify(batches: Iterator[pa.RecordBatch], threshold: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         linked = []
         for a, b in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
             x, y = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
             shared = len(np.intersect1d(x, y, assume_unique=True))
-            linked.append(100 * shared >= THRESHOLD * (len(x) + len(y) - shared))
+            linked.append(100 * shared >= threshold * (len(x) + len(y) - shared))
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
@@ -179,7 +179,7 @@ def _can_link(a: str, b: str) -> F.Column:
             & (differing * (100 + THRESHOLD) <= (n + m) * (100 - THRESHOLD)))
 
 
-def _verified(texts: DataFrame, classes: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
+def verified_pairs(texts: DataFrame, classes: DataFrame, pairs: DataFrame, size: int, threshold: int = THRESHOLD) -> DataFrame:
     """The pairs (a, b) of set names whose full sets reach the threshold."""
     pairs = keep(pairs)
     names = pairs.select(F.col("a").alias("name")).union(pairs.select("b")).distinct()
@@ -190,7 +190,21 @@ def _verified(texts: DataFrame, classes: DataFrame, pairs: DataFrame, size: int)
     both = (pairs.join(sets.select(F.col("name").alias("a"), F.col("shingles").alias("x")), "a")
             .join(sets.select(F.col("name").alias("b"), F.col("shingles").alias("y")), "b")
             .select("a", "b", "x", "y"))
-    return keep(both.mapInArrow(_verify, "a long, b long"))
+    return keep(both.mapInArrow(partial(_verify, threshold=threshold), "a long, b long"))
+
+
+def placed_documents(rows: DataFrame, classes: DataFrame, links: DataFrame) -> DataFrame:
+    """Give each document (id, n_shingles, name of its set) the smallest id that its set reaches by links.
+
+    ``classes`` has the smallest ``id`` of each set's documents.
+    """
+    roots = connected_components(links)
+    members = classes.join(roots, F.col("name") == F.col("node"), "left").select(
+        "name", "id", F.coalesce("root", "name").alias("root"))
+    smallest = members.groupBy("root").agg(F.min("id").alias("component_id"))
+    found = members.join(smallest, "root").select("name", "component_id")
+    return rows.join(found, "name", "left").select(
+        "id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"))
 
 
 def near_duplicate_components(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -230,7 +244,7 @@ def near_duplicate_components(docs: DataFrame, id_column: str = "doc_id", text_c
     stars = buckets.where("name != pivot").select(F.col("pivot").alias("a"), F.col("name").alias("b")).distinct()
     stars = (stars.join(classes.alias("x"), F.col("a") == F.col("x.name"))
              .join(classes.alias("y"), F.col("b") == F.col("y.name")).where(_can_link("x", "y")).select("a", "b"))
-    links = _verified(texts, classes, stars, shingle_words)
+    links = verified_pairs(texts, classes, stars, shingle_words)
 
     # Then members whose components still differ: those outside the bucket's main component against all others.
     roots = connected_components(links)
@@ -245,16 +259,9 @@ def near_duplicate_components(docs: DataFrame, id_column: str = "doc_id", text_c
                     & ((F.col("y.root") == F.col("y.main")) | (F.col("x.name") < F.col("y.name"))) & _can_link("x", "y"))
              .select(F.least("x.name", "y.name").alias("a"), F.greatest("x.name", "y.name").alias("b")).distinct()
              .join(stars, ["a", "b"], "left_anti"))
-    links = links.union(_verified(texts, classes, pairs, shingle_words))
+    links = links.union(verified_pairs(texts, classes, pairs, shingle_words))
 
-    roots = connected_components(links)
-    members = classes.join(roots, F.col("name") == F.col("node"), "left").select(
-        "name", "id", F.coalesce("root", "name").alias("root"))
-    smallest = members.groupBy("root").agg(F.min("id").alias("component_id"))
-    found = members.join(smallest, "root").select("name", "component_id")
-    return (rows.join(found, "name", "left")
-            .select(F.col("id").alias(id_column), "n_shingles",
-                    F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id")))
+    return placed_documents(rows, classes, links).withColumnRenamed("id", id_column)
 
 
 def document_components(spark: SparkSession, base: str) -> DataFrame:
