@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens import schemas
+from shoplens.operators.ads import blacklist_add
 from shoplens.sources import ShopTables
-from shoplens.sources.sinks import ensure_database
+from shoplens.sources.sinks import ensure_database, replace_table, truncate_load
 
 WAREHOUSE_TABLES = ("user_visit_action", "user_info", "city_info", "product_info")
 
@@ -24,17 +25,15 @@ def warehouse_load(tables: ShopTables, database: str, location: str | None = Non
     """Replace the action, user, city and product tables of ``database``.
 
     Each input is bound by name to its fixed schema (a missing column
-    fails), then the table is dropped and recreated with the input's rows
+    fails), then the table is recreated with the input's rows
     unchanged -- repeats and dirty values stay.  Returns one row per table
     with the row count read back from the written table.
     """
     spark = tables.spark
     ensure_database(spark, database, location)
     for name in WAREHOUSE_TABLES:
-        df = tables.read(name)
-        spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
-        df.write.mode("overwrite").format("parquet").saveAsTable(f"`{database}`.`{name}`")
-    written = {name: spark.table(f"`{database}`.`{name}`") for name in WAREHOUSE_TABLES}
+        replace_table(tables.read(name), f"{database}.{name}")
+    written = {name: spark.table(f"{database}.{name}") for name in WAREHOUSE_TABLES}
     return _row_counts(spark, written)
 
 
@@ -70,19 +69,12 @@ SELECT date, count(*) AS row_count FROM user_visit_action GROUP BY date
 
 
 def merge_into_blacklist(requests: DataFrame, table: str) -> DataFrame:
-    """Merge accepted request ids into catalog table ``table`` (one ``user_id`` column), in place.
+    """Merge accepted request ids into catalog table ``table`` (one ``user_id`` column).
 
-    The merged set is checkpointed in the shared folder before the table is
-    overwritten, so the job never reads files it is replacing; ids are only
-    added, so running it again with the same requests leaves the table as
-    it is.  Returns the table as written.
+    Ids are only added, so running it again with the same requests leaves the
+    table as it is.  A merge that fails leaves the earlier ids in place.
+    Returns the table as written.
     """
-    from shoplens.operators.ads import blacklist_add
-    from shoplens.session import ensure_checkpoint_dir
-
     spark = requests.sparkSession
-    ensure_checkpoint_dir(spark)
-    current = spark.table(table).select("user_id")
-    merged = blacklist_add(current, requests).checkpoint()
-    merged.write.insertInto(table, overwrite=True)
+    truncate_load(blacklist_add(spark.table(table), requests), table)
     return spark.table(table)

@@ -2,15 +2,20 @@
 
 Two write disciplines are offered, matching how report tables are managed:
 
-- *truncate-load* keeps an existing table's definition and replaces its rows
-  (``INSERT OVERWRITE`` for catalog tables, ``truncate`` for JDBC tables);
-- *replace* drops the table and recreates it from the DataFrame's columns.
+- *truncate-load* keeps an existing table's definition and replaces its rows;
+- *replace* recreates the table from the DataFrame's columns.
+
+Either way the new rows are complete before the table changes, so a load that
+fails leaves the earlier rows in place, and a report may read the table that it
+replaces.  A catalog table gets its rows in a new folder and is then pointed
+there; a JDBC table gets them from a staging table in one transaction.
 
 Rows are written from the executors; nothing passes through the driver.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,54 +29,107 @@ def ensure_database(spark: SparkSession, database: str, location: str | None = N
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
 
 
+def _new_version(df: DataFrame, table: str) -> str:
+    """Write ``df`` to a new folder beside the table's earlier ones."""
+    catalog = df.sparkSession.catalog
+    database, _, name = table.rpartition(".")
+    home = catalog.getDatabase(database or catalog.currentDatabase()).locationUri.rstrip("/")
+    folder = f"{home}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return folder
+
+
 def truncate_load(df: DataFrame, table: str) -> None:
     """Replace the rows of catalog ``table``, keeping its definition.
 
     Columns are matched by name against the existing table, so a report
     whose columns are in another order still lands correctly.  A missing
     table is created from the DataFrame.
+
+    The folder of the earlier rows stays; whoever looks after the database
+    removes it once no reader needs it.
     """
     spark = df.sparkSession
-    if spark.catalog.tableExists(table):
-        target_columns = spark.table(table).columns
-        df.select(*target_columns).write.insertInto(table, overwrite=True)
-    else:
-        df.write.mode("overwrite").saveAsTable(table)
+    if not spark.catalog.tableExists(table):
+        replace_table(df, table)
+        return
+    folder = _new_version(df.to(spark.table(table).schema), table)
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+    spark.catalog.refreshTable(table)
 
 
 def replace_table(df: DataFrame, table: str) -> None:
-    """Drop catalog ``table`` and recreate it from ``df``'s columns."""
+    """Recreate catalog ``table`` from ``df``'s columns and rows, once all of them are written."""
     spark = df.sparkSession
+    folder = _new_version(df, table)
     spark.sql(f"DROP TABLE IF EXISTS {table}")
-    df.write.mode("overwrite").saveAsTable(table)
-
-
-def jdbc_truncate_load(
-    df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None,
-    column_types: str | None = None, batch_size: int = 10_000, num_partitions: int | None = None,
-) -> None:
-    """Empty a JDBC table and insert the report, keeping its DDL; a missing table is created."""
-    writer = (
-        df.write.mode("overwrite")
-        .option("truncate", "true")
-        .option("batchsize", str(batch_size))
-    )
-    if column_types:
-        writer = writer.option("createTableColumnTypes", column_types)
-    if num_partitions:
-        writer = writer.option("numPartitions", str(num_partitions))
-    writer.jdbc(url, table, properties=properties or {})
-
-
-def jdbc_replace(
-    df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None,
-    column_types: str | None = None, batch_size: int = 10_000,
-) -> None:
-    """Drop and recreate a JDBC table from the DataFrame, then fill it."""
-    writer = df.write.mode("overwrite").option("batchsize", str(batch_size))
-    if column_types:
-        writer = writer.option("createTableColumnTypes", column_types)
-    writer.jdbc(url, table, properties=properties or {})
+    spark.catalog.createTable(table, path=folder, source="parquet", schema=df.schema)
+
+
+def _run_sql(spark: SparkSession, url: str, properties: dict[str, str], statements: list[str]) -> None:
+    """Run statements on a JDBC database in one transaction."""
+    jvm = spark._jvm
+    if "driver" in properties:
+        jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(properties["driver"])
+    login = jvm.java.util.Properties()
+    for name, value in properties.items():
+        login.setProperty(name, value)
+    connection = jvm.java.sql.DriverManager.getConnection(url, login)
+    try:
+        connection.setAutoCommit(False)
+        for sql in statements:
+            connection.createStatement().executeUpdate(sql)
+        connection.commit()
+    except BaseException:
+        connection.rollback()
+        raise
+    finally:
+        connection.close()
+
+
+def jdbc_load(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None,
+              column_types: str | None = None, batch_size: int = 10_000, keep_definition: bool = True) -> None:
+    """Put exactly ``df``'s rows into a JDBC table; a missing table is created.
+
+    The rows go to a staging table first.  One transaction then empties the
+    target and fills it from there, so readers see the earlier rows or the new
+    ones.  With ``keep_definition`` off, a target with other columns is
+    recreated, which many databases cannot do within a transaction; its rows
+    then are in the staging table until the target has them.
+    """
+    spark, properties = df.sparkSession, properties or {}
+
+    def write(rows: DataFrame, name: str) -> None:
+        writer = rows.write.mode("overwrite").option("batchsize", str(batch_size))
+        if column_types:
+            writer = writer.option("createTableColumnTypes", column_types)
+        writer.jdbc(url, name, properties=properties)
+
+    staging = f"{table}_{uuid.uuid4().hex[:12]}"
+    write(df, staging)
+    held = spark.read.jdbc(url, staging, properties=properties)
+    target = _jdbc_schema(spark, url, table, properties)
+    if target is None or not keep_definition and target != [(f.name, f.dataType) for f in held.schema]:
+        write(df.limit(0), table)
+    quote = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url).quoteIdentifier
+    columns = ", ".join(quote(c) for c in held.columns)
+    _run_sql(spark, url, properties, [f"DELETE FROM {table}", f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}"])
+    _run_sql(spark, url, properties, [f"DROP TABLE {staging}"])
+
+
+def _jdbc_schema(spark: SparkSession, url: str, table: str, properties: dict[str, str]) -> list[tuple] | None:
+    """Names and types of a JDBC table's columns, or None if there is no such table."""
+    jvm = spark._jvm
+    options = jvm.PythonUtils.toScalaMap({"url": url, "dbtable": table, **properties})
+    jdbc = jvm.org.apache.spark.sql.execution.datasources.jdbc
+    settings = jdbc.JdbcOptionsInWrite(options)
+    connection = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url).createConnectionFactory(settings).apply(-1)
+    try:
+        if not jdbc.JdbcUtils.tableExists(connection, settings):
+            return None
+    finally:
+        connection.close()
+    return [(f.name, f.dataType) for f in spark.read.jdbc(url, table, properties=properties).schema]
 
 
 @dataclass(frozen=True)
@@ -99,14 +157,13 @@ class ReportSink:
 
     def truncate_load(self, df: DataFrame, table: str) -> None:
         if self.jdbc_url:
-            jdbc_truncate_load(df, self.jdbc_url, table, self.jdbc_properties, self._column_types(df))
+            jdbc_load(df, self.jdbc_url, table, self.jdbc_properties, self._column_types(df))
         else:
             truncate_load(df, self._name(table))
 
     def replace(self, df: DataFrame, table: str) -> None:
         if self.jdbc_url:
-            jdbc_replace(df, self.jdbc_url, table, self.jdbc_properties,
-                         self._column_types(df))
+            jdbc_load(df, self.jdbc_url, table, self.jdbc_properties, self._column_types(df), keep_definition=False)
         else:
             replace_table(df, self._name(table))
 

@@ -2,9 +2,13 @@
 
 import uuid
 
+import pytest
+from pyspark.sql import functions as F
+
 from shoplens import schemas
 from shoplens.plans import jobs, offline
 from shoplens.plans.jobs import STANDARD_CONDITION
+from shoplens.plans.warehouse import merge_into_blacklist
 from shoplens.sources import ShopTables
 from shoplens.sources.sinks import ReportSink, ensure_database
 from tests.conftest import data_dir
@@ -37,6 +41,37 @@ def test_jdbc_truncate_load_and_replace(spark):
     assert sink.read(spark, "CATEGORY_TOP10").count() == 1
 
 
+def test_failed_loads_leave_the_earlier_rows(spark, work_dir):
+    ensure_database(spark, "sink_test", f"{work_dir}/sink_test.db")
+    url = f"jdbc:derby:memory:shop{uuid.uuid4().hex[:8]};create=true"
+    first = spark.createDataFrame([("t1", "1", 5, 1, 0), ("t1", "2", 4, 1, 0)], schemas.CATEGORY_TOP10)
+    stop = F.when(F.col("category_id") == "2", F.raise_error(F.lit("stopped"))).otherwise(F.col("task_id"))
+    for sink in (ReportSink(database="sink_test"), ReportSink(jdbc_url=url, jdbc_properties={"driver": DERBY_DRIVER})):
+        for load in (sink.truncate_load, sink.replace):
+            load(first, "LOADED")
+            with pytest.raises(Exception, match="stopped"):
+                load(first.withColumn("task_id", stop), "LOADED")
+            assert rows_of(sink.read(spark, "LOADED").collect()) == rows_of(first.collect())
+
+
+def test_a_report_may_read_the_table_it_replaces(spark, work_dir):
+    ensure_database(spark, "sink_test", f"{work_dir}/sink_test.db")
+    sink = ReportSink(database="sink_test")
+    sink.replace(spark.createDataFrame([("5",)], schemas.BLACKLIST), "barred")
+    requests = spark.createDataFrame([(" 7 ", None, None), ("n/a", None, None)], schemas.BLACKLIST_REQUESTS)
+    for _ in range(2):
+        assert sorted(r.user_id for r in merge_into_blacklist(requests, "sink_test.barred").collect()) == ["5", "7"]
+
+
+def test_replace_takes_new_columns(spark, work_dir):
+    ensure_database(spark, "sink_test", f"{work_dir}/sink_test.db")
+    url = f"jdbc:derby:memory:shop{uuid.uuid4().hex[:8]};create=true"
+    for sink in (ReportSink(database="sink_test"), ReportSink(jdbc_url=url, jdbc_properties={"driver": DERBY_DRIVER})):
+        sink.replace(spark.createDataFrame([(1, "x")], "A long, B string"), "CHANGED")
+        sink.replace(spark.createDataFrame([("y", 2.5)], "B string, C double"), "CHANGED")
+        assert [tuple(r) for r in sink.read(spark, "CHANGED").collect()] == [("y", 2.5)]
+
+
 def test_offline_run_twice_leaves_only_its_rows(spark, work_dir):
     ensure_database(spark, "offline_test", f"{work_dir}/offline_test.db")
     sink = ReportSink(database="offline_test")
