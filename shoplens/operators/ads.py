@@ -30,8 +30,8 @@ def is_valid_line() -> Column:
 
 
 def line_problem() -> Column:
-    """Why a line cannot be decoded (first that applies), else null."""
-    value = F.col("value")
+    """Why a line cannot be decoded (first that applies), else null; a null line is an empty one."""
+    value = F.coalesce("value", F.lit(""))
     f = _fields(value)
     return (F.when(value == "", F.lit("empty"))
             .when(F.size(f) != FIELD_COUNT, F.lit("field_count"))
@@ -54,10 +54,27 @@ def decode_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return records.select(*keep, *RECORD_FIELDS, day.alias("day"), key.alias("ads_key"))
 
 
-def corrupt_lines(lines: DataFrame) -> DataFrame:
+def corrupt_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every record that cannot be decoded, with the reason, for quarantine."""
     return (lines.withColumn("problem", line_problem()).where(F.col("problem").isNotNull())
-            .select("partition_no", "record_offset", "value", "problem"))
+            .select("partition_no", "record_offset", *keep, "value", "problem"))
+
+
+def archived_clicks(lines: DataFrame) -> DataFrame:
+    """Decoded records with their place in the topic and the time they reached it."""
+    return decode_lines(lines, keep=("partition_no", "record_offset", "publish_ts")).drop("ads_key")
+
+
+def archive_progress(clicks: DataFrame, corrupt: DataFrame) -> DataFrame:
+    """Per topic partition, the records archived, the last offset, and how many offsets up to there are missing."""
+    n = F.count(F.lit(1))
+    counts = [df.groupBy("partition_no").agg(
+        (n if good else F.lit(0)).cast("long").alias("loaded"), (F.lit(0) if good else n).cast("long").alias("quarantined"),
+        F.min("record_offset").alias("first"), F.max("record_offset").alias("last")) for df, good in ((clicks, True), (corrupt, False))]
+    records = F.sum("loaded") + F.sum("quarantined")
+    return counts[0].union(counts[1]).groupBy("partition_no").agg(
+        records.alias("records"), F.sum("loaded").alias("loaded"), F.sum("quarantined").alias("quarantined"),
+        F.max("last").alias("last_offset"), (F.max("last") - F.min("first") + 1 - records).alias("missing"))
 
 
 def without_blacklisted(records: DataFrame, blacklist: DataFrame) -> DataFrame:
@@ -166,10 +183,21 @@ def publishable(records: DataFrame) -> DataFrame:
     return records.where(F.coalesce(ok, F.lit(False)))
 
 
-def to_lines(records: DataFrame) -> DataFrame:
+def to_lines(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Keyless topic messages: ``value`` is ts, area, city, user_id, ads_id joined by commas."""
     return publishable(records).select(
-        F.concat_ws(",", *[F.col(c).cast("string") for c in RECORD_FIELDS]).alias("value"))
+        F.concat_ws(",", *[F.col(c).cast("string") for c in RECORD_FIELDS]).alias("value"), *keep)
+
+
+def to_messages(records: DataFrame) -> DataFrame:
+    """Topic messages that say where each record came from, in a header ``source`` of partition and offset.
+
+    A restarted publisher can send a message again.  Readers that drop
+    repeats of equal ``headers`` then still get every record once.
+    """
+    source = F.concat_ws(":", F.col("partition_no"), F.col("record_offset")).cast("binary")
+    headers = F.array(F.struct(F.lit("source").alias("key"), source.alias("value")))
+    return to_lines(records.withColumn("headers", headers), ("headers",))
 
 
 def blacklist_add(current: DataFrame, requests: DataFrame) -> DataFrame:
@@ -293,3 +321,13 @@ known AS (
 SELECT partition_no, record_offset, ts, city, area, expected_area
 FROM decoded JOIN known ON city_name = city WHERE NOT list_contains(areas, area)
 """
+
+ADS_ARCHIVE_RUN_SQL = """
+WITH records AS (
+  SELECT partition_no, record_offset, any_value(len(string_split(value, ',')) = 5
+         AND regexp_full_match(string_split(value, ',')[1], '-?[0-9]+')) AS good
+  FROM ad_lines GROUP BY ALL)
+SELECT partition_no, count(*) AS records, count_if(good) AS loaded, count_if(NOT good) AS quarantined,
+       max(record_offset) AS last_offset, max(record_offset) - min(record_offset) + 1 - count(*) AS missing
+FROM records GROUP BY partition_no
+"""

@@ -3,33 +3,43 @@ parquet tables, runs one report or check end to end and returns its result.
 
 Jobs that write tables put them under the session's shared work folder
 (``spark.checkpoint.dir``): report tables in the catalog database
-``shop_reports``, streaming checkpoints and outputs in a fresh folder per run.
+``shop_reports``, streaming checkpoints and outputs in a folder per job and
+source, so that a job called again goes on where it stopped.
 The standard parameters below are those of the daily run.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators import activity, ads, areas, categories, orders, pages, products, quality, search
+from shoplens.operators import (
+    activity, ads, areas, categories, customers, orders, pages, products, quality, search, tracked,
+)
 from shoplens.operators.conditions import Condition, conditioned_log, filter_attributes
 from shoplens.plans import ad_reports, ingest, offline, warehouse
-from shoplens.session import fresh_path
+from shoplens.schemas import ACTION_COLUMNS
+from shoplens.session import file_time, fresh_path, shared_work_dir
 from shoplens.sources import ShopTables
 from shoplens.sources.tables import register_tables
-from shoplens.sources.sinks import ReportSink, ensure_database
+from shoplens.sources.interim import keep
+from shoplens.sources.sinks import ReportSink, ensure_database, replace_table, truncate_load
 from shoplens.streaming import jobs as streams
-from shoplens.streaming.sources import file_actions, file_ad_lines, kafka_ad_lines
+from shoplens.streaming.sources import StreamSettings, file_actions
 
 STANDARD_CONDITION = Condition(start_age=20, end_age=50)
 STANDARD_TASK_ID = "standard-run"
 STANDARD_FLOW = (1, 2, 3, 4, 5, 6, 7)
 # Clicks by one user on one ad in one day above which the user is blacklisted.
 STANDARD_CLICK_LIMIT = 10
+# Actions of one user in an hour above which it is a crawler: one every ten seconds.
+STANDARD_PACE_LIMIT = 360
 # Publication delay above which an ad record counts as late (one minute).
 STANDARD_MAX_DELAY_MS = 60_000
 REPORT_DATABASE = "shop_reports"
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _tables(spark: SparkSession, base: str) -> ShopTables:
@@ -48,10 +58,13 @@ def _database(spark: SparkSession, name: str) -> str:
     return name
 
 
-def report_sink(spark: SparkSession, jdbc_url: str | None = None) -> ReportSink:
-    """Where the report tables go: a relational database if an address is given, else the catalog."""
+def report_sink(spark: SparkSession, jdbc_url: str | None = None, jdbc_properties: dict[str, str] | None = None) -> ReportSink:
+    """Where the report tables go: a relational database if an address is given, else the catalog.
+
+    ``jdbc_properties`` are those of the connection: ``driver``, ``user``, ``password`` and whatever else it takes.
+    """
     if jdbc_url:
-        return ReportSink(jdbc_url=jdbc_url)
+        return ReportSink(jdbc_url=jdbc_url, jdbc_properties=jdbc_properties or {})
     return ReportSink(database=_database(spark, REPORT_DATABASE))
 
 
@@ -71,19 +84,21 @@ def _log(t: ShopTables, condition: Condition) -> DataFrame:
 # --- conditioned reports, written to their report tables ---------------------
 
 def category_top10(spark: SparkSession, base: str, condition: Condition = STANDARD_CONDITION,
-                   task_id: str = STANDARD_TASK_ID, jdbc_url: str | None = None) -> DataFrame:
+                   task_id: str = STANDARD_TASK_ID, jdbc_url: str | None = None,
+                        jdbc_properties: dict[str, str] | None = None) -> DataFrame:
     """Ten leading categories of the conditioned log, truncate-loaded into category_top10."""
     t = _catalog_tables(spark, base)
-    sink = report_sink(spark, jdbc_url)
+    sink = report_sink(spark, jdbc_url, jdbc_properties)
     sink.truncate_load(categories.category_top10(_log(t, condition), task_id), "category_top10")
     return sink.read(spark, "category_top10")
 
 
 def category_top_sessions(spark: SparkSession, base: str, condition: Condition = STANDARD_CONDITION,
-                          task_id: str = STANDARD_TASK_ID, jdbc_url: str | None = None) -> DataFrame:
+                          task_id: str = STANDARD_TASK_ID, jdbc_url: str | None = None,
+                        jdbc_properties: dict[str, str] | None = None) -> DataFrame:
     """Ten busiest sessions of each top category, truncate-loaded into category_top10_session_count."""
     t = _catalog_tables(spark, base)
-    sink = report_sink(spark, jdbc_url)
+    sink = report_sink(spark, jdbc_url, jdbc_properties)
     log = _log(t, condition)
     top = categories.category_top10(log, task_id)
     sink.truncate_load(categories.category_top_sessions(log, top, task_id),
@@ -92,28 +107,31 @@ def category_top_sessions(spark: SparkSession, base: str, condition: Condition =
 
 
 def page_conversion_rate(spark: SparkSession, base: str, condition: Condition = STANDARD_CONDITION,
-                         task_id: str = STANDARD_TASK_ID, jdbc_url: str | None = None) -> DataFrame:
+                         task_id: str = STANDARD_TASK_ID, jdbc_url: str | None = None,
+                        jdbc_properties: dict[str, str] | None = None) -> DataFrame:
     """Flow-pair conversion rates of the conditioned log, truncate-loaded into page_conversion_rate."""
     t = _catalog_tables(spark, base)
-    sink = report_sink(spark, jdbc_url)
+    sink = report_sink(spark, jdbc_url, jdbc_properties)
     sink.truncate_load(pages.page_conversion_rate(_log(t, condition), condition.page_flow, task_id),
                        "page_conversion_rate")
     return sink.read(spark, "page_conversion_rate")
 
 
-def area_top_products(spark: SparkSession, base: str, jdbc_url: str | None = None) -> DataFrame:
+def area_top_products(spark: SparkSession, base: str, jdbc_url: str | None = None,
+                        jdbc_properties: dict[str, str] | None = None) -> DataFrame:
     """Top-3 products per area with a city remark, replacing table area_click_top10."""
     t = _catalog_tables(spark, base)
-    sink = report_sink(spark, jdbc_url)
+    sink = report_sink(spark, jdbc_url, jdbc_properties)
     sink.replace(areas.area_top_products(t.actions(), t.cities()), "area_click_top10")
     return sink.read(spark, "area_click_top10")
 
 
 def offline_reports_run(spark: SparkSession, base: str, condition: Condition = STANDARD_CONDITION,
-                        task_id: str = STANDARD_TASK_ID, jdbc_url: str | None = None) -> DataFrame:
+                        task_id: str = STANDARD_TASK_ID, jdbc_url: str | None = None,
+                        jdbc_properties: dict[str, str] | None = None) -> DataFrame:
     """The four shop reports as one run with one task id; row counts of the written tables."""
     return offline.offline_reports_run(_catalog_tables(spark, base), condition, task_id,
-                                       report_sink(spark, jdbc_url))
+                                       report_sink(spark, jdbc_url, jdbc_properties))
 
 
 def filter_attributes_job(spark: SparkSession, base: str) -> DataFrame:
@@ -343,6 +361,45 @@ def unpaid_orders(spark, base):
     return orders.unpaid_orders(t.tracked_actions(), t.products())
 
 
+def customer_scores(spark: SparkSession, base: str, zone: str = "UTC", jdbc_url: str | None = None,
+                    jdbc_properties: dict[str, str] | None = None) -> DataFrame:
+    """Paying users scored by how recently and how often they paid; replaces table customer_scores."""
+    t = _tables(spark, base)
+    sink = report_sink(spark, jdbc_url, jdbc_properties)
+    sink.truncate_load(customers.customer_scores(t.actions(), t.tracked_actions(), zone), "customer_scores")
+    return sink.read(spark, "customer_scores")
+
+
+def crawler_cleanup_run(spark: SparkSession, base: str, limit: int = STANDARD_PACE_LIMIT) -> DataFrame:
+    """Users acting faster than people can; the log without them goes to table human_actions, for reports to read."""
+    actions = _tables(spark, base).actions()
+    found = keep(customers.crawlers(actions, limit))
+    replace_table(actions.join(found, "user_id", "left_anti").select(*actions.columns),
+                  f"{_database(spark, 'shop_warehouse')}.human_actions")
+    return found
+
+
+def tracked_actions_import(spark: SparkSession, base: str, zone: str = "UTC") -> DataFrame:
+    """The app's actions as rows of the action log, which reports on database shop_log then cover too.
+
+    There, ``user_visit_action`` shows the web log and the imported rows as one
+    log, without copying the former.  Actions without a category go to
+    ``app_actions_quarantine``.  Each import replaces the one before.
+    """
+    t = _tables(spark, base)
+    database = _database(spark, "shop_log")
+    found = keep(tracked.with_categories(t.tracked_actions(), t.actions()))
+    replace_table(found.where(tracked.lacks_category()).drop("category_id"), f"{database}.app_actions_quarantine")
+    replace_table(tracked.as_log_rows(found.where(~tracked.lacks_category()), zone), f"{database}.app_actions")
+    register_tables(spark, base, database, ("user_info", "city_info"))
+    spark.sql(f"DROP TABLE IF EXISTS {database}.web_actions")
+    spark.catalog.createTable(f"{database}.web_actions", path=t.location("user_visit_action"), source="parquet")
+    columns = ", ".join(ACTION_COLUMNS)
+    spark.sql(f"CREATE OR REPLACE VIEW {database}.user_visit_action AS SELECT {columns} FROM {database}.web_actions "
+              f"UNION ALL SELECT {columns} FROM {database}.app_actions")
+    return spark.table(f"{database}.app_actions")
+
+
 def ads_order_attribution(spark, base):
     """Shop orders credited to the ad that their user clicked last in the day before."""
     t = _tables(spark, base)
@@ -423,17 +480,25 @@ def blacklist_add(spark, base):
     t = _tables(spark, base)
     database = _database(spark, "shop_ads")
     table = f"{database}.blacklist"
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    t.blacklist().write.saveAsTable(table)
+    replace_table(t.blacklist(), table)
     warehouse.merge_into_blacklist(t.blacklist_requests(), table)
     return warehouse.merge_into_blacklist(t.blacklist_requests(), table)
 
 
 # --- streaming jobs, drained with availableNow and read back ------------------
 
-def stream_paths(spark: SparkSession, name: str) -> streams.StreamPaths:
-    """A fresh checkpoint-and-output folder for one run of streaming job ``name``."""
-    return streams.StreamPaths(fresh_path(spark, "shoplens", "streams", name))
+def stream_paths(spark: SparkSession, name: str, source: str, settings: StreamSettings = StreamSettings()) -> streams.StreamPaths:
+    """Where streaming job ``name`` keeps its checkpoint and results between runs.
+
+    By default that is a folder of its own for each ``source``: calling the job
+    again reads only what is new there.  A single file that was written anew is
+    another source; a folder may grow.
+    """
+    if settings.root:
+        return streams.StreamPaths(f"{settings.root.rstrip('/')}/{name}")
+    known = f"{settings.servers}/{settings.topic}" if settings.servers else f"{source} {file_time(spark, source)}"
+    return streams.StreamPaths(
+        f"{shared_work_dir(spark)}/shoplens/streams/{name}/{hashlib.sha256(known.encode()).hexdigest()[:32]}")
 
 
 def stream_session(spark: SparkSession) -> SparkSession:
@@ -442,17 +507,23 @@ def stream_session(spark: SparkSession) -> SparkSession:
     A streaming aggregate keeps as many state partitions as
     ``spark.sql.shuffle.partitions`` says when it first starts, and adaptive
     execution does not shrink them, so the child session sets that to the
-    cluster's default parallelism.  The caller's session and its settings
-    are left alone; results are read back through the caller's session.
+    cluster's default parallelism.  State is kept on disk rather than in the
+    executors' memory.  The caller's session and its settings are left alone;
+    results are read back through the caller's session.
     """
     child = spark.newSession()
     child.conf.set("spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism))
+    child.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     return child
 
 
-def ad_line_stream(spark, folder):
-    """The ad topic under ``folder`` as a stream, read from its first record."""
-    return file_ad_lines(spark, _tables(spark, folder).location("ad_lines"))
+def ad_line_stream(spark: SparkSession, base: str, settings: StreamSettings = StreamSettings()) -> DataFrame:
+    """The ad topic as a stream from its first record: the one that ``settings`` name, or that under ``base``."""
+    return settings.ad_lines(spark, _tables(spark, base).location("ad_lines"))
+
+
+def _topic(base: str) -> str:
+    return f"{base.rstrip('/')}/ad_lines.parquet"
 
 
 def _append_result(spark, query, paths, like: DataFrame) -> DataFrame:
@@ -460,52 +531,74 @@ def _append_result(spark, query, paths, like: DataFrame) -> DataFrame:
     return spark.read.schema(like.schema).parquet(paths.output)
 
 
-def ads_stream_decode(spark, base):
+def ads_stream_decode(spark, base, settings=StreamSettings()):
     """Decode the ad topic as a stream into typed records; corrupt lines dropped."""
-    paths = stream_paths(spark, "ads_stream_decode")
-    lines = ad_line_stream(stream_session(spark), base)
+    paths = stream_paths(spark, "ads_stream_decode", _topic(base), settings)
+    lines = ad_line_stream(stream_session(spark), base, settings)
     return _append_result(spark, streams.start_decode(lines, paths), paths, ads.decode_lines(lines))
 
 
-def ads_corrupt_lines(spark, base):
+def ads_corrupt_lines(spark, base, settings=StreamSettings()):
     """Quarantine every undecodable ad-topic record with its reason."""
-    paths = stream_paths(spark, "ads_corrupt_lines")
-    lines = ad_line_stream(stream_session(spark), base)
+    paths = stream_paths(spark, "ads_corrupt_lines", _topic(base), settings)
+    lines = ad_line_stream(stream_session(spark), base, settings)
     return _append_result(spark, streams.start_corrupt_lines(lines, paths), paths, ads.corrupt_lines(lines))
 
 
-def ads_blacklist_filter(spark, base):
+def ads_blacklist_filter(spark, base, settings=StreamSettings()):
     """Decoded ad clicks without those of blacklisted users."""
-    paths = stream_paths(spark, "ads_blacklist_filter")
-    lines = ad_line_stream(stream_session(spark), base)
+    paths = stream_paths(spark, "ads_blacklist_filter", _topic(base), settings)
+    lines = ad_line_stream(stream_session(spark), base, settings)
     blacklist = _tables(lines.sparkSession, base).blacklist()
     like = ads.decode_lines(lines).drop("ads_key")
     return _append_result(spark, streams.start_blacklist_filter(lines, blacklist, paths), paths, like)
 
 
-def ads_late_records(spark, base):
+def ads_late_records(spark, base, settings=StreamSettings()):
     """Ad records published more than a minute after their click."""
-    paths = stream_paths(spark, "ads_late_records")
-    lines = ad_line_stream(stream_session(spark), base)
+    paths = stream_paths(spark, "ads_late_records", _topic(base), settings)
+    lines = ad_line_stream(stream_session(spark), base, settings)
     like = ads.late_records(lines, STANDARD_MAX_DELAY_MS)
     return _append_result(spark, streams.start_late_records(lines, STANDARD_MAX_DELAY_MS, paths), paths, like)
 
 
-def ads_city_area_mismatch(spark, base):
+def ads_city_area_mismatch(spark, base, settings=StreamSettings()):
     """Ad records whose area disagrees with the area the city table gives their city."""
-    paths = stream_paths(spark, "ads_city_area_mismatch")
-    lines = ad_line_stream(stream_session(spark), base)
+    paths = stream_paths(spark, "ads_city_area_mismatch", _topic(base), settings)
+    lines = ad_line_stream(stream_session(spark), base, settings)
     cities = _tables(lines.sparkSession, base).cities()
     like = ads.city_area_mismatches(lines, cities)
     return _append_result(spark, streams.start_city_area_mismatches(lines, cities, paths), paths, like)
 
 
-def ads_stream_publish(spark, base):
-    """Re-publish the decoded records of the topic as lines to a topic archive."""
-    paths = stream_paths(spark, "ads_stream_publish")
-    records = ads.decode_lines(ad_line_stream(stream_session(spark), base))
-    streams.drain(streams.start_publish(records, paths, topic="ads_log"))
-    return spark.read.schema(ads.to_lines(records).schema).parquet(paths.table("ads_log"))
+def ads_stream_publish(spark, base, settings=StreamSettings()):
+    """Re-publish the decoded records as lines to topic ads_log, on Kafka if servers are named, else as files.
+
+    Returns the lines of the files, or those that went to Kafka.
+    """
+    paths = stream_paths(spark, "ads_stream_publish", _topic(base), StreamSettings(root=settings.root))
+    lines = ad_line_stream(stream_session(spark), base)
+    records = ads.decode_lines(lines, keep=("partition_no", "record_offset"))
+    streams.drain(streams.start_publish(records, paths, kafka_servers=settings.servers, topic=settings.topic))
+    if settings.servers:
+        return ads.to_lines(ads.decode_lines(_tables(spark, base).ad_lines()))
+    return spark.read.schema(ads.to_messages(records).schema).parquet(paths.table(settings.topic)).select("value")
+
+
+def ads_archive_run(spark, base, settings=StreamSettings()):
+    """Archive each record of the topic once, in tables ad_clicks and ad_clicks_quarantine; progress per partition."""
+    paths = stream_paths(spark, "ads_archive_run", _topic(base), settings)
+    streams.drain(streams.start_archive(ad_line_stream(stream_session(spark), base, settings), paths))
+    database = _database(spark, "shop_ads")
+    for table, name in (("ad_clicks", "clicks"), ("ad_clicks_quarantine", "corrupt")):
+        spark.sql(f"DROP TABLE IF EXISTS {database}.{table}")
+        columns = streams.read_archive(spark, paths, name)
+        days = "PARTITIONED BY (day)" if name == "clicks" else ""
+        fields = ", ".join(f"{c} {t}" for c, t in columns.dtypes)
+        spark.sql(f"CREATE TABLE {database}.{table} ({fields}) USING parquet {days} LOCATION '{paths.table(name)}'")
+        if days:
+            spark.sql(f"MSCK REPAIR TABLE {database}.{table}")
+    return ads.archive_progress(spark.table(f"{database}.ad_clicks"), spark.table(f"{database}.ad_clicks_quarantine"))
 
 
 def _keyed_result(spark, query, paths) -> DataFrame:
@@ -513,84 +606,87 @@ def _keyed_result(spark, query, paths) -> DataFrame:
     return streams.read_output(spark, paths, keyed=True)
 
 
-def ads_daily_counts(spark, base):
+def ads_daily_counts(spark, base, settings=StreamSettings()):
     """Streaming clicks per day, area, city and ad."""
-    paths = stream_paths(spark, "ads_daily_counts")
-    return _keyed_result(spark, streams.start_daily_counts(ad_line_stream(stream_session(spark), base), paths), paths).select(
+    paths = stream_paths(spark, "ads_daily_counts", _topic(base), settings)
+    return _keyed_result(spark, streams.start_daily_counts(ad_line_stream(stream_session(spark), base, settings), paths), paths).select(
         "day", "area", "city", "ads_id", "clicks")
 
 
-def ads_clean_daily_counts(spark, base):
+def ads_clean_daily_counts(spark, base, settings=StreamSettings()):
     """Streaming clicks per day, area, city and ad, leaving out blacklisted users' clicks."""
-    paths = stream_paths(spark, "ads_clean_daily_counts")
-    lines = ad_line_stream(stream_session(spark), base)
+    paths = stream_paths(spark, "ads_clean_daily_counts", _topic(base), settings)
+    lines = ad_line_stream(stream_session(spark), base, settings)
     blacklist = _tables(lines.sparkSession, base).blacklist()
     query = streams.start_clean_daily_counts(lines, blacklist, paths)
     return _keyed_result(spark, query, paths).select("day", "area", "city", "ads_id", "clicks")
 
 
-def ads_user_daily_counts(spark, base):
+def ads_user_daily_counts(spark, base, settings=StreamSettings()):
     """Streaming clicks per day, user and ad."""
-    paths = stream_paths(spark, "ads_user_daily_counts")
-    return _keyed_result(spark, streams.start_user_daily_counts(ad_line_stream(stream_session(spark), base), paths), paths).select(
+    paths = stream_paths(spark, "ads_user_daily_counts", _topic(base), settings)
+    return _keyed_result(spark, streams.start_user_daily_counts(ad_line_stream(stream_session(spark), base, settings), paths), paths).select(
         "day", "user_id", "ads_id", "clicks")
 
 
-def ads_hourly_counts(spark, base):
+def ads_hourly_counts(spark, base, settings=StreamSettings()):
     """Streaming clicks per ad and event-time hour."""
-    paths = stream_paths(spark, "ads_hourly_counts")
-    return _keyed_result(spark, streams.start_hourly_counts(ad_line_stream(stream_session(spark), base), paths), paths).select(
+    paths = stream_paths(spark, "ads_hourly_counts", _topic(base), settings)
+    return _keyed_result(spark, streams.start_hourly_counts(ad_line_stream(stream_session(spark), base, settings), paths), paths).select(
         "window_start", "ads_id", "clicks")
 
 
-def ads_daily_area_top3(spark, base):
+def ads_daily_area_top3(spark, base, settings=StreamSettings()):
     """Three most clicked ads per day and area, from streaming counts."""
-    paths = stream_paths(spark, "ads_daily_area_top3")
-    counts = _keyed_result(spark, streams.start_area_ad_counts(ad_line_stream(stream_session(spark), base), paths), paths)
+    paths = stream_paths(spark, "ads_daily_area_top3", _topic(base), settings)
+    counts = _keyed_result(spark, streams.start_area_ad_counts(ad_line_stream(stream_session(spark), base, settings), paths), paths)
     return ads.daily_area_top3(counts)
 
 
-def ads_distinct_users_approx(spark, base):
+def ads_distinct_users_approx(spark, base, settings=StreamSettings()):
     """Streaming clicks and estimated distinct users per day and ad."""
-    paths = stream_paths(spark, "ads_distinct_users_approx")
-    return _keyed_result(spark, streams.start_distinct_users_approx(ad_line_stream(stream_session(spark), base), paths),
+    paths = stream_paths(spark, "ads_distinct_users_approx", _topic(base), settings)
+    return _keyed_result(spark, streams.start_distinct_users_approx(ad_line_stream(stream_session(spark), base, settings), paths),
                          paths).select("day", "ads_id", "clicks", "users")
 
 
-def ads_stream_dedup(spark, base):
+def ads_stream_dedup(spark, base, settings=StreamSettings()):
     """Streaming deduplication of republished ad records with first publication and copies."""
-    paths = stream_paths(spark, "ads_stream_dedup")
-    return _keyed_result(spark, streams.start_dedup(ad_line_stream(stream_session(spark), base), paths), paths).select(
+    paths = stream_paths(spark, "ads_stream_dedup", _topic(base), settings)
+    return _keyed_result(spark, streams.start_dedup(ad_line_stream(stream_session(spark), base, settings), paths), paths).select(
         "value", "ts", "area", "city", "user_id", "ads_id", "first_publish_ts", "copies")
 
 
-def ads_reports_run(spark: SparkSession, base: str, limit: int = STANDARD_CLICK_LIMIT, root: str | None = None,
-                    kafka_servers: str | None = None, topic: str = "ads_log", jdbc_url: str | None = None) -> DataFrame:
-    """All ad reports in one run: quarantine, blacklist, daily and hourly clicks, and area leaders.
-
-    Reads ``topic`` if ``kafka_servers`` are named, else the files under
-    ``base``.  Give the ``root`` of an earlier run to go on from it.
-    """
-    child = stream_session(spark)
-    lines = kafka_ad_lines(child, kafka_servers, topic, "earliest") if kafka_servers else ad_line_stream(child, base)
-    return ad_reports.ads_reports_run(spark, lines, _tables(spark, base).blacklist(), limit, report_sink(spark, jdbc_url),
-                                      root or stream_paths(spark, "ads_reports_run").root)
+def ads_reports_run(spark: SparkSession, base: str, limit: int = STANDARD_CLICK_LIMIT,
+                    settings: StreamSettings = StreamSettings(), jdbc_url: str | None = None,
+                    jdbc_properties: dict[str, str] | None = None) -> DataFrame:
+    """All ad reports in one run: quarantine, blacklist, daily and hourly clicks, and area leaders."""
+    return ad_reports.ads_reports_run(
+        spark, ad_line_stream(stream_session(spark), base, settings), _tables(spark, base).blacklist(), limit,
+        report_sink(spark, jdbc_url, jdbc_properties), stream_paths(spark, "ads_reports_run", _topic(base), settings).root)
 
 
-def ads_blacklist_detect(spark, base):
-    """Users clicking one ad more than ten times a day; merged into the blacklist."""
-    paths = stream_paths(spark, "ads_blacklist_detect")
-    lines = ad_line_stream(stream_session(spark), base)
+def ads_blacklist_detect(spark, base, settings=StreamSettings()):
+    """Users clicking one ad more than ten times a day; merged into table blacklist of database shop_ads."""
+    paths = stream_paths(spark, "ads_blacklist_detect", _topic(base), settings)
+    lines = ad_line_stream(stream_session(spark), base, settings)
     blacklist = _tables(lines.sparkSession, base).blacklist()
     counts = _keyed_result(
         spark, streams.start_blacklist_detect(lines, blacklist, STANDARD_CLICK_LIMIT, paths), paths)
-    return ads.detect_blacklist(counts, STANDARD_CLICK_LIMIT)
+    found = keep(ads.detect_blacklist(counts, STANDARD_CLICK_LIMIT))
+    table = f"{_database(spark, 'shop_ads')}.blacklist"
+    barred = _tables(spark, base).blacklist().union(found.select("user_id"))
+    if spark.catalog.tableExists(table):
+        barred = barred.union(spark.table(table).select("user_id"))
+    truncate_load(barred.distinct(), table)
+    return found
 
 
-def actions_stream_category_counts(spark, base):
+def actions_stream_category_counts(spark, base, settings=StreamSettings()):
     """Running category counts over the action log read as a stream of files."""
-    paths = stream_paths(spark, "actions_stream_category_counts")
-    stream = file_actions(stream_session(spark), _tables(spark, base).location("user_visit_action"))
+    log = _tables(spark, base).location("user_visit_action")
+    paths = stream_paths(spark, "actions_stream_category_counts", log, StreamSettings(root=settings.root))
+    stream = file_actions(stream_session(spark), log)
     return _keyed_result(spark, streams.start_action_category_counts(stream, paths), paths).select(
         "category_id", "click_count", "order_count", "pay_count")
 

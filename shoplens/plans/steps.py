@@ -82,7 +82,7 @@ def jdbc_truncate_load(spark, base):
 
 def ads_stream_source(spark, base):
     """The ad topic read as a stream from its first record, drained and read back."""
-    paths = stream_paths(spark, "ads_stream_source")
+    paths = stream_paths(spark, "ads_stream_source", _t(spark, base).location("ad_lines"))
     lines = ad_line_stream(spark, base)
     query = streams.run_append(lines, paths.output, paths.checkpoint)
     streams.drain(query)

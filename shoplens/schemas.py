@@ -93,6 +93,26 @@ AD_RECORD = _struct(
     ("ads_id", StringType()),
 )
 
+# Tables of the ad topic's archive.
+AD_CLICKS = _struct(
+    ("partition_no", IntegerType()),
+    ("record_offset", LongType()),
+    ("publish_ts", TimestampType()),
+    ("ts", LongType()),
+    ("area", StringType()),
+    ("city", StringType()),
+    ("user_id", StringType()),
+    ("ads_id", StringType()),
+    ("day", StringType()),
+)
+AD_QUARANTINE = _struct(
+    ("partition_no", IntegerType()),
+    ("record_offset", LongType()),
+    ("publish_ts", TimestampType()),
+    ("value", StringType()),
+    ("problem", StringType()),
+)
+
 # Report tables written by the offline run.
 CATEGORY_TOP10 = _struct(
     ("task_id", StringType()),

@@ -76,3 +76,20 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, *parts: str) -> str:
     """A new, unused path under the shared work folder for one run's output."""
     return "/".join([shared_work_dir(spark), *parts, uuid.uuid4().hex])
+
+
+def _status(spark: SparkSession, path: str):
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return store.getFileStatus(at) if store.exists(at) else None
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, in whichever store it names."""
+    return _status(spark, path) is not None
+
+
+def file_time(spark: SparkSession, path: str) -> int | None:
+    """When a single file was last written, in epoch milliseconds; None for a folder or a missing path."""
+    status = _status(spark, path)
+    return status.getModificationTime() if status and status.isFile() else None

@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shoplens import schemas
 from shoplens.operators import ads
 from shoplens.operators.categories import category_counts
+from shoplens.session import path_exists
 from shoplens.streaming.sinks import KeyedTable, run_append, run_upsert
 
 
@@ -70,14 +72,14 @@ def start_city_area_mismatches(lines: DataFrame, cities: DataFrame, paths: Strea
 
 def start_publish(records: DataFrame, paths: StreamPaths, available_now: bool = True,
                   kafka_servers: str | None = None, topic: str = "ads_log") -> StreamingQuery:
-    """Publish records as keyless comma-separated lines to the ad topic.
+    """Publish records, with their partition and offset, as keyless comma-separated lines to the ad topic.
 
     With ``kafka_servers`` the lines go to Kafka topic ``topic``; otherwise
     they are appended to a parquet archive of the topic at
     ``paths.table(topic)``.  Records with a null field or a comma, CR or LF
     in a field are refused.
     """
-    lines = ads.to_lines(records)
+    lines = ads.to_messages(records)
     if kafka_servers:
         return run_append(lines, "", paths.checkpoint, available_now, fmt="kafka",
                           options={"kafka.bootstrap.servers": kafka_servers, "topic": topic})
@@ -169,6 +171,39 @@ def start_blacklist_detect(lines: DataFrame, blacklist: DataFrame, limit: int, p
                       available_now, after=add_detected)
 
 
+def start_archive(lines: DataFrame, paths: StreamPaths, available_now: bool = True) -> StreamingQuery:
+    """Every record once in ``clicks``, by day, or with its problem in ``corrupt``, however often it is delivered.
+
+    A micro-batch adds only records that are not there yet, so that one whose
+    write was cut short can run again.  Copies of a record have the same day,
+    and only the days at hand are searched for them.
+    """
+    position = ["partition_no", "record_offset"]
+
+    def add(batch: DataFrame, _: int) -> None:
+        once = batch.dropDuplicates(position).persist()
+        for name, rows in (("clicks", ads.archived_clicks(once)), ("corrupt", ads.corrupt_lines(once, ("publish_ts",)))):
+            held = read_archive(batch.sparkSession, paths, name)
+            if name == "clicks":
+                days = rows.select(F.coalesce("day", F.lit("")).alias("of")).distinct()
+                held = held.join(days, F.coalesce("day", F.lit("")) == F.col("of"), "left_semi")
+            new = rows.join(held.select(*position), position, "left_anti").select(*rows.columns)
+            writer = new.write.mode("append")
+            (writer.partitionBy("day") if name == "clicks" else writer).parquet(paths.table(name))
+        once.unpersist()
+
+    writer = lines.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(add)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")).start()
+
+
+def read_archive(spark: SparkSession, paths: StreamPaths, name: str) -> DataFrame:
+    """Table ``clicks`` or ``corrupt`` of an archive, empty before its first record."""
+    schema = schemas.AD_CLICKS if name == "clicks" else schemas.AD_QUARANTINE
+    if not path_exists(spark, paths.table(name)):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(paths.table(name)).select(*schema.fieldNames())
+
+
 def start_action_category_counts(actions: DataFrame, paths: StreamPaths,
                                   available_now: bool = True) -> StreamingQuery:
     """Running click, order and pay counts per category over action files."""

@@ -9,6 +9,8 @@ which is also how a topic archive is replayed.  Both give the columns of
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,14 +46,39 @@ def kafka_ad_lines(spark: SparkSession, bootstrap_servers: str, topic: str = "ad
               .option("startingOffsets", starting_offsets))
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
-    raw = reader.load()
-    return raw.select(
+    return topic_records(reader.load())
+
+
+def topic_records(messages: DataFrame) -> DataFrame:
+    """Kafka's messages in the columns of an ad topic; keys and headers are left out."""
+    return messages.select(
         F.col("value").cast("string").alias("value"),
         F.col("partition").cast("int").alias("partition_no"),
         F.col("offset").cast("long").alias("record_offset"),
         F.col("timestamp").alias("publish_ts"))
 
 
+@dataclass(frozen=True)
+class StreamSettings:
+    """What all streaming jobs share: where the ad topic is, and where a job keeps its progress and results.
+
+    With ``servers`` the jobs read, and publish to, Kafka topic ``topic``;
+    ``options`` are handed to its reader.  Otherwise they read the topic's files.
+    Jobs given the same ``root`` again go on where they stopped.
+    """
+
+    servers: str | None = None
+    topic: str = "ads_log"
+    options: dict[str, str] = field(default_factory=dict)
+    root: str | None = None
+
+    def ad_lines(self, spark: SparkSession, path: str) -> DataFrame:
+        """The ad topic from its first record, or from where the job's checkpoint stands."""
+        if self.servers:
+            return kafka_ad_lines(spark, self.servers, self.topic, "earliest", self.options)
+        return file_ad_lines(spark, path)
+
+
 def file_actions(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The action log as a stream of parquet files under ``path``."""
     reader = spark.readStream.schema(schemas.USER_VISIT_ACTION)

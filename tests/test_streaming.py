@@ -1,5 +1,6 @@
 """Streams equal their batch form, and a restart from the checkpoint repeats nothing."""
 
+import datetime
 import uuid
 
 import pytest
@@ -8,9 +9,10 @@ from pyspark.sql import functions as F
 
 from shoplens import schemas
 from shoplens.operators import ads
+from shoplens.plans import jobs
 from shoplens.streaming import jobs as streams
 from shoplens.streaming.sinks import KeyedTable
-from shoplens.streaming.sources import file_ad_lines
+from shoplens.streaming.sources import StreamSettings, file_ad_lines, topic_records
 from tests.conftest import data_dir
 from tests.helpers import rows_of
 
@@ -90,3 +92,58 @@ def test_keyed_table_survives_an_interrupted_write(spark, work_dir):
     assert {f: open(f, "rb").read() for f in glob.glob(f"{path}/_batch=0/*.parquet")} == earlier
     smaller = table.compact(spark, f"{path}-compact")
     assert rows_of(smaller.read(spark).select("day", "k", "n").collect()) == want
+
+
+# The messages and records below are made up for the tests.
+
+def _deliver(spark, base, *records):
+    """Add records (partition, offset, value) to the topic's folder under ``base``."""
+    at = datetime.datetime(2026, 3, 2)
+    spark.createDataFrame([(v, p, o, at) for p, o, v in records], schemas.AD_LINES).coalesce(1).write.mode("append").parquet(
+        f"{base}/ad_lines.parquet")
+
+
+def test_jobs_called_again_count_each_record_once(spark, work_dir):
+    base = f"{work_dir}/growing-{uuid.uuid4().hex}"
+    _deliver(spark, base, (0, 0, "1000,North,Alder,1,a"), (0, 1, "2000,North,Alder,2,a"))
+    count = lambda: [tuple(r) for r in jobs.ads_daily_counts(spark, base).collect()]
+    assert count() == count() == [("1970-01-01", "North", "Alder", "a", 2)]
+    _deliver(spark, base, (0, 2, "3000,North,Alder,1,a"))
+    assert count() == [("1970-01-01", "North", "Alder", "a", 3)]
+    assert jobs.ads_stream_decode(spark, base).count() == 3
+
+
+def test_archive_holds_each_record_once_over_several_runs(spark, work_dir):
+    base = f"{work_dir}/archived-{uuid.uuid4().hex}"
+    settings = StreamSettings(root=f"{work_dir}/archive-{uuid.uuid4().hex}")
+    run = lambda: sorted(tuple(r) for r in jobs.ads_archive_run(spark, base, settings).collect())
+    _deliver(spark, base, (0, 5, "1000,North,Alder,1,a"), (0, 5, "1000,North,Alder,1,a"), (0, 7, "x"), (1, 0, "99999999999999999,,,,"))
+    assert run() == [(0, 2, 1, 1, 7, 1), (1, 1, 1, 0, 0, 0)]
+    # Delivered again, with what was missing, and the same click under another offset.
+    _deliver(spark, base, (0, 7, "x"), (0, 6, "1000,North,Alder,1,a"), (1, 0, "99999999999999999,,,,"), (0, 5, "1000,North,Alder,1,a"))
+    assert run() == run() == [(0, 3, 2, 1, 7, 0), (1, 1, 1, 0, 0, 0)]
+    assert spark.table("shop_ads.ad_clicks").where("day = '1970-01-01'").count() == 2
+    assert [r.problem for r in spark.table("shop_ads.ad_clicks_quarantine").collect()] == ["field_count"]
+
+
+def test_kafka_messages_have_the_topics_columns(spark):
+    at = datetime.datetime(2026, 3, 2)
+    messages = spark.createDataFrame([(None, bytearray(b"1000,North,Alder,1,a"), "ads_log", 3, 41, at, 0)],
+                                     "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int")
+    lines = topic_records(messages)
+    assert lines.schema == schemas.AD_LINES and [tuple(r) for r in lines.collect()] == [("1000,North,Alder,1,a", 3, 41, at)]
+
+
+def test_repeated_messages_can_be_told_by_their_headers(spark):
+    lines = spark.createDataFrame([("1000,North,Alder,1,a", 3, 41, None), ("1000,North,Alder,1,a", 3, 42, None), ("1,2", 3, 43, None)],
+                                  schemas.AD_LINES)
+    messages = ads.to_messages(ads.decode_lines(lines, keep=("partition_no", "record_offset")))
+    assert messages.columns == ["value", "headers"]
+    sent = [(r.value, r.headers[0].key, bytes(r.headers[0].value)) for r in messages.collect()]
+    assert sent == [("1000,North,Alder,1,a", "source", b"3:41"), ("1000,North,Alder,1,a", "source", b"3:42")]
+    assert messages.union(messages).dropDuplicates(["headers"]).count() == 2
+
+
+def test_null_messages_are_quarantined(spark):
+    lines = spark.createDataFrame([(None, 0, 1, None)], schemas.AD_LINES)
+    assert [tuple(r) for r in ads.corrupt_lines(lines).collect()] == [(0, 1, None, "empty")]
