@@ -27,6 +27,7 @@ from shoplens.sources.tables import register_tables
 from shoplens.sources.interim import keep
 from shoplens.sources.sinks import ReportSink, ensure_database, replace_table, truncate_load
 from shoplens.streaming import jobs as streams
+from shoplens.streaming.sinks import KeyedTable
 from shoplens.streaming.sources import StreamSettings, file_actions
 
 STANDARD_CONDITION = Condition(start_age=20, end_age=50)
@@ -603,6 +604,7 @@ def ads_archive_run(spark, base, settings=StreamSettings()):
 
 def _keyed_result(spark, query, paths) -> DataFrame:
     streams.drain(query)
+    KeyedTable(paths.output).merge(spark)
     return streams.read_output(spark, paths, keyed=True)
 
 

@@ -89,6 +89,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return _status(spark, path) is not None
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path``; none if it is missing."""
+    status = _status(spark, path)
+    if status is None:
+        return []
+    store = status.getPath().getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [s.getPath().getName() for s in store.listStatus(status.getPath()) if s.isDirectory()]
+
+
 def file_time(spark: SparkSession, path: str) -> int | None:
     """When a single file was last written, in epoch milliseconds; None for a folder or a missing path."""
     status = _status(spark, path)

@@ -19,7 +19,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shoplens.session import folder_names, path_exists
+
 BATCH, KEYS = "_batch", "_keys"
+# Micro-batches after which a table's latest rows are written together.
+MERGE_AFTER = 50
 
 
 class KeyedTable:
@@ -45,18 +49,33 @@ class KeyedTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The latest row of every key."""
-        rows = spark.read.parquet(self.path)
+        return self._latest(spark).drop(BATCH, KEYS)
+
+    def _merged(self, spark: SparkSession) -> int:
+        """The last micro-batch that merged rows cover, or -1."""
+        found = [int(name) for name in folder_names(spark, f"{self.path}-merged")]
+        return max((n for n in found if path_exists(spark, f"{self.path}-merged/{n}/_SUCCESS")), default=-1)
+
+    def _latest(self, spark: SparkSession) -> DataFrame:
+        upto = self._merged(spark)
+        rows = spark.read.parquet(self.path).where(F.col(BATCH) > upto)
+        if upto >= 0:
+            rows = rows.unionByName(spark.read.parquet(f"{self.path}-merged/{upto}"))
         named = rows.select(KEYS).first()
         keys = named[0].split(",") if named else self.keys
         latest = Window.partitionBy(*keys).orderBy(F.desc(BATCH))
-        return rows.withColumn("_age", F.row_number().over(latest)).where("_age = 1").drop("_age", BATCH, KEYS)
-
-    def compact(self, spark: SparkSession, path: str) -> KeyedTable:
-        """Copy the latest rows to a new table at ``path``, which later micro-batches can go on from."""
-        last = spark.read.parquet(self.path).agg(F.max(BATCH)).first()[0] or 0
-        smaller = KeyedTable(path, self.keys)
-        smaller.upsert(self.read(spark), last)
-        return smaller
+        return rows.withColumn("_age", F.row_number().over(latest)).where("_age = 1").drop("_age")
+
+    def merge(self, spark: SparkSession, after: int = MERGE_AFTER) -> None:
+        """Once ``after`` micro-batches have come since the last time, write the latest rows together.
+
+        Readers then start from these and skip the micro-batches before, which
+        stay as they are, so a merge that fails changes nothing.
+        """
+        upto = self._merged(spark)
+        new = [n for n in (int(name.partition("=")[2]) for name in folder_names(spark, self.path) if name.startswith(BATCH)) if n > upto]
+        if len(new) >= after:
+            self._latest(spark).write.mode("overwrite").parquet(f"{self.path}-merged/{max(new)}")
 
     def writer(self, after: Callable[[DataFrame, int], None] | None = None):
         """A ``foreachBatch`` function storing each micro-batch (then calling ``after``)."""

@@ -90,8 +90,12 @@ def test_keyed_table_survives_an_interrupted_write(spark, work_dir):
     want = rows_of([("2026-03-01", "a", 1), ("2026-03-02", "a", 7), ("2026-03-02", "b", 3)])
     assert rows_of(table.read(spark).select("day", "k", "n").collect()) == want
     assert {f: open(f, "rb").read() for f in glob.glob(f"{path}/_batch=0/*.parquet")} == earlier
-    smaller = table.compact(spark, f"{path}-compact")
-    assert rows_of(smaller.read(spark).select("day", "k", "n").collect()) == want
+    table.merge(spark, after=2)
+    # Micro-batches that the merged rows cover are no longer read.
+    table.upsert(spark.createDataFrame([("2026-03-01", "a", 99)], schema), 0)
+    assert rows_of(table.read(spark).select("day", "k", "n").collect()) == want
+    table.upsert(spark.createDataFrame([("2026-03-01", "a", 5)], schema), 2)
+    assert sorted(r.n for r in table.read(spark).collect()) == [3, 5, 7]
 
 
 # The messages and records below are made up for the tests.
@@ -147,3 +151,16 @@ def test_repeated_messages_can_be_told_by_their_headers(spark):
 def test_null_messages_are_quarantined(spark):
     lines = spark.createDataFrame([(None, 0, 1, None)], schemas.AD_LINES)
     assert [tuple(r) for r in ads.corrupt_lines(lines).collect()] == [(0, 1, None, "empty")]
+
+
+def test_command_line_names_topic_run_and_database(monkeypatch):
+    from argparse import Namespace
+
+    from shoplens.__main__ import job_settings
+
+    monkeypatch.setenv("JDBC_PASSWORD", "made up")
+    none = dict.fromkeys(("jdbc_url", "jdbc_driver", "jdbc_user", "kafka_servers", "run_dir"))
+    assert not any(job_settings(Namespace(**none, topic="ads_log")).values())
+    found = job_settings(Namespace(jdbc_url="jdbc:x", jdbc_driver="a.B", jdbc_user="u", kafka_servers="h:9092", topic="t", run_dir="/r"))
+    assert found == {"jdbc_url": "jdbc:x", "jdbc_properties": {"driver": "a.B", "user": "u", "password": "made up"},
+                     "settings": StreamSettings("h:9092", "t", root="/r")}
