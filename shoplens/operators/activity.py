@@ -98,7 +98,7 @@ def hourly_action_counts(actions: DataFrame) -> DataFrame:
 
 def new_users_per_day(actions: DataFrame) -> DataFrame:
     """How many users act for the first time on each calendar day."""
-    first = (actions.where(valid_time("action_time"))
+    first = (actions.where(valid_time("action_time") & F.col("user_id").isNotNull())
              .groupBy("user_id").agg(F.min("action_time").alias("first_time")))
     return (first.groupBy(F.substring("first_time", 1, 10).alias("day"))
             .agg(F.count(F.lit(1)).alias("new_users")))
@@ -169,7 +169,8 @@ GROUP BY 1, 2, 3
 
 NEW_USERS_PER_DAY_SQL = f"""
 SELECT substr(first_time, 1, 10) AS day, count(*) AS new_users FROM (
-  SELECT user_id, min(action_time) AS first_time FROM user_visit_action WHERE {_VALID_TIME_SQL}
+  SELECT user_id, min(action_time) AS first_time FROM user_visit_action
+  WHERE user_id IS NOT NULL AND {_VALID_TIME_SQL}
   GROUP BY user_id) GROUP BY 1
 """
 

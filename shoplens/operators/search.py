@@ -46,10 +46,11 @@ def search_to_order_sessions(actions: DataFrame) -> DataFrame:
     when its latest order time is at least that first search time.  Both
     sides are reduced to one row per session (and keyword) before the join.
     """
-    firsts_raw = (actions.where(F.col("search_keyword").isNotNull())
-                  .groupBy("session_id", "search_keyword").agg(F.min("action_time").alias("t")))
-    firsts = (firsts_raw.withColumn("keyword", normalised_keyword("search_keyword"))
-              .where(F.col("keyword") != "")
+    searches = actions.where(F.col("search_keyword").isNotNull())
+    keywords = (searches.select("search_keyword").distinct()
+                .withColumn("keyword", normalised_keyword("search_keyword")).where(F.col("keyword") != ""))
+    firsts = (searches.groupBy("session_id", "search_keyword").agg(F.min("action_time").alias("t"))
+              .join(keywords, "search_keyword")
               .groupBy("session_id", "keyword").agg(F.min("t").alias("first_search")))
     last_order = (actions.where(F.col("order_category_ids").isNotNull())
                   .groupBy("session_id").agg(F.max("action_time").alias("last_order")))

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from shoplens import schemas
-from shoplens.functions.times import valid_date
 from shoplens.operators import quality
+from shoplens.sources.by_date import DAY, read_dates, replace_dates
 
-DAY = "filed_on"
+
+CHECKED_ACTION = StructType([*schemas.USER_VISIT_ACTION.fields, StructField("problem", StringType())])
 
 
 def ingest_actions(actions: DataFrame, users: DataFrame, cities: DataFrame, path: str) -> DataFrame:
@@ -20,23 +21,15 @@ def ingest_actions(actions: DataFrame, users: DataFrame, cities: DataFrame, path
     ``problem`` if it has one.  Clean and faulty actions of a date share a
     partition, so that one write replaces both, even when all of a date's
     actions have become faulty.  :func:`clean_actions` and
-    :func:`quarantined_actions` read them apart.
+    :func:`quarantined_actions` read them apart, as do the tables of
+    :func:`name_tables`.
 
     Returns per ``date`` of the delivery, whatever its text, the rows
     ``delivered``, and how many of them were ``repeats``, ``quarantined`` and
     ``loaded``.  Loading a delivery again changes nothing.
     """
-    spark = actions.sparkSession
     checked = quality.validate_actions(quality.actions_dedup(actions), users, cities)
-    # Texts that are no dates get a partition each too, under a name that a folder can have.
-    day = (F.when(valid_date("date"), F.col("date"))
-           .otherwise(F.coalesce(F.concat(F.lit("other-"), F.sha2("date", 256)), F.lit("none"))))
-    (checked.withColumn(DAY, day).hint("rebalance", DAY).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(DAY).parquet(path))
-
-    # One name per folder just written; only those are read back, however much the store holds.
-    days = [r[0] for r in actions.select(day).distinct().collect()]
-    stored = _store(spark, path).where(F.col(DAY).isin(days))
+    stored = replace_dates(checked.select(*CHECKED_ACTION.fieldNames()), path)
     fate = F.when(F.col("problem").isNull(), "loaded").otherwise("quarantined")
     rows = actions.select("date", F.lit("delivered").alias("fate")).union(stored.select("date", fate))
     counts = rows.groupBy("date").agg(*(F.count_if(F.col("fate") == f).alias(f) for f in ("delivered", "quarantined", "loaded")))
@@ -45,19 +38,27 @@ def ingest_actions(actions: DataFrame, users: DataFrame, cities: DataFrame, path
         "quarantined", "loaded")
 
 
-def _store(spark: SparkSession, path: str) -> DataFrame:
-    fields = [*schemas.USER_VISIT_ACTION.fields, StructField("problem", StringType()), StructField(DAY, StringType())]
-    return spark.read.schema(StructType(fields)).parquet(path)
-
-
 def clean_actions(spark: SparkSession, path: str) -> DataFrame:
     """The loaded actions of all deliveries; filter on ``filed_on`` to read only some dates."""
-    return _store(spark, path).where("problem is null").drop("problem")
+    return read_dates(spark, path, CHECKED_ACTION).where("problem is null").drop("problem")
 
 
 def quarantined_actions(spark: SparkSession, path: str) -> DataFrame:
     """The faulty actions of all deliveries, each with its problem."""
-    return _store(spark, path).where("problem is not null")
+    return read_dates(spark, path, CHECKED_ACTION).where("problem is not null")
+
+
+def name_tables(spark: SparkSession, path: str, database: str) -> None:
+    """Show the store as ``loaded_actions`` and ``faulty_actions`` of ``database``, for jobs that read the catalog."""
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in CHECKED_ACTION)
+    spark.sql(f"DROP TABLE IF EXISTS {database}.ingested_actions")
+    spark.sql(f"CREATE TABLE {database}.ingested_actions ({fields}, {DAY} string) USING parquet "
+              f"PARTITIONED BY ({DAY}) LOCATION '{path}'")
+    spark.sql(f"MSCK REPAIR TABLE {database}.ingested_actions")
+    columns = ", ".join(f"`{c}`" for c in (*schemas.ACTION_COLUMNS, DAY))
+    for name, rows in (("loaded_actions", f"{columns} FROM {database}.ingested_actions WHERE problem IS NULL"),
+                       ("faulty_actions", f"{columns}, problem FROM {database}.ingested_actions WHERE problem IS NOT NULL")):
+        spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT {rows}")
 
 
 ACTIONS_INGEST_RUN_SQL = f"""

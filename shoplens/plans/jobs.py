@@ -470,10 +470,12 @@ def validate_actions(spark, base):
 
 
 def actions_ingest_run(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
-    """Load the action log as one delivery into the store at ``store`` (by default a new one)."""
+    """Load the action log as one delivery; tables loaded_actions and faulty_actions of shop_warehouse show all deliveries."""
     t = _tables(spark, base)
-    store = store or fresh_path(spark, "shoplens", "ingested")
-    return ingest.ingest_actions(t.actions(), t.users(), t.cities(), store)
+    store = store or f"{shared_work_dir(spark)}/shoplens/ingested_actions"
+    counts = keep(ingest.ingest_actions(t.actions(), t.users(), t.cities(), store))
+    ingest.name_tables(spark, store, _database(spark, "shop_warehouse"))
+    return counts
 
 
 def blacklist_add(spark, base):

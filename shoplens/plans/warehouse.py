@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shoplens import schemas
 from shoplens.operators.ads import blacklist_add
 from shoplens.sources import ShopTables
+from shoplens.sources.by_date import replace_dates
 from shoplens.sources.sinks import ensure_database, replace_table, truncate_load
 
 WAREHOUSE_TABLES = ("user_visit_action", "user_info", "city_info", "product_info")
@@ -38,21 +39,13 @@ def warehouse_load(tables: ShopTables, database: str, location: str | None = Non
 
 
 def actions_partition_overwrite(actions: DataFrame, path: str) -> DataFrame:
-    """Write a batch of actions into a table partitioned by ``date`` at ``path``.
+    """Write a batch of actions into the table at ``path``, which is partitioned by date.
 
-    Only the partitions of dates present in the batch are replaced (dynamic
-    partition overwrite); other dates keep their rows.  Writing the same
-    batch twice gives the same table.  Returns per batch date the row count
-    read back from the written partitions.
+    Only the dates present in the batch are replaced; other dates keep their
+    rows.  Writing the same batch twice gives the same table.  Returns per
+    batch date the row count read back from the table.
     """
-    spark = actions.sparkSession
-    batch = actions.select(*schemas.ACTION_COLUMNS)
-    (batch.hint("rebalance", "date").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("date").parquet(path))
-    written = spark.read.schema(schemas.USER_VISIT_ACTION).parquet(path)
-    dates = batch.select("date").distinct()
-    return (written.join(dates, "date", "left_semi")
+    return (replace_dates(actions.select(*schemas.ACTION_COLUMNS), path)
             .groupBy("date").agg(F.count(F.lit(1)).alias("row_count")))
 
 

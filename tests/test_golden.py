@@ -7,7 +7,7 @@ from shoplens import schemas
 from shoplens.functions.actions import id_tokens
 from shoplens.functions.text import percent_text
 from shoplens.functions.times import epoch_ms_day
-from shoplens.operators import ads, areas, categories, pages
+from shoplens.operators import activity, ads, areas, categories, pages
 from shoplens.operators.conditions import Condition, conditioned_log, filter_attributes
 from tests.golden import frames
 
@@ -157,3 +157,28 @@ def test_blacklist_add_idempotent(spark):
     assert sorted(r.user_id for r in once.collect()) == ["007", "101", "102"]
     twice = ads.blacklist_add(once, requests)
     assert sorted(r.user_id for r in twice.collect()) == ["007", "101", "102"]
+
+
+def test_attribute_lists(spark):
+    """Each list alone, then all of them; rows are told by session and time."""
+    actions, users, _ = frames(spark)
+
+    def kept(**lists):
+        found = filter_attributes(actions, users, Condition(**lists)).collect()
+        return sorted((r.session_id, r.action_time[-2:]) for r in found)
+
+    s1 = [("s1", f"0{k}") for k in range(5)]
+    s2 = [("s2", "00"), ("s2", "01"), ("s2", "02"), ("s2", "02")]
+    assert kept(professionals=("student", "Engineer")) == s2  # case counts
+    assert kept(genders=("F",), professionals=("engineer",)) == [*s1, ("s5", "00"), ("s5", "01")]
+    assert kept(cities=(3, 4)) == [("s2", "02"), ("s2", "02"), ("s3", "00"), ("s5", "00")]
+    assert kept(keywords=("kw",)) == [("s1", "00")] and kept(keywords=("KW",)) == []
+    assert kept(category_ids=("4", "1")) == [("s1", "01"), ("s1", "02"), ("s1", "03"), ("s2", "00"), ("s2", "02"), ("s3", "00")]
+    assert kept(professionals=("engineer",), genders=("F",), cities=(1,), category_ids=("2",)) == [("s1", "03"), ("s1", "04")]
+
+
+def test_users_without_id_are_not_new(spark):
+    actions, _, _ = frames(spark)
+    nobody = actions.limit(1).withColumn("user_id", F.lit(None).cast("long"))
+    count = lambda df: {r.day: r.new_users for r in activity.new_users_per_day(df).collect()}
+    assert count(actions.union(nobody)) == count(actions)

@@ -101,6 +101,18 @@ def test_partition_overwrite_keeps_other_dates(spark, work_dir):
     assert total == actions.count()
 
 
+def test_dates_that_are_none_are_replaced_apart(spark, work_dir):
+    from shoplens.plans.warehouse import actions_partition_overwrite
+
+    one = ShopTables(spark, f"{data_dir()}/sf0.001").actions().limit(3)
+    filed = lambda date, n: one.limit(n).withColumn("date", F.lit(date).cast("string"))
+    path = f"{work_dir}/by-date-{uuid.uuid4().hex}"
+    write = lambda df: {r.date: r.row_count for r in actions_partition_overwrite(df, path).collect()}
+    assert write(filed(None, 1).union(filed("", 2)).union(filed("a/b", 3))) == {None: 1, "": 2, "a/b": 3}
+    assert write(filed("", 1).union(filed("2026-03-02", 2))) == {"": 1, "2026-03-02": 2}
+    assert spark.read.schema(schemas.USER_VISIT_ACTION).parquet(path).count() == 1 + 1 + 3 + 2
+
+
 def test_warehouse_load_fails_on_missing_column(spark, work_dir):
     import pytest
 
