@@ -162,6 +162,16 @@ def _word_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              ["word", "n"])
 
 
+def _frequent(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    """The words of each slice that occur at least ``least`` times, with their counts."""
+    for batch in batches:
+        rows = [(np.frombuffer(words, np.uint64), np.frombuffer(counts, np.int64)) for words, counts in
+                zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())]
+        yield pa.RecordBatch.from_arrays([pa.array([words[counts >= least].tobytes() for words, counts in rows], pa.binary()),
+                                          pa.array([counts[counts >= least].tobytes() for _, counts in rows], pa.binary())],
+                                         ["words", "counts"])
+
+
 class Model:
     """What the workers need: totals, exact counts of frequent words and a share of the filter."""
 
@@ -275,10 +285,13 @@ def score_documents(docs: DataFrame, held_out: Column, id_column: str = "doc_id"
         if above > FREQUENT_WORDS:
             least = row["n"] + 1
             break
-    frequent = words.where(F.col("n") >= least).toPandas()
-    keys = frequent["word"].to_numpy(np.int64).view(np.uint64)
+    # They come as arrays; a row for each would take many times the memory.
+    frequent = slices.select("words", "counts").mapInArrow(
+        partial(_frequent, least=least), "words binary, counts binary").collect()
+    keys = np.frombuffer(b"".join(r["words"] for r in frequent), np.uint64)
     order = np.argsort(keys)
-    keys, counts = keys[order], frequent["n"].to_numpy(np.int64)[order]
+    keys, counts = keys[order], np.frombuffer(b"".join(r["counts"] for r in frequent), np.int64)[order]
+    del frequent
 
     passes: list[dict[int, int]] = [{}]
     for row in slices.select("slice", "bytes").orderBy("slice").toLocalIterator():
