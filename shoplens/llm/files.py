@@ -24,6 +24,13 @@ def write_file(folder: str, suffix: str, *parts: bytes) -> str:
     return name
 
 
+def read_file(folder: str, name: str) -> bytes:
+    """The content of a file that :func:`write_file` wrote."""
+    store, path = fs.FileSystem.from_uri(folder)
+    with store.open_input_stream(f"{path}/{name}", compression=None) as data:
+        return data.read()
+
+
 def read_files(spark: SparkSession, folder: str, names: DataFrame) -> DataFrame:
     """(name, content) of the files under ``folder`` that ``names`` lists in its column ``name``."""
     found = spark.read.format("binaryFile").load(folder).selectExpr("element_at(split(path, '/'), -1) AS name", "content")

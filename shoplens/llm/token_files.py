@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplens.llm.files import read_files, write_file
+from shoplens.llm.files import read_file, write_file
 from shoplens.llm.huffman import SEGMENT, Decoder, Encoder, code_lengths
 from shoplens.llm.store import keep
 from shoplens.llm.tokens import text_encoder, tokenizer_path
@@ -34,6 +34,7 @@ MAGIC = b"TOKENS1\n"
 END_ID = 0
 TOKENS_PER_TASK = 8 << 20
 FILE_BYTES = 16 << 20
+RUN_TOKENS = 1 << 20
 
 
 def _tokenise(batches: Iterator[pa.RecordBatch], path: str, end_id: int) -> Iterator[pa.RecordBatch]:
@@ -92,7 +93,7 @@ def _write(batches: Iterator[pa.RecordBatch], folder: str, lengths) -> Iterator[
         return result
 
     size = 0
-    for batch in batches:
+    for batch in _encode(batches, lengths):
         for row in zip(*(c.to_pylist() for c in batch.columns)):
             rows.append(row)
             size += len(row[3])
@@ -103,40 +104,46 @@ def _write(batches: Iterator[pa.RecordBatch], folder: str, lengths) -> Iterator[
         yield flush()
 
 
-def read_token_file(content: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Document ids, their numbers of tokens, and all token ids of a file in order."""
+def read_token_file(content: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """A file's documents in order, in runs of about a million tokens: their ids, numbers of tokens, and token ids."""
     if content[:len(MAGIC)] != MAGIC:
         raise ValueError("not a token file")
     at = len(MAGIC) + 48
     n_code, n_docs, n_segments, n_payload = struct.unpack_from("<4Q", content, len(MAGIC))
-    lengths = np.frombuffer(zlib.decompress(content[at:at + n_code]), np.uint8)
+    decoder = Decoder(np.frombuffer(zlib.decompress(content[at:at + n_code]), np.uint8))
     at += n_code
     ids = np.frombuffer(content, "<i8", n_docs, at)
     counts = np.frombuffer(content, "<u8", n_docs, at + 8 * n_docs).astype(np.int64)
     bits = np.frombuffer(content, "<u2", n_segments, at + 16 * n_docs).astype(np.int64)
     payload = np.frombuffer(content, np.uint8, n_payload, at + 16 * n_docs + 2 * n_segments)
     per_doc = -(-counts // SEGMENT)
-    last = np.cumsum(per_doc) - 1
+    after = np.cumsum(per_doc)
     sizes = np.full(n_segments, SEGMENT)
-    sizes[last] = counts - (per_doc - 1) * SEGMENT
+    sizes[after - 1] = counts - (per_doc - 1) * SEGMENT
     # A document ends on a whole byte: the padding belongs to its last segment.
-    ends = np.cumsum(bits)
-    used = np.diff(np.append(0, ends[last]))
-    room = bits.copy()
-    room[last] += -used % 8
-    return ids, counts, Decoder(lengths).decode(payload, np.cumsum(room) - room, sizes)
-
-
-def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for name, content in zip(batch.column("name").to_pylist(), batch.column("content").to_pylist()):
-            ids, counts, tokens = read_token_file(content)
+    used = np.diff(np.append(0, np.cumsum(bits)[after - 1]))
+    bits[after - 1] += -used % 8
+    starts = np.append(0, np.cumsum(bits))
+    run = (np.cumsum(counts) - counts) // RUN_TOKENS
+    cuts = [*np.flatnonzero(np.append(True, run[1:] != run[:-1])).tolist(), n_docs]
+    for a, b in zip(cuts, cuts[1:]):
+        first, last = after[a] - per_doc[a], after[b - 1]
+        here = starts[first:last + 1] - starts[first]
+        yield ids[a:b], counts[a:b], decoder.decode(
+            payload[starts[first] // 8:starts[last] // 8], here[:-1], sizes[first:last])
+
+
+def _read(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    for name in (name for batch in batches for name in batch.column(0).to_pylist()):
+        before = 0
+        for ids, counts, tokens in read_token_file(read_file(folder, name)):
             ends = np.cumsum(counts)
-            data = memoryview(tokens.astype("<u4").tobytes())
+            data = memoryview(tokens.astype("<u4", copy=False)).cast("B")
             crc = [zlib.crc32(data[4 * a:4 * b]) for a, b in zip((ends - counts).tolist(), ends.tolist())]
-            yield pa.RecordBatch.from_arrays([pa.array([name] * len(ids)), pa.array(ids), pa.array(ends - counts),
+            yield pa.RecordBatch.from_arrays([pa.array([name] * len(ids)), pa.array(ids), pa.array(before + ends - counts),
                                               pa.array(counts), pa.array(crc, pa.int64())],
                                              ["name", "id", "offset", "n_tokens", "ids_crc32"])
+            before += int(ends[-1])
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None, id_column: str = "doc_id",
@@ -164,8 +171,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
     tasks = max(1, int(total.sum()) // TOKENS_PER_TASK)
     # Dealt out before they are coded: range partitioning reads its input twice.
     ordered = tokens.repartitionByRange(tasks, "id").sortWithinPartitions("id", "tokens")
-    coded = ordered.mapInArrow(partial(_encode, lengths=lengths), "id long, n_tokens long, segments binary, payload binary")
-    files = keep(coded.mapInArrow(partial(_write, folder=folder, lengths=lengths),
+    files = keep(ordered.mapInArrow(partial(_write, folder=folder, lengths=lengths),
                                     "task long, number long, name string, tokens long"))
     earlier = Window.orderBy("task", "number").rowsBetween(Window.unboundedPreceding, -1)
     return files.select("name", "tokens", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("start"))
@@ -173,8 +179,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
 
 def read_token_files(spark: SparkSession, folder: str, files: DataFrame) -> DataFrame:
     """Decode files: a row per document with its ``start`` among all ids, number of ids and their CRC-32."""
-    rows = read_files(spark, folder, files).mapInArrow(
-        _read, "name string, id long, offset long, n_tokens long, ids_crc32 long")
+    # Tasks open the files themselves, one after the other, so that none holds several.
+    names = files.select("name").repartition(max(1, files.count()), "name")
+    rows = names.mapInArrow(
+        partial(_read, folder=folder), "name string, id long, offset long, n_tokens long, ids_crc32 long")
     return rows.join(files, "name").select("id", (F.col("start") + F.col("offset")).alias("start"), "n_tokens", "ids_crc32")
 
 

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from shoplens.llm import html_extract, huffman, token_files, tokens, warc
+from shoplens.llm import files, html_extract, huffman, token_files, tokens, warc
 from shoplens.session import fresh_path
 
 TEXTS = [(3, "One  two\n three, four's"), (1, "naïve – ünïcode <|endoftext|> x"), (2, None), (5, ""), (5, " lead and trail "),
@@ -17,8 +17,8 @@ TEXTS = [(3, "One  two\n three, four's"), (1, "naïve – ünïcode <|endoftext|
 def test_token_files_hold_the_ids_of_the_tokenizer(spark):
     docs = spark.createDataFrame([(i, t, 0) for i, t in TEXTS], "doc_id long, text string, tokens int")
     folder = fresh_path(spark, "token-files")
-    files = token_files.write_token_files(docs, folder)
-    got = [tuple(r) for r in token_files.read_token_files(spark, folder, files).orderBy("start").collect()]
+    written = token_files.write_token_files(docs, folder)
+    got = [tuple(r) for r in token_files.read_token_files(spark, folder, written).orderBy("start").collect()]
     plain = Tokenizer.from_file(tokens.tokenizer_path())
     ids = {}
     for i, t in TEXTS:
@@ -32,6 +32,19 @@ def test_token_files_hold_the_ids_of_the_tokenizer(spark):
     assert got == want
 
 
+def test_token_files_read_the_same_in_short_runs(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, f"text {i} " * (i % 7 * 60)) for i in range(80)], "doc_id long, text string")
+    folder = fresh_path(spark, "token-files")
+    name = token_files.write_token_files(docs, folder).first()["name"]
+    content = files.read_file(folder, name)
+    whole = list(token_files.read_token_file(content))
+    monkeypatch.setattr(token_files, "RUN_TOKENS", 500)
+    runs = list(token_files.read_token_file(content))
+    assert len(whole) == 1 < len(runs)
+    for one, parts in zip(whole[0], zip(*runs)):
+        assert (one == np.concatenate(parts)).all()
+
+
 @pytest.mark.parametrize("limit", [4, 8, 20])
 def test_huffman_lengths_are_valid_and_decode(limit):
     counts = np.array([0, 1, 1, 2, 3, 5, 8, 13, 21, 34, 0, 1000])
@@ -50,9 +63,9 @@ def test_archives_round_trip_and_damage_shows(spark):
     rows = [(1, "http://a/ b", "<p>é</p>", 0), (2, None, "<p>é</p>", 0), (7, "http://c", "<p>é</p>", 0), (3, "x", None, 0),
             (4, "y", "", 0), (5, "z", "other\r\n\r\nWARC/1.1", 0)]
     folder = fresh_path(spark, "warc")
-    files = warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string, digest int"), folder)
+    written = warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string, digest int"), folder)
     got = {r.page_id: (r.payload_bytes, r.payload_digest, r.record_type, r.refers_to)
-           for r in warc.read_archives(spark, folder, files).collect()}
+           for r in warc.read_archives(spark, folder, written).collect()}
     same, empty, other = (warc.digest(x) for x in ("<p>é</p>".encode(), b"", b"other\r\n\r\nWARC/1.1"))
     assert got == {1: (9, same, "revisit", 7), 2: (9, same, "revisit", 7), 7: (9, same, "response", None),
                    3: (0, empty, "revisit", 4), 4: (0, empty, "response", None), 5: (17, other, "response", None)}
