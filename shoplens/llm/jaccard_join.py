@@ -235,10 +235,14 @@ def near_duplicate_components(docs: DataFrame, id_column: str = "doc_id", text_c
     classes = keep(rows.where("n_shingles > 0").groupBy("name").agg(
         F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), *(F.first(b).alias(b) for b in _BITS)))
     bucket = Window.partitionBy("signature")
+    # Sets alike share many signatures.  Buckets with the same members become one, named by them; should two others get
+    # the same name, their members only meet as well.
+    members = F.sum(F.xxhash64("name").bitwiseAND(F.lit((1 << 40) - 1)).cast("double")).over(bucket)
     buckets = keep(
         texts.select("text").mapInArrow(partial(_index, size=shingle_words, costs=costs), "signature long, name long")
-        .select("signature", "name", F.min("name").over(bucket).alias("pivot"), F.max("name").over(bucket).alias("last"))
-        .where("pivot < last").select("signature", "name", "pivot"))
+        .select("name", F.min("name").over(bucket).alias("pivot"), F.max("name").over(bucket).alias("last"),
+                members.alias("members"))
+        .where("pivot < last").select(F.xxhash64("pivot", "last", "members").alias("signature"), "name", "pivot").distinct())
 
     # Every member against one member of its bucket.
     stars = buckets.where("name != pivot").select(F.col("pivot").alias("a"), F.col("name").alias("b")).distinct()
