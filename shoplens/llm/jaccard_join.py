@@ -154,18 +154,27 @@ def _index(batches: Iterator[pa.RecordBatch], size: int, costs) -> Iterator[pa.R
                                                  ["signature", "name"])
 
 
+def pack_set(shingles: np.ndarray) -> bytes:
+    """A sorted set as the steps between its members, like bytes together: the high ones are zeros, which compress well."""
+    return np.diff(shingles, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpack_set(packed: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(packed, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel(), dtype=np.uint64)
+
+
 def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = [shingle_set(t, size) for t in batch.column(0).to_pylist()]
         yield pa.RecordBatch.from_arrays([pa.array([set_name(s) for s in sets], pa.int64()),
-                                          pa.array([s.tobytes() for s in sets], pa.binary())], ["name", "shingles"])
+                                          pa.array([pack_set(s) for s in sets], pa.binary())], ["name", "shingles"])
 
 
 def _verify(batches: Iterator[pa.RecordBatch], threshold: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         linked = []
         for a, b in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-            x, y = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
+            x, y = unpack_set(a), unpack_set(b)
             shared = len(np.intersect1d(x, y, assume_unique=True))
             linked.append(100 * shared >= threshold * (len(x) + len(y) - shared))
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(linked, pa.bool_()))
@@ -237,11 +246,11 @@ def near_duplicate_components(docs: DataFrame, id_column: str = "doc_id", text_c
     bucket = Window.partitionBy("signature")
     # Sets alike share many signatures.  Buckets with the same members become one, named by them; should two others get
     # the same name, their members only meet as well.
-    members = F.sum(F.xxhash64("name").bitwiseAND(F.lit((1 << 40) - 1)).cast("double")).over(bucket)
+    members = [f("name").over(bucket) for f in (F.bit_xor, F.count)]
     buckets = keep(
         texts.select("text").mapInArrow(partial(_index, size=shingle_words, costs=costs), "signature long, name long")
         .select("name", F.min("name").over(bucket).alias("pivot"), F.max("name").over(bucket).alias("last"),
-                members.alias("members"))
+                F.xxhash64(*members).alias("members"))
         .where("pivot < last").select(F.xxhash64("pivot", "last", "members").alias("signature"), "name", "pivot").distinct())
 
     # Every member against one member of its bucket.

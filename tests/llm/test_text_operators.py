@@ -61,6 +61,12 @@ def test_near_duplicates_equal_brute_force(docs, texts):
     assert sorted(got) == sorted((i, len(s), root[i]) for i, s in with_id)
 
 
+@pytest.mark.parametrize("n", [0, 1, 5, 3000])
+def test_packed_sets_round_trip(n):
+    shingles = np.unique(np.random.default_rng(n).integers(0, 1 << 64, n, dtype=np.uint64))
+    assert np.array_equal(jaccard_join.unpack_set(jaccard_join.pack_set(shingles)), shingles)
+
+
 @pytest.mark.parametrize("seed", range(30))
 def test_linked_sets_share_a_signature(seed):
     rng = np.random.default_rng(seed)
