@@ -25,6 +25,8 @@ SKIPPED_NAMES = set("ad ads advert adverts advertisement advertising banner brea
                     "consent cookie cookies disqus footer header masthead menu modal nav navbar navigation newsletter "
                     "notice notices pagination pager popup promo promotion related replies share sharing sidebar "
                     "social sponsor sponsored subscribe toolbar widget".split())
+# Those of them whose elements hold links and labels, not sentences: a "share-price" with a sentence is none.
+LINK_NAMES = set("breadcrumb breadcrumbs menu nav navbar navigation pager pagination share sharing social toolbar".split())
 # Words that add nothing to such a name: a "comment-list" is comments.
 NEUTRAL_NAMES = set("area block box container item list section thread wrap wrapper".split())
 CONTAINERS = set("body main article section div td".split())
@@ -82,6 +84,12 @@ def _marked(names: str) -> str | None:
     return found
 
 
+@lru_cache(1 << 14)
+def _names_links(doubt: str) -> bool:
+    found = SKIPPED_NAMES.intersection(re.split(r"[^a-z]+", doubt))
+    return bool(found) and found <= LINK_NAMES
+
+
 class PageText(HTMLParser):
     """The text blocks of a page outside skipped elements, each with the paths of the containers around it.
 
@@ -91,7 +99,9 @@ class PageText(HTMLParser):
 
     A form, or an element with a listed word as part of a longer name (such as
     "has-sidebar"), is skipped only if its text agrees: it stays if elements of
-    that name hold the headline or half of the page's prose.
+    that name hold the headline or half of the page's prose.  Names that stand
+    for links, such as "share-price", also stay if most of their text is
+    sentences.
     """
 
     def __init__(self, html: str):
@@ -124,11 +134,15 @@ class PageText(HTMLParser):
         if not any(b.doubts for b in self.blocks):
             return
         total = sum(len(b.text) for b in self.blocks if b.prose)
-        held = Counter()
+        held, length, sentences = Counter(), Counter(), Counter()
         for block in self.blocks:
-            for doubt in set(block.doubts) if block.prose else ():
-                held[doubt] += total if block.headline else len(block.text)
-        self.blocks = [b for b in self.blocks if all(2 * held[d] >= total > 0 for d in b.doubts)]
+            for doubt in set(block.doubts):
+                length[doubt] += len(block.text)
+                if block.prose:
+                    held[doubt] += total if block.headline else len(block.text)
+                    sentences[doubt] += len(block.text) if len(block.text) >= 40 and block.text[-1] in ".!?…。！？" else 0
+        agreed = {d for d in length if 2 * held[d] >= total > 0 or _names_links(d) and 2 * sentences[d] > length[d]}
+        self.blocks = [b for b in self.blocks if agreed.issuperset(b.doubts)]
 
     def _end_implied(self, ends: set[str], limits: set[str] | tuple) -> None:
         cut = None
@@ -151,9 +165,12 @@ class PageText(HTMLParser):
                 self._end_implied(IMPLIED_ENDS[tag], LIMITS.get(tag, ()))
         if tag == "br":
             self._text.append(" ")
-        if tag in VOID_TAGS or tag in INLINE_TAGS and not attrs:
+        if tag in VOID_TAGS:
             return
         outer = self._open[-1] if self._open else Element("", None, False, False, ())
+        if tag in INLINE_TAGS and not attrs:  # open all the same, so that its end closes no other element
+            self._open.append(outer._replace(tag=tag, path=None))
+            return
         skipped, doubts = outer.skipped or tag in SKIPPED_TAGS, outer.doubts
         if not skipped and tag not in ("html", "body"):
             names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()

@@ -20,15 +20,20 @@ from pyspark.sql import functions as F
 NOTICES = {
     "MIT": ("Released under the MIT License.",
             "Licensed under the MIT License.",
+            "MIT License (MIT)",
+            "MIT License Copyright (c)",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
             "documentation files (the \"Software\"), to deal in the Software without restriction, including without "
             "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
             "Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:"),
     "Apache-2.0": ("Licensed under the Apache License, Version 2.0.",
+                   "Licensed under Apache 2.0.",
                    "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
                    "compliance with the License. You may obtain a copy of the License at "
                    "http://www.apache.org/licenses/LICENSE-2.0"),
-    "BSD-3-Clause": ("Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
+    "BSD-2-Clause": ("BSD 2-Clause License",),
+    "BSD-3-Clause": ("BSD 3-Clause License",
+                     "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
                      "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
                      "that the following conditions are met:"),
     "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
@@ -51,6 +56,8 @@ CC_VERSIONS = {"4.0": "International", "3.0": "Unported", "2.5": "Generic", "2.0
 # Words that tell one licence from another with otherwise the same notice.
 FAMILIES = set("mit isc apache mozilla eclipse boost gpl lgpl agpl lesser library affero cc0 sa nc nd sharealike "
                "noncommercial noderivatives noderivs bsd zlib unlicense artistic ofl ncsa gfdl mpl epl bsl".split())
+# Words that deny a notice when they stand just before it; "isn't" is read as "isn" and "t".
+DENIALS = set("not never no nor cannot isn wasn aren weren".split())
 # Longer templates differ enough in their wording, and number their clauses.
 NOTICE_WORDS = 80
 LEAST_DICE = 0.8
@@ -143,17 +150,19 @@ class LicenceScan:
                 if best and start > best.end:
                     found.append(best)
                     best = None
-                if dice >= self.least and (best is None or dice > best.dice) and self._agrees(template, words[start:end + 2]):
+                if dice >= self.least and (best is None or dice > best.dice) and self._agrees(template, words, start, end + 2):
                     best = Match(2 * len(held) - len(template.pairs), dice, template.name, start, end, bool(template.marks and template.marks[1]))
             if best:
                 found.append(best)
         return found
 
     @staticmethod
-    def _agrees(template: Template, passage: list[str]) -> bool:
+    def _agrees(template: Template, words: list[str], start: int, end: int) -> bool:
         if template.marks is None:
             return True
-        families, numbers = marks(passage)
+        if DENIALS.intersection(words[max(0, start - 3):start]):
+            return False
+        families, numbers = marks(words[start:end])
         return families == template.marks[0] and numbers >= template.marks[1]
 
     def scan(self, text: str | None) -> list[dict]:

@@ -110,6 +110,12 @@ def test_nested_articles_keep_headline_and_lead(spark):
     ('<div><p class="ad">Not this.<p>The story.<p>Its end.</div>', "The story.\nIts end."),
     ('<ul><li class="ad">Not this.<li>One item.<li>Two items.</ul>', "One item.\nTwo items."),
     ('<table><tr><td class="menu">Not this.<td>One cell.<tr><td>Next row.</table>', "One cell.\nNext row."),
+    ('<p>The story. <span class="ad">Buy <span>now</span> cheap</span> Its end.</p>', "The story. Its end."),
+    ('<article><p>' + "The story is long. " * 9 + '</p><div class="share-price">The share price rose by four percent to 12.40 euros.'
+     '</div><div class="share-tools"><a href="/t">Post it</a> <a href="/m">Mail it</a></div></article>',
+     ("The story is long. " * 9).strip() + "\nThe share price rose by four percent to 12.40 euros."),
+    ('<article><p>' + "The story is long. " * 9 + '</p><div class="reader-comments">A reader says something that is rather long.'
+     '</div></article>', ("The story is long. " * 9).strip()),
     ('<ul><li>Outer item.<ul><li class="ad">Not this.</ul>More of it.</ul>', "Outer item.\nMore of it."),
 ])
 def test_names_and_omitted_end_tags_do_not_cut_articles(html, text):

@@ -227,6 +227,12 @@ def test_licence_notices_are_found(spark):
     ("Copyright 2020 Jane Doe. Released under the MIT License.", ["MIT"]),
     ("We wrote this for fun, and it is licensed under the Apache License, Version 2.0, as all our work.", ["Apache-2.0"]),
     ("Licensed under CC BY-SA 4.0.", ["CC-BY-SA-4.0"]),
+    ("The MIT License (MIT)", ["MIT"]),
+    ("Licensed under Apache 2.0.", ["Apache-2.0"]),
+    ("BSD 3-Clause License", ["BSD-3-Clause"]),
+    ("BSD 2-Clause License", ["BSD-2-Clause"]),
+    ("This is not released under the MIT License.", []),
+    ("It isn't licensed under the Apache License, Version 2.0.", []),
     *((licences.known_templates()[name][3], [name]) for name in ("GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0")),
     *((" ".join(texts[-2].split()), [name]) for name, texts in licences.known_templates().items() if len(texts[-2]) > 600),
 ])
