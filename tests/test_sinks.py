@@ -1,7 +1,10 @@
 """Report tables: truncate-load keeps the definition, replace recreates; JDBC on embedded Derby."""
 
+import glob
+import time
 import uuid
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +13,7 @@ from shoplens.plans import jobs, offline
 from shoplens.plans.jobs import STANDARD_CONDITION
 from shoplens.plans.warehouse import merge_into_blacklist
 from shoplens.sources import ShopTables
-from shoplens.sources.sinks import ReportSink, ensure_database
+from shoplens.sources.sinks import ReportSink, ensure_database, write_split
 from tests.conftest import data_dir
 from tests.helpers import rows_of
 
@@ -170,3 +173,21 @@ def test_registered_tables_show_files_added_later(spark, work_dir):
     before = register_tables(spark, base, "source_test", ("city_info",)).cities().count()
     rows.write.mode("append").parquet(f"{base}/city_info.parquet")
     assert register_tables(spark, base, "source_test", ("city_info",)).cities().count() == 2 * before
+
+
+def test_split_write_starts_before_all_rows_are_there(spark, tmp_path):
+    path = str(tmp_path / "split")
+
+    def late_last_row(batches):
+        yield pa.record_batch({"way": ["a", "b"] * 50_000, "n": list(range(100_000))})
+        end = time.time() + 10
+        while not (begun := glob.glob(f"{path}/**/way=b", recursive=True)) and time.time() < end:
+            time.sleep(0.1)
+        yield pa.record_batch({"way": ["b"], "n": [-1 if begun else -2]})
+
+    before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    write_split(spark.range(1, numPartitions=1).mapInArrow(late_last_row, "way string, n long"), "way", 2, path)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
+    found = spark.read.parquet(path)
+    assert {r.way: (r.rows, r.least) for r in found.groupBy("way").agg(
+        F.count("*").alias("rows"), F.min("n").alias("least")).collect()} == {"a": (50_000, 0), "b": (50_001, -1)}
