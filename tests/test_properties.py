@@ -199,6 +199,23 @@ def test_recommendations_equal_brute_force_over_all_products(tables):
     assert set(got.product_id) <= catalogue
 
 
+def test_only_products_that_can_be_recommended_are_scored(spark):
+    from shoplens.operators import models
+
+    # Made up: six categories of five products, some with equal standing.
+    chances = [(u, str(c), (1 + (u * 7 + c * 5) % 6) / 8) for u in range(4) for c in range(6)]
+    shares = [(f"{c}-{p}", str(c), (1 + p * c % 4) / 16) for c in range(6) for p in range(5)]
+    propensity = spark.createDataFrame(chances, "user_id long, category_id string, propensity double")
+    standing = spark.createDataFrame(shares, "product_id string, category_id string, standing double")
+    want = [(u, p, i) for u in range(4) for i, (_, p) in enumerate(sorted(
+        (-chance * share, p) for v, c, chance in chances if v == u for p, d, share in shares if c == d)[:3], 1)]
+    got = models.recommend(propensity, standing, 3).select("user_id", "product_id", "rank").collect()
+    assert sorted(map(tuple, got)) == sorted(want)
+    one = propensity.where("user_id = 0").withColumn("propensity", F.col("category_id").cast("double") + 1)
+    even = standing.withColumn("standing", F.lit(0.2))
+    assert models.candidate_products(one, even, 3).count() == 3 + 2 + 1
+
+
 def test_pay_prediction_beats_chance_on_held_out_days(tables):
     from shoplens.operators import models
 
