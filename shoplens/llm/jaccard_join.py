@@ -13,8 +13,9 @@ neighbourhood instead, as their segments would hold a shingle or two.
 
 Candidates sharing a segment are never expanded into all pairs.  Each is first
 compared with one member of its bucket; only members left in different
-components then meet, behind exact bounds on size and on differing bits of two
-small parity bitmaps.  Whatever passes is verified on the full sets.
+components then meet, in the largest bucket they share, behind exact bounds on
+size and on differing bits of two small parity bitmaps.  Large sets have a
+larger bitmap besides.  Whatever passes is verified on the full sets.
 """
 
 from __future__ import annotations
@@ -37,8 +38,10 @@ SHINGLE_WORDS = 5
 THRESHOLD = 75
 COST_CELLS = 1 << 20
 _BLOCK = 1 << 14
-_BITS = [f"bits{i}" for i in range(8)]
+PARITY_BITS = [f"bits{i}" for i in range(8)]
 _SEGMENTS_PER_SHINGLE = 0.6
+# Buckets by which two sets know where they have met; beyond them, a pair may come up more than once.
+_LARGEST = 8
 
 
 def shingle_set(text: str | None, size: int = SHINGLE_WORDS) -> np.ndarray:
@@ -46,7 +49,7 @@ def shingle_set(text: str | None, size: int = SHINGLE_WORDS) -> np.ndarray:
     return np.unique(windows(word_hashes(encode(text)), size))
 
 
-def _parity(shingles: np.ndarray) -> np.ndarray:
+def parity(shingles: np.ndarray) -> np.ndarray:
     """512 bits, each the parity of the shingles that fall on it.
 
     Every differing shingle flips one bit, so two sets differ in at least as
@@ -56,6 +59,23 @@ def _parity(shingles: np.ndarray) -> np.ndarray:
     return np.packbits((cells & 1).astype(np.uint8)).view(np.int64)
 
 
+def sketch(shingles: np.ndarray) -> bytes | None:
+    """Parities as above, on at least two bits for each shingle; none for a set that the 512 bits describe as well."""
+    if len(shingles) <= 256:
+        return None
+    size = 1 << (2 * len(shingles) - 1).bit_length()
+    cells = np.bincount((shingles % np.uint64(size)).astype(np.int64), minlength=size)
+    return np.packbits((cells & 1).astype(np.uint8), bitorder="little").tobytes()
+
+
+def differing_bits(a: bytes | None, b: bytes | None) -> int:
+    """How many shingles two sets differ in at least, by their sketches."""
+    if not a or not b:
+        return 0
+    x, y = (np.frombuffer(s, np.uint8).reshape(-1, min(len(a), len(b))) for s in (a, b))
+    return int(np.bitwise_count(np.bitwise_xor.reduce(x, axis=0) ^ np.bitwise_xor.reduce(y, axis=0)).sum())
+
+
 def set_name(shingles: np.ndarray) -> int:
     """A 64-bit name of a set (two unequal ones among n share it with odds of about n**2 / 2**65)."""
     total = mix(shingles).sum(dtype=np.uint64) + np.uint64(len(shingles))
@@ -65,22 +85,23 @@ def set_name(shingles: np.ndarray) -> int:
 def _summaries(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """A row per document, then the task's counts of shingles by cell, in blocks."""
     schema = pa.schema([("id", pa.int64()), ("n_shingles", pa.int64()), ("name", pa.int64()),
-                        *((b, pa.int64()) for b in _BITS), ("block", pa.int32()), ("counts", pa.binary())])
+                        *((b, pa.int64()) for b in PARITY_BITS), ("sketch", pa.binary()), ("block", pa.int32()),
+                        ("counts", pa.binary())])
     counts = np.zeros(COST_CELLS, np.uint32)
     for batch in batches:
         sets = [shingle_set(t, size) for t in batch.column(1).to_pylist()]
         for s in sets:
             np.add.at(counts, (s % np.uint64(COST_CELLS)).astype(np.int64), 1)
-        bits = np.array([_parity(s) for s in sets], np.int64).reshape(-1, 8)
+        bits = np.array([parity(s) for s in sets], np.int64).reshape(-1, 8)
         none = pa.nulls(len(sets))
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
              pa.array([set_name(s) for s in sets], pa.int64()), *(pa.array(bits[:, i]) for i in range(8)),
-             none.cast(pa.int32()), none.cast(pa.binary())], schema=schema)
+             pa.array([sketch(s) for s in sets], pa.binary()), none.cast(pa.int32()), none.cast(pa.binary())], schema=schema)
     for block in np.flatnonzero(counts.reshape(-1, _BLOCK).any(axis=1)):
         part = counts[block * _BLOCK:(block + 1) * _BLOCK].tobytes()
         yield pa.RecordBatch.from_arrays(
-            [*(pa.nulls(1, pa.int64()) for _ in range(11)), pa.array([block], pa.int32()), pa.array([part])],
+            [*(pa.nulls(1, pa.int64()) for _ in range(11)), pa.nulls(1, pa.binary()), pa.array([block], pa.int32()), pa.array([part])],
             schema=schema)
 
 
@@ -170,6 +191,13 @@ def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBat
                                           pa.array([pack_set(s) for s in sets], pa.binary())], ["name", "shingles"])
 
 
+def _close(batches: Iterator[pa.RecordBatch], threshold: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        passed = [differing_bits(x, y) * (100 + threshold) <= n * (100 - threshold)
+                  for n, x, y in zip(*(c.to_pylist() for c in batch.columns[2:]))]
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(passed, pa.bool_()))
+
+
 def _verify(batches: Iterator[pa.RecordBatch], threshold: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         linked = []
@@ -180,17 +208,24 @@ def _verify(batches: Iterator[pa.RecordBatch], threshold: int) -> Iterator[pa.Re
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
-def _can_link(a: str, b: str) -> F.Column:
+def can_link(a: str, b: str, threshold: int = THRESHOLD) -> F.Column:
     """Whether sizes and bitmaps of two sets allow the threshold; true for every linked pair."""
     n, m = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
-    differing = sum((F.bit_count(F.col(f"{a}.{c}").bitwiseXOR(F.col(f"{b}.{c}"))) for c in _BITS), F.lit(0))
-    return ((F.least(n, m) * 100 >= F.greatest(n, m) * THRESHOLD)
-            & (differing * (100 + THRESHOLD) <= (n + m) * (100 - THRESHOLD)))
+    differing = sum((F.bit_count(F.col(f"{a}.{c}").bitwiseXOR(F.col(f"{b}.{c}"))) for c in PARITY_BITS), F.lit(0))
+    return ((F.least(n, m) * 100 >= F.greatest(n, m) * threshold)
+            & (differing * (100 + threshold) <= (n + m) * (100 - threshold)))
 
 
 def verified_pairs(texts: DataFrame, classes: DataFrame, pairs: DataFrame, size: int, threshold: int = THRESHOLD) -> DataFrame:
-    """The pairs (a, b) of set names whose full sets reach the threshold."""
-    pairs = keep(pairs)
+    """The pairs (a, b) of set names whose full sets reach the threshold.
+
+    ``classes`` has the ``n_shingles`` and ``sketch`` of each set; only sets of pairs that these allow are compared.
+    """
+    sketches = [classes.select(F.col("name").alias(c), F.col("n_shingles").alias(f"n_{c}"), F.col("sketch").alias(f"sketch_{c}"))
+                for c in ("a", "b")]
+    pairs = keep(pairs.join(sketches[0], "a").join(sketches[1], "b").select(
+        "a", "b", F.col("n_a") + F.col("n_b"), "sketch_a", "sketch_b").mapInArrow(
+        partial(_close, threshold=threshold), "a long, b long"))
     names = pairs.select(F.col("a").alias("name")).union(pairs.select("b")).distinct()
     wanted = bounded_broadcast(keep(classes.join(names, "name").select("id")).distinct())
     sets = texts.join(wanted, "id").select("text").mapInArrow(
@@ -202,6 +237,34 @@ def verified_pairs(texts: DataFrame, classes: DataFrame, pairs: DataFrame, size:
     return keep(both.mapInArrow(partial(_verify, threshold=threshold), "a long, b long"))
 
 
+def _unmet_pairs(buckets: DataFrame, classes: DataFrame) -> DataFrame:
+    """Pairs (a, b) of sets that share a bucket (signature, name, root) but no root, and may reach the threshold.
+
+    Sets alike share many buckets, whose members are much the same.  A pair is
+    taken in the largest bucket that both sets have among their own largest.
+    """
+    bucket = Window.partitionBy("signature")
+    mixed = keep(
+        buckets.withColumn("main", F.mode("root").over(bucket)).withColumn("size", F.count("*").over(bucket))
+        .withColumn("others", F.max(F.col("root") != F.col("main")).over(bucket)).where("others").drop("others"))
+    by_size = Window.partitionBy("name").orderBy(F.desc("size"), "signature")
+    placed = mixed.select("signature", "name", "root", "main", F.row_number().over(by_size).alias("place"),
+                          F.first("signature").over(by_size).alias("first"))
+    largest = placed.where(F.col("place") <= _LARGEST).groupBy("name").agg(
+        F.sort_array(F.collect_list(F.struct("place", "signature")))["signature"].alias("largest"))
+    # Members of a bucket that have all met in one larger bucket have nothing left to compare.
+    met = F.when(F.col("first") != F.col("signature"), F.col("first")).otherwise(F.col("name"))
+    unmet = placed.withColumn("met", met).withColumn("unmet", F.min("met").over(bucket) != F.max("met").over(bucket)).where("unmet")
+    sets = keep(unmet.select("signature", "name", "root", "main").join(
+        classes.drop("id", "sketch").join(largest, "name"), "name"))
+    meeting = F.coalesce(F.get(F.array_intersect("x.largest", "y.largest"), F.lit(0)), F.col("x.signature"))
+    return (sets.where("root != main").alias("x").join(sets.alias("y"), F.col("x.signature") == F.col("y.signature"))
+            .where((F.col("x.root") != F.col("y.root"))
+                   & ((F.col("y.root") == F.col("y.main")) | (F.col("x.name") < F.col("y.name"))) & can_link("x", "y")
+                   & (meeting == F.col("x.signature")))
+            .select(F.least("x.name", "y.name").alias("a"), F.greatest("x.name", "y.name").alias("b")))
+
+
 def placed_documents(rows: DataFrame, classes: DataFrame, links: DataFrame) -> DataFrame:
     """Give each document (id, n_shingles, name of its set) the smallest id that its set reaches by links.
 
@@ -233,7 +296,7 @@ def near_duplicate_components(docs: DataFrame, id_column: str = "doc_id", text_c
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
     summaries = keep(texts.mapInArrow(
         partial(_summaries, size=shingle_words),
-        "id long, n_shingles long, name long, " + "".join(f"{b} long, " for b in _BITS) + "block int, counts binary"))
+        "id long, n_shingles long, name long, " + "".join(f"{b} long, " for b in PARITY_BITS) + "sketch binary, block int, counts binary"))
     rows = summaries.where("block is null")
     costs = np.zeros(COST_CELLS, np.uint8)
     for block, steps in summaries.where("block is not null").select("block", "counts").groupBy("block").applyInPandas(
@@ -242,7 +305,7 @@ def near_duplicate_components(docs: DataFrame, id_column: str = "doc_id", text_c
     costs = spark.sparkContext.broadcast(costs)
 
     classes = keep(rows.where("n_shingles > 0").groupBy("name").agg(
-        F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), *(F.first(b).alias(b) for b in _BITS)))
+        F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), *(F.first(b).alias(b) for b in (*PARITY_BITS, "sketch"))))
     bucket = Window.partitionBy("signature")
     # Sets alike share many signatures.  Buckets with the same members become one, named by them; should two others get
     # the same name, their members only meet as well.
@@ -255,23 +318,15 @@ def near_duplicate_components(docs: DataFrame, id_column: str = "doc_id", text_c
 
     # Every member against one member of its bucket.
     stars = buckets.where("name != pivot").select(F.col("pivot").alias("a"), F.col("name").alias("b")).distinct()
-    stars = (stars.join(classes.alias("x"), F.col("a") == F.col("x.name"))
-             .join(classes.alias("y"), F.col("b") == F.col("y.name")).where(_can_link("x", "y")).select("a", "b"))
+    stars = keep(stars.join(classes.alias("x"), F.col("a") == F.col("x.name"))
+                 .join(classes.alias("y"), F.col("b") == F.col("y.name")).where(can_link("x", "y")).select("a", "b"))
     links = verified_pairs(texts, classes, stars, shingle_words)
 
     # Then members whose components still differ: those outside the bucket's main component against all others.
     roots = connected_components(links)
     placed = (buckets.select("signature", "name").distinct().join(roots, F.col("name") == F.col("node"), "left")
               .select("signature", "name", F.coalesce("root", "name").alias("root")))
-    mixed = keep(
-        placed.withColumn("main", F.mode("root").over(bucket))
-        .withColumn("others", F.max(F.col("root") != F.col("main")).over(bucket)).where("others").drop("others")
-        .join(classes, "name"))
-    pairs = (mixed.where("root != main").alias("x").join(mixed.alias("y"), F.col("x.signature") == F.col("y.signature"))
-             .where((F.col("x.root") != F.col("y.root"))
-                    & ((F.col("y.root") == F.col("y.main")) | (F.col("x.name") < F.col("y.name"))) & _can_link("x", "y"))
-             .select(F.least("x.name", "y.name").alias("a"), F.greatest("x.name", "y.name").alias("b")).distinct()
-             .join(stars, ["a", "b"], "left_anti"))
+    pairs = _unmet_pairs(placed, classes).distinct().join(stars, ["a", "b"], "left_anti")
     links = links.union(verified_pairs(texts, classes, pairs, shingle_words))
 
     return placed_documents(rows, classes, links).withColumnRenamed("id", id_column)

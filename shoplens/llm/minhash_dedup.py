@@ -4,7 +4,8 @@ Every distinct set of shingles gets 512 minima.  Eight of them in a row make a
 band, and sets that agree in a band meet in its bucket: two sets at the
 threshold miss each other in all 64 bands with odds below 1 in 10**8.  One bit
 of each minimum stays as a signature, whose differing bits tell most unlike sets
-apart; what passes is confirmed on the full sets.
+apart, and parities of the shingles give an exact bound on their difference;
+what passes is confirmed on the full sets.
 
 A bucket is never expanded into all pairs.  Its members are first compared with
 one of them.  Members that are then outside the bucket's largest component are
@@ -23,7 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm.components import connected_components
-from shoplens.llm.jaccard_join import placed_documents, set_name, shingle_set, verified_pairs
+from shoplens.llm.jaccard_join import (
+    PARITY_BITS, can_link, parity, placed_documents, set_name, shingle_set, sketch, verified_pairs,
+)
 from shoplens.llm.words import mix
 from shoplens.sources.interim import keep
 
@@ -37,6 +40,7 @@ FEW = 64
 _CHANCE = (1 - THRESHOLD / 100) / 2
 MOST_BITS = int(N_HASHES * _CHANCE + 6 * (N_HASHES * _CHANCE * (1 - _CHANCE)) ** 0.5)
 _SIGNATURE = [f"sig{i}" for i in range(N_HASHES // 64)]
+_CHECKS = [*_SIGNATURE, *PARITY_BITS]
 _COLUMNS = 128
 
 # The universal hashes x -> (a * x + b) mod 2**32, a odd, from a fixed sequence.
@@ -70,10 +74,10 @@ def signature(low: np.ndarray) -> np.ndarray:
 
 
 def _summaries(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """A row per document; the first of equal ones in a task has the signature and bands of its set."""
+    """A row per document; the first of equal ones in a task has the bands, signature and parities of its set."""
     seen: set[int] = set()
     for batch in batches:
-        names, sizes, signatures, bands = [], [], [], []
+        names, sizes, checks, sketches, bands = [], [], [], [], []
         for text in batch.column(1).to_pylist():
             shingles = shingle_set(text, size)
             names.append(set_name(shingles))
@@ -82,30 +86,30 @@ def _summaries(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Reco
             if new:
                 seen.add(names[-1])
                 low = minima(shingles)
-            signatures.append(signature(low).tolist() if new else [None] * len(_SIGNATURE))
+            checks.append([*signature(low).tolist(), *parity(shingles).tolist()] if new else [None] * len(_CHECKS))
+            sketches.append(sketch(shingles) if new else None)
             bands.append(band_keys(low) if new else None)
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(sizes, pa.int64()), pa.array(names, pa.int64()), pa.array(bands, pa.list_(pa.int64())),
-             *(pa.array([s[k] for s in signatures], pa.int64()) for k in range(len(_SIGNATURE)))],
-            ["id", "n_shingles", "name", "bands", *_SIGNATURE])
+             pa.array(sketches, pa.binary()), *(pa.array([c[k] for c in checks], pa.int64()) for k in range(len(_CHECKS)))],
+            ["id", "n_shingles", "name", "bands", "sketch", *_CHECKS])
 
 
 def _may_link() -> F.Column:
-    """Whether the sizes and signatures of sets x and y allow the threshold."""
-    n, m = F.col("x.n_shingles"), F.col("y.n_shingles")
+    """Whether the sizes, signatures and parities of sets x and y allow the threshold."""
     differing = sum((F.bit_count(F.col(f"x.{c}").bitwiseXOR(F.col(f"y.{c}"))) for c in _SIGNATURE), F.lit(0))
-    return (F.least(n, m) * 100 >= F.greatest(n, m) * THRESHOLD) & (differing <= MOST_BITS)
+    return can_link("x", "y", THRESHOLD) & (differing <= MOST_BITS)
 
 
 def _likely(pairs: DataFrame, classes: DataFrame) -> DataFrame:
-    """The pairs (a, b) of set names whose signatures allow a link."""
-    sets = classes.select("name", "n_shingles", *_SIGNATURE)
+    """The pairs (a, b) of set names that may link."""
+    sets = classes.select("name", "n_shingles", *_CHECKS)
     return (pairs.join(sets.alias("x"), F.col("a") == F.col("x.name")).join(sets.alias("y"), F.col("b") == F.col("y.name"))
             .where(_may_link()).select("a", "b"))
 
 
 def _rest_pairs(entries: DataFrame, roots: DataFrame, classes: DataFrame) -> DataFrame:
-    """Pairs of sets that share a bucket but no component yet, for buckets (key, band, name) of any size."""
+    """Pairs of sets that may link and share a bucket but no component yet, for buckets (key, band, name) of any size."""
     found = []
     while True:
         placed = keep(entries.join(roots, F.col("name") == F.col("node"), "left").select(
@@ -115,10 +119,11 @@ def _rest_pairs(entries: DataFrame, roots: DataFrame, classes: DataFrame) -> Dat
             "key", F.col("main.root").alias("main"), (F.col("n") - F.col("main.n")).alias("others")).where("others > 0")
         mixed = keep(placed.join(buckets, "key"))
         last = F.col("band") == N_BANDS - 1
-        few = mixed.where((F.col("others") <= FEW) | last)
-        other = few.where("root != main").select("key", F.col("name").alias("a"), F.col("root").alias("root_a"))
-        found.append(_likely(few.join(other, "key").where("root != root_a and (root = main or name < a)")
-                             .select(F.least("name", "a").alias("a"), F.greatest("name", "a").alias("b")).distinct(), classes))
+        few = keep(mixed.where((F.col("others") <= FEW) | last).select("key", "name", "root", "main").join(
+            classes.select("name", "n_shingles", *_CHECKS), "name"))
+        found.append(few.where("root != main").alias("x").join(few.alias("y"), F.col("x.key") == F.col("y.key"))
+                     .where(F.expr("x.root != y.root and (y.root = y.main or y.name < x.name)") & _may_link())
+                     .select(F.least("x.name", "y.name").alias("a"), F.greatest("x.name", "y.name").alias("b")).distinct())
         many = mixed.where((F.col("others") > FEW) & ~last).select("key", "band", "name")
         if many.isEmpty():
             break
@@ -155,10 +160,10 @@ def deduplicate(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
     rows = keep(texts.mapInArrow(
         partial(_summaries, size=shingle_words),
-        "id long, n_shingles long, name long, bands array<long>, " + ", ".join(f"{c} long" for c in _SIGNATURE)))
+        "id long, n_shingles long, name long, bands array<long>, sketch binary, " + ", ".join(f"{c} long" for c in _CHECKS)))
     classes = keep(rows.where("n_shingles > 0").groupBy("name").agg(
         F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.max("bands").alias("bands"),
-        *(F.max(c).alias(c) for c in _SIGNATURE)))
+        F.max("sketch").alias("sketch"), *(F.max(c).alias(c) for c in _CHECKS)))
 
     buckets = _shared(classes.select("name", F.posexplode("bands").alias("band", "key")).select("key", "band", "name"))
     stars = keep(_likely(buckets.where("name != pivot").select(F.col("pivot").alias("a"), F.col("name").alias("b")).distinct(),

@@ -82,6 +82,31 @@ def test_linked_sets_share_a_signature(seed):
             assert one & other
 
 
+@pytest.mark.parametrize("sizes", [(300, 300), (2000, 2000), (1500, 2000), (5000, 7000)])
+def test_sketches_bound_the_difference_of_large_sets(sizes):
+    rng = np.random.default_rng(sum(sizes))
+    pool = rng.integers(0, 1 << 63, 20_000).astype(np.uint64)
+    for shared in (0, min(sizes) // 2, min(sizes) - 20):
+        a, b = np.sort(pool[:sizes[0]]), np.sort(pool[sizes[0] - shared:sizes[0] - shared + sizes[1]])
+        differing = sum(sizes) - 2 * shared
+        bits = jaccard_join.differing_bits(jaccard_join.sketch(a), jaccard_join.sketch(b))
+        assert bits <= differing
+        assert (bits * 175 > sum(sizes) * 25) == (shared < min(sizes) - 20 or sizes[0] * 100 < sizes[1] * 75)
+
+
+def test_sets_sharing_many_buckets_meet_once(spark):
+    """Thirty sets without a link share most of forty buckets, and each has some with one other set."""
+    rng = np.random.default_rng(5)
+    held = [(b, n) for b in range(40) for n in range(30) if b == 0 or rng.random() < 0.9]
+    held += [(100 + n // 2, n) for n in range(30)]
+    buckets = spark.createDataFrame([(b, n, n) for b, n in held], "signature long, name long, root long")
+    classes = spark.range(30).selectExpr("id as name", "id", "100L as n_shingles", *(f"0L as bits{i}" for i in range(8)),
+                                         "cast(null as binary) as sketch")
+    pairs = [tuple(r) for r in jaccard_join._unmet_pairs(buckets, classes).collect()]
+    assert set(pairs) == {(a, b) for b in range(30) for a in range(b)}
+    assert len(pairs) < 1.1 * len(set(pairs))
+
+
 @pytest.mark.parametrize("pass_bytes", [1 << 20, 60])
 def test_benchmark_passages_equal_brute_force(spark, docs, texts, pass_bytes):
     words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
