@@ -2,9 +2,11 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from shoplens.llm import minhash_dedup
+from shoplens.llm.jaccard_join import verified_pairs
 from tests.conftest import data_dir
 
 
@@ -72,3 +74,21 @@ def test_no_documents_and_rows_without_id(spark):
     got = minhash_dedup.deduplicate(spark.createDataFrame([(None, "a b"), (2, "A b"), (2, "A b"), (None, "c")], schema))
     assert sorted(map(repr, map(tuple, got.collect()))) == sorted(
         map(repr, [(None, 1, 2, False), (2, 1, 2, True), (2, 1, 2, True), (None, 1, None, True)]))
+
+
+def test_short_texts_below_the_threshold_are_told_apart_early(spark, monkeypatch):
+    """Made-up texts at a similarity of 0.74 to the first one: none of their sets has to be compared in full."""
+    base = [f"w{i}" for i in range(104)]
+    changed = [[f"x{k}" if i in (10 + k, 40 + k, 70 + k) else w for i, w in enumerate(base)] for k in range(12)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate([base, *changed])], "doc_id long, text string")
+    low = [minhash_dedup.signature(minhash_dedup.minima(minhash_dedup.shingle_set(" ".join(t)))) for t in (base, *changed)]
+    assert any(np.bitwise_count(low[0] ^ other).sum() <= minhash_dedup.MOST_BITS for other in low[1:])
+    compared = []
+
+    def counted(texts, classes, pairs, *args):
+        compared.append(pairs.count())
+        return verified_pairs(texts, classes, pairs, *args)
+
+    monkeypatch.setattr(minhash_dedup, "verified_pairs", counted)
+    assert all(r.component_id == r.doc_id for r in minhash_dedup.deduplicate(docs).collect())
+    assert compared == [0, 0]
