@@ -56,10 +56,9 @@ def _ids(batch: pa.RecordBatch) -> list[np.ndarray]:
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(0, np.int64)
     for batch in batches:
-        for ids in _ids(batch):
-            counts = np.bincount(ids, minlength=len(total))
-            counts[:len(total)] += total
-            total = counts
+        counts = np.bincount(np.concatenate([np.zeros(0, np.uint16), *_ids(batch)]), minlength=len(total))
+        counts[:len(total)] += total
+        total = counts
     used = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["token", "n"])
 

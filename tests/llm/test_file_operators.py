@@ -1,6 +1,7 @@
 """Files and pages: exact round trips and extraction from small made-up pages."""
 
 import os
+import random
 import zlib
 
 import numpy as np
@@ -133,3 +134,20 @@ def test_pipeline_keeps_columns_and_decisions(spark):
         docs = kept
     packed = corpus_pipeline.packing(spark, docs, base)
     assert packed.select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
+
+
+def test_text_encoder_gives_the_ids_of_the_tokenizer():
+    """Made-up texts of letters, marks, white space and signs in any order, with a special token among them."""
+    parts = ["a", "word", "It", "'", "'s", "'re", "é", "ß", "×", "÷", "\u0301", "\u00a0", "\u0085", "\u2009", "\u3000", "漢", "、", "ɿ",
+             "ʀ", "1", "٣", ".", ",", "-", "\n", "\n", "\t", "\x1c", "\0", " ", " ", " ", "  ", "<|endoftext|>", "<|", "😀", "क", "ा"]
+    rng = random.Random(3)
+    texts = ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(20_000)]
+    plain = Tokenizer.from_file(tokens.tokenizer_path())
+    expected = [np.array(e.ids, np.uint32).tobytes() for e in plain.encode_batch(texts, add_special_tokens=False)]
+    assert list(tokens.TextEncoder(tokens.tokenizer_path()).encode(texts)) == expected
+
+
+def test_text_encoder_encodes_a_word_once_whatever_follows_it():
+    encoder = tokens.TextEncoder(tokens.tokenizer_path())
+    list(encoder.encode([" ".join(f"{word}{sign}" for word in ("go", "été", "on", "up") * 2 for sign in ",.!?;:\n")]))
+    assert len(encoder.known) <= 4 * 3 + 7
