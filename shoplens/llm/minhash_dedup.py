@@ -34,8 +34,9 @@ SHINGLE_WORDS = 5
 THRESHOLD = 85
 N_BANDS, BAND_ROWS = 64, 8
 N_HASHES = N_BANDS * BAND_ROWS
-# Members outside a bucket's largest component that are compared with all others.
-FEW = 64
+# Members outside a bucket's largest component that are compared with all others.  Splitting a bucket by each later band
+# writes up to 63 rows for every member instead, each as dear as dozens of comparisons, and pays only beyond that.
+FEW = 2048
 # Differing signature bits up to which two sets may reach the threshold: the expected number and six deviations.
 _CHANCE = (1 - THRESHOLD / 100) / 2
 MOST_BITS = int(N_HASHES * _CHANCE + 6 * (N_HASHES * _CHANCE * (1 - _CHANCE)) ** 0.5)

@@ -92,3 +92,20 @@ def test_short_texts_below_the_threshold_are_told_apart_early(spark, monkeypatch
     monkeypatch.setattr(minhash_dedup, "verified_pairs", counted)
     assert all(r.component_id == r.doc_id for r in minhash_dedup.deduplicate(docs).collect())
     assert compared == [0, 0]
+
+
+def test_some_hundred_texts_around_a_passage_are_compared_without_splitting_their_buckets(spark, monkeypatch):
+    """Made-up texts at a similarity of 0.83 to each other: no bucket entry is written again for each later band."""
+    passage = [f"w{i}" for i in range(204)]
+    docs = spark.createDataFrame([(i, " ".join([*passage, *(f"x{i}-{k}" for k in range(20))])) for i in range(400)],
+                                 "doc_id long, text string")
+    written = []
+    shared = minhash_dedup._shared
+
+    def counted(entries):
+        written.append(entries.count())
+        return shared(entries)
+
+    monkeypatch.setattr(minhash_dedup, "_shared", counted)
+    assert all(r.component_id == r.doc_id for r in minhash_dedup.deduplicate(docs).collect())
+    assert written == [400 * minhash_dedup.N_BANDS]
