@@ -38,6 +38,8 @@ SHINGLE_WORDS = 5
 THRESHOLD = 75
 COST_CELLS = 1 << 20
 _BLOCK = 1 << 14
+# Documents whose sets a task holds at a time.
+_PORTION = 512
 PARITY_BITS = [f"bits{i}" for i in range(8)]
 _SEGMENTS_PER_SHINGLE = 0.6
 # Buckets by which two sets know where they have met; beyond them, a pair may come up more than once.
@@ -82,16 +84,22 @@ def set_name(shingles: np.ndarray) -> int:
     return int(mix(np.array([total])).view(np.int64)[0])
 
 
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, _PORTION):
+            yield batch.slice(at, _PORTION)
+
+
 def _summaries(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """A row per document, then the task's counts of shingles by cell, in blocks."""
     schema = pa.schema([("id", pa.int64()), ("n_shingles", pa.int64()), ("name", pa.int64()),
                         *((b, pa.int64()) for b in PARITY_BITS), ("sketch", pa.binary()), ("block", pa.int32()),
                         ("counts", pa.binary())])
     counts = np.zeros(COST_CELLS, np.uint32)
-    for batch in batches:
+    for batch in _portions(batches):
         sets = [shingle_set(t, size) for t in batch.column(1).to_pylist()]
-        for s in sets:
-            np.add.at(counts, (s % np.uint64(COST_CELLS)).astype(np.int64), 1)
+        cells = (np.concatenate(sets) % np.uint64(COST_CELLS)).astype(np.int64)
+        counts += np.bincount(cells, minlength=COST_CELLS).astype(np.uint32)
         bits = np.array([parity(s) for s in sets], np.int64).reshape(-1, 8)
         none = pa.nulls(len(sets))
         yield pa.RecordBatch.from_arrays(
@@ -164,15 +172,19 @@ def segment_signatures(shingles: np.ndarray, costs: np.ndarray) -> np.ndarray:
 def _index(batches: Iterator[pa.RecordBatch], size: int, costs) -> Iterator[pa.RecordBatch]:
     """(signature, set name) rows; a task indexes equal sets once."""
     seen: set[int] = set()
-    for batch in batches:
+    for batch in _portions(batches):
+        names, keys = [], []
         for text in batch.column(0).to_pylist():
             shingles = shingle_set(text, size)
             name = set_name(shingles)
             if len(shingles) and name not in seen:
                 seen.add(name)
-                keys = segment_signatures(shingles, costs.value).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.full(len(keys), name))],
-                                                 ["signature", "name"])
+                names.append(name)
+                keys.append(segment_signatures(shingles, costs.value).view(np.int64))
+        if keys:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(keys)), pa.array(np.repeat(np.array(names, np.int64), [len(k) for k in keys]))],
+                ["signature", "name"])
 
 
 def pack_set(shingles: np.ndarray) -> bytes:
@@ -185,7 +197,7 @@ def unpack_set(packed: bytes) -> np.ndarray:
 
 
 def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _portions(batches):
         sets = [shingle_set(t, size) for t in batch.column(0).to_pylist()]
         yield pa.RecordBatch.from_arrays([pa.array([set_name(s) for s in sets], pa.int64()),
                                           pa.array([pack_set(s) for s in sets], pa.binary())], ["name", "shingles"])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.jaccard_join import near_duplicate_components
 from shoplens.llm.store import keep
-from shoplens.llm.tokens import text_encoder, tokenizer_path
+from shoplens.llm.tokens import TextEncoder, tokenizer_path
 
 CAPACITY = 2048
 # Documents packed together in one task; larger tables make more such groups.
@@ -142,12 +142,18 @@ def pack_documents(docs: DataFrame, length: Column, cluster: Column, capacity: i
 
 
 def token_length(text_column: str = "text", tokenizer: str | None = None) -> Column:
-    """The tokens of a text and one end mark, as token files hold them."""
+    """The tokens of a text and one end mark, as token files hold them.
+
+    Each task has an encoder of its own, so that worker processes do not hold
+    one, with all words it has seen, through the steps that follow.
+    """
     path = tokenizer_path(tokenizer)
 
     @F.arrow_udf("long")
-    def count(texts: pa.Array) -> pa.Array:
-        return pa.array([len(ids) // 4 + 1 for ids in text_encoder(path).encode(texts.to_pylist())], pa.int64())
+    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = TextEncoder(path)
+        for texts in batches:
+            yield pa.array([n + 1 for n in encoder.count(text.as_py() for text in texts)], pa.int64())
 
     return count(F.col(text_column).cast("string"))
 

@@ -6,7 +6,7 @@ import json
 import os
 import re
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cache
 
 import numpy as np
@@ -74,6 +74,7 @@ class TextEncoder:
     """
 
     def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -102,25 +103,33 @@ class TextEncoder:
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text as unsigned 32-bit integers; a null text has none."""
+        return self._in_portions(texts, self._encode, self._by_piece)
+
+    def count(self, texts: Iterable[str | None]) -> Iterator[int]:
+        """How many ids each text has, without putting them in a row."""
+        return self._in_portions(texts, lambda whole: [len(ids) // 4 for ids in self._encode(whole)], self._count_by_piece)
+
+    def _in_portions(self, texts: Iterable[str | None], of_whole: Callable, of_cut: Callable) -> Iterator:
         portion, size = [], 0
         for text in texts:
             portion.append(text or "")
             size += len(portion[-1])
             if size >= _PORTION:
-                yield from self._portion(portion)
+                yield from self._portion(portion, of_whole, of_cut)
                 portion, size = [], 0
-        yield from self._portion(portion)
+        yield from self._portion(portion, of_whole, of_cut)
 
-    def _portion(self, texts: list[str]) -> list[bytes]:
+    def _portion(self, texts: list[str], of_whole: Callable, of_cut: Callable) -> list:
         whole = [not self.by_piece or any(s in text for s in self.special) for text in texts]
-        given = iter(self._encode([text for text, w in zip(texts, whole) if w]))
-        cut = iter(self._by_piece([text.encode() for text, w in zip(texts, whole) if not w]))
+        given = iter(of_whole([text for text, w in zip(texts, whole) if w]))
+        cut = iter(of_cut([text.encode() for text, w in zip(texts, whole) if not w]))
         return [next(given if w else cut) for w in whole]
 
-    def _by_piece(self, texts: list[bytes]) -> list[bytes]:
+    def _cut(self, texts: list[bytes]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+        """The ids of the distinct pieces, which of these each piece is, and where the texts begin and end among the pieces."""
         data = b"".join(texts)
         if not data:
-            return texts
+            return [], np.empty(0, np.int64), np.zeros(len(texts) + 1, np.int64)
         ends = np.cumsum([len(text) for text in texts])
         cuts = np.append(certain_cuts(np.frombuffer(data, np.uint8)), True)
         cuts[0] = cuts[ends] = True
@@ -128,16 +137,25 @@ class TextEncoder:
         pieces = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
         pieces = pieces.dictionary_encode()
         ids = self._look_up(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
+        return ids, pieces.indices.to_numpy(), np.searchsorted(bounds, np.append(0, ends))
 
+    def _count_by_piece(self, texts: list[bytes]) -> list[int]:
+        ids, held, stops = self._cut(texts)
+        sizes = np.array([len(x) // 4 for x in ids], np.int64)
+        return np.diff(np.append(0, np.cumsum(sizes[held]))[stops]).tolist()
+
+    def _by_piece(self, texts: list[bytes]) -> list[bytes]:
+        ids, held, stops = self._cut(texts)
+        if not ids:
+            return texts
         # The ids of all pieces in a row, taken from those of the distinct ones.
         sizes = np.array([len(x) // 4 for x in ids])
         firsts = np.cumsum(sizes) - sizes
-        held = pieces.indices.to_numpy()
         counts = sizes[held]
         after = np.cumsum(counts)
         steps = np.repeat(firsts[held] - after + counts, counts) + np.arange(after[-1])
         row = np.frombuffer(b"".join(ids), np.uint32)[steps].tobytes()
-        stops = 4 * np.append(0, after)[np.searchsorted(bounds, np.append(0, ends))]
+        stops = 4 * np.append(0, after)[stops]
         return [row[a:b] for a, b in zip(stops[:-1].tolist(), stops[1:].tolist())]
 
     def _look_up(self, pieces: list[bytes]) -> list[bytes]:
@@ -154,5 +172,4 @@ class TextEncoder:
 @cache
 def text_encoder(path: str) -> TextEncoder:
     """One encoder for each worker process and vocabulary."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return TextEncoder(path)

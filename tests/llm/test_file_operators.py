@@ -144,7 +144,10 @@ def test_text_encoder_gives_the_ids_of_the_tokenizer():
     texts = ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(20_000)]
     plain = Tokenizer.from_file(tokens.tokenizer_path())
     expected = [np.array(e.ids, np.uint32).tobytes() for e in plain.encode_batch(texts, add_special_tokens=False)]
-    assert list(tokens.TextEncoder(tokens.tokenizer_path()).encode(texts)) == expected
+    encoder = tokens.TextEncoder(tokens.tokenizer_path())
+    assert list(encoder.encode(texts)) == expected
+    assert list(encoder.count([*texts, None])) == [*(len(ids) // 4 for ids in expected), 0]
+    assert list(encoder.count(["", None])) == [0, 0]
 
 
 def test_text_encoder_encodes_a_word_once_whatever_follows_it():

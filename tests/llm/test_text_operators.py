@@ -4,8 +4,10 @@ import random
 import re
 import zlib
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -82,6 +84,19 @@ def test_linked_sets_share_a_signature(seed):
             assert one & other
 
 
+def test_sets_are_made_a_portion_at_a_time():
+    # Made-up documents; a batch from Spark holds up to 10,000, of any length.
+    texts = [" ".join(sentence(k, 12)) for k in range(1300)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(1300)), pa.array(texts)], ["id", "text"])
+    rows = [b for b in jaccard_join._summaries(iter([batch]), 5) if b.column("block").null_count]
+    assert [b.num_rows for b in rows] == [512, 512, 276]
+    costs = SimpleNamespace(value=np.zeros(jaccard_join.COST_CELLS, np.uint8))
+    index = list(jaccard_join._index(iter([batch.select(["text"])]), 5, costs))
+    assert len(index) == 3
+    found = {name for b in index for name in b.column("name").to_pylist()}
+    assert found == {jaccard_join.set_name(jaccard_join.shingle_set(t)) for t in texts}
+
+
 @pytest.mark.parametrize("sizes", [(300, 300), (2000, 2000), (1500, 2000), (5000, 7000)])
 def test_sketches_bound_the_difference_of_large_sets(sizes):
     rng = np.random.default_rng(sum(sizes))
