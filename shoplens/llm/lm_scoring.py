op2_lm_scoring: look up each distinct word and word pair once

Symptom: Scoring texts took most of its CPU time in Python, far more than reading and hashing the words needs.
Evidence: A profile showed over half of the scoring time in the count filter, which was asked anew for every occurrence of a pair, and the most frequent pairs take the most probes; counting spent a third of its time on an indirect sort of keys that all count one.
Fix: Each portion of texts asks the filter once per distinct word and pair and spreads the answers over the occurrences; counting sorts the keys themselves and measures the runs.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1230 -> 654 s, shuffle 1.08 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 2.07 -> 2.07 GB, longest task 58 -> 28 s, peak JVM execution memory of a task 130 -> 130 MB; at 6 GB of input CPU 16996 -> 10087 s, shuffle 10.47 -> 10.47 GB, spill 0.00 -> 0.00 GB, read 51.83 -> 51.83 GB, longest task 82 -> 46 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 0.6 GB of input CPU 458 -> 324 s, shuffle 0.33 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 19 -> 11 s, peak JVM execution memory of a task 111 -> 111 MB.

@@ -65,8 +65,9 @@ def _count(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBa
     size = 0
 
     def flush() -> Iterator[pa.RecordBatch]:
-        for kind, keys in ((1, np.concatenate(held)), (2, np.concatenate([_pairs(t) for t in held]))):
-            keys, counts = add_up(keys, np.ones(len(keys), np.uint32))
+        for kind, keys_of in ((1, np.asarray), (2, _pairs)):
+            keys, counts = np.unique(np.concatenate([keys_of(t) for t in held]), return_counts=True)
+            counts = counts.astype(np.uint32)
             cuts = np.searchsorted(keys >> np.uint64(64 - bits), np.arange(1, 1 << bits, dtype=np.uint64))
             rows = [(k, x, n) for k, (x, n) in enumerate(zip(np.split(keys, cuts), np.split(counts, cuts))) if len(x)]
             yield pa.RecordBatch.from_arrays(
@@ -226,11 +227,15 @@ def _score_chunk(batch: pa.RecordBatch, tokens: list[np.ndarray], number: int, m
     lengths = np.array([len(t) for t in tokens])
     first = np.cumsum(lengths) - lengths
     tokens = np.concatenate(tokens)
-    exact = model.exact(tokens)
+    # Each distinct word and pair is looked up once; the most frequent ones take the most probes.
+    words, places = np.unique(tokens, return_inverse=True)
+    exact = model.exact(words)
+    word_steps = np.zeros(len(words), np.uint8)
+    word_steps[exact == 0] = model.filter.steps(words[exact == 0])
+    exact, word_steps = exact[places], word_steps[places]
     rare = exact == 0
-    steps = np.zeros((2, len(tokens)), np.uint8)
-    steps[0, rare] = model.filter.steps(tokens[rare])
-    steps[1] = model.filter.steps(pairs)
+    pairs, places = np.unique(pairs, return_inverse=True)
+    steps = np.stack((word_steps, model.filter.steps(pairs)[places]))
     if batch.column("steps").null_count < len(batch):
         earlier = np.frombuffer(b"".join(batch.column("steps").to_pylist()), np.uint8)
         ends = np.cumsum(2 * lengths)

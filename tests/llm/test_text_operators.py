@@ -208,6 +208,32 @@ def test_count_filter_never_reads_less_than_it_holds():
     assert (found.steps(lm_scoring.mix(np.arange(10_000, 20_000, dtype=np.uint64))) == 0).mean() > 0.9
 
 
+def test_texts_scored_together_look_up_each_word_and_pair_once():
+    texts = ["a b a b c a b", "b a b a", "a b a b c a b", None, "", "unseen b a", " ".join(sentence(5, 300))]
+    trained = [lm_scoring._tokens(t) for t in texts[:5]]
+    words, counts = np.unique(np.concatenate(trained), return_counts=True)
+    pairs, pair_counts = np.unique(np.concatenate([lm_scoring._pairs(t) for t in trained]), return_counts=True)
+    part = lm_scoring.build_part(np.concatenate((words, pairs)), np.concatenate((counts, pair_counts))).tobytes()
+    held = lm_scoring.CountFilter([(0, part)], len(part), 1)
+    held.sizes[1], held.starts[1] = held.sizes[0], held.starts[0]
+    asked = []
+    probe = SimpleNamespace(steps=lambda keys: (asked.append(keys), held.steps(keys))[1])
+    frequent = counts > 2
+    model = lm_scoring.Model(int(counts.sum()), len(words), words[frequent], counts[frequent], probe)
+
+    def score(chosen):
+        rows = pa.RecordBatch.from_pydict({"id": pa.array([7] * len(chosen)), "held_out": pa.array([False] * len(chosen)),
+                                           "text": pa.array(chosen, pa.string()), "steps": pa.nulls(len(chosen), pa.binary())})
+        return lm_scoring._score_chunk(rows, [lm_scoring._tokens(t) for t in chosen], 0, model, 5, True).to_pylist()
+
+    together = score(texts)
+    assert len(asked) == 2 and all(len(np.unique(keys)) == len(keys) for keys in asked)
+    for row, text in zip(together, texts):
+        alone = score([text])[0]
+        assert [row[c] for c in ("id", "n_tokens", "n_known", "rare")] == [alone[c] for c in ("id", "n_tokens", "n_known", "rare")]
+        assert (row["base"], row["score"]) == pytest.approx((alone["base"], alone["score"]))
+
+
 def test_classifier_separates_held_out_texts(spark, docs):
     good = [(k, " ".join(sentence(k, 80)), 1) for k in range(60)]
     bad = [(k, " ".join(w + "$$$" for w in sentence(k, 80)), 0) for k in range(60, 120)]
