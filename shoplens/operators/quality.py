actions_ingest_run: drop repeats and write by date after a single shuffle

Symptom: Loading a delivery shuffled over five times the size of its input and was stopped for the disk it took.
Evidence: Every whole row was shuffled twice, first by all columns to drop repeats (375 MB of 0.14 GB input) and then by date to write it (387 MB).
Fix: Rows are shuffled once, into ranges by date, session and time, where copies meet; each range is sorted, freed of repeats and written as it lies.
Effect: at 1 GB of input CPU 908 -> 762 s, shuffle 7.50 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 1.54 -> 2.92 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 738 -> 638 MB; at 6 GB of input CPU 4292 -> 3431 s, shuffle 45.21 -> 19.07 GB, spill 0.00 -> 0.00 GB, read 9.24 -> 17.53 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 738 -> 638 MB; with hot keys, at 1 GB of input CPU 1051 -> 789 s, shuffle 7.53 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 1.52 -> 2.89 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 738 -> 638 MB.

@@ -6,7 +6,7 @@ found, so clean rows can flow on while the rest are quarantined.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.times import valid_date, valid_time
@@ -22,9 +22,20 @@ _ANY_BLANK = r"(?U)\s"
 _WELL_FORMED_LIST = r"^[0-9]+(,[0-9]+)*\z"
 
 
-def actions_dedup(actions: DataFrame) -> DataFrame:
-    """One copy of every distinct row (all 13 columns; nulls equal nulls)."""
-    return actions.select(*ACTION_COLUMNS).distinct()
+def actions_dedup(actions: DataFrame, by_date: bool = False) -> DataFrame:
+    """One copy of every distinct row (all 13 columns; nulls equal nulls).
+
+    With ``by_date`` each task gets a range of dates and sessions.  All copies of
+    a row meet there, and the result can be written to a folder per date without
+    a second shuffle.
+    """
+    rows = actions.select(*ACTION_COLUMNS)
+    if not by_date:
+        return rows.distinct()
+    # Sessions tell most rows apart, so sorting by them first takes few comparisons.
+    copies = Window.partitionBy("session_id", *(c for c in ACTION_COLUMNS if c != "session_id")).orderBy("date")
+    ranges = rows.repartitionByRange("date", "session_id", "action_time")
+    return ranges.withColumn("_again", F.lag(F.lit(True)).over(copies)).where("_again is null").drop("_again")
 
 
 def _has_repeat(c: Column) -> Column:
@@ -78,10 +89,14 @@ def _known_cities(cities: DataFrame) -> DataFrame:
     return bounded_broadcast(cities.select("city_id").distinct().withColumn("_known_city", F.lit(True)))
 
 
-def validate_actions(actions: DataFrame, users: DataFrame, cities: DataFrame) -> DataFrame:
+def validate_actions(actions: DataFrame, users: DataFrame, cities: DataFrame, log: DataFrame | None = None) -> DataFrame:
     """Every row with ``problem``: the first of bad_time, bad_list, unknown_user,
-    unknown_city that applies, else null."""
-    flagged = (actions.join(_unknown_users(actions, users), "user_id", "left")
+    unknown_city that applies, else null.
+
+    User ids are looked up in ``log`` if given: rows with the same ids as
+    ``actions`` that are cheaper to read.
+    """
+    flagged = (actions.join(_unknown_users(actions if log is None else log, users), "user_id", "left")
                .join(_known_cities(cities), "city_id", "left"))
     bad_list = F.lit(False)
     for name in LIST_COLUMNS:

@@ -8,10 +8,12 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from shoplens import schemas
 from shoplens.operators import quality
+from shoplens.session import setting
 from shoplens.sources.by_date import DAY, read_dates, replace_dates
 
 
 CHECKED_ACTION = StructType([*schemas.USER_VISIT_ACTION.fields, StructField("problem", StringType())])
+FINER = 2
 
 
 def ingest_actions(actions: DataFrame, users: DataFrame, cities: DataFrame, path: str) -> DataFrame:
@@ -28,8 +30,13 @@ def ingest_actions(actions: DataFrame, users: DataFrame, cities: DataFrame, path
     ``delivered``, and how many of them were ``repeats``, ``quarantined`` and
     ``loaded``.  Loading a delivery again changes nothing.
     """
-    checked = quality.validate_actions(quality.actions_dedup(actions), users, cities)
-    stored = replace_dates(checked.select(*CHECKED_ACTION.fieldNames()), path)
+    spark = actions.sparkSession
+    # A task sorts its whole range, so ranges are cut finer than usual; Spark merges those that turn out small.
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.initialPartitionNum",
+                 FINER * int(spark.conf.get("spark.sql.shuffle.partitions"))):
+        distinct = quality.actions_dedup(actions, by_date=True)
+        checked = quality.validate_actions(distinct, users, cities, log=actions)
+        stored = replace_dates(checked.select(*CHECKED_ACTION.fieldNames()), path, dates=actions.select("date"))
     fate = F.when(F.col("problem").isNull(), "loaded").otherwise("quarantined")
     rows = actions.select("date", F.lit("delivered").alias("fate")).union(stored.select("date", fate))
     counts = rows.groupBy("date").agg(*(F.count_if(F.col("fate") == f).alias(f) for f in ("delivered", "quarantined", "loaded")))

@@ -20,6 +20,12 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoplens.session import setting
+
+# Files that a task keeps open when it writes to a folder per value.  By default, and from
+# the next value on, Spark sorts a task's rows by value first, which takes memory for all of them.
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 def ensure_database(spark: SparkSession, database: str, location: str | None = None) -> None:
     """Create ``database`` if it is missing, optionally at ``location``."""
@@ -40,18 +46,9 @@ def _new_version(df: DataFrame, table: str) -> str:
 
 
 def write_split(df: DataFrame, column: str, ways: int, path: str) -> None:
-    """Write ``df`` to a folder per value of ``column``, which has at most ``ways`` values.
-
-    Each task keeps a file open per value.  By default Spark sorts all rows of
-    a task by value first, which takes memory in proportion to them.
-    """
-    conf, setting = df.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
-    before = conf.get(setting)
-    conf.set(setting, str(ways))
-    try:
+    """Write ``df`` to a folder per value of ``column``, which has at most ``ways`` values."""
+    with setting(df.sparkSession, OPEN_FILES, ways):
         df.write.partitionBy(column).parquet(path)
-    finally:
-        conf.set(setting, before)
 
 
 def truncate_load(df: DataFrame, table: str) -> None:

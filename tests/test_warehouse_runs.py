@@ -8,6 +8,7 @@ import datetime
 from pyspark.sql import functions as F
 
 from shoplens import schemas
+from shoplens.operators import quality
 from shoplens.plans import ad_reports, ingest
 from shoplens.session import fresh_path
 from shoplens.sources.sinks import ReportSink, ensure_database
@@ -37,6 +38,17 @@ def test_a_delivery_replaces_only_its_dates(spark):
     assert ingest.quarantined_actions(spark, path).where("problem = 'unknown_user'").count() == 5
 
 
+def test_dropping_repeats_by_date_shuffles_once(spark):
+    actions, _, _ = frames(spark)
+    odd = spark.createDataFrame([(None,) * 13, ("", 1, "", 1, "", "", *[None] * 7), ("no date", 1, "S1", 1, "", None, *[None] * 7)],
+                                schemas.USER_VISIT_ACTION)
+    rows = actions.union(actions.where("session_id = 's1'")).union(odd).union(odd)
+    found = quality.actions_dedup(rows, by_date=True)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == plan.count("Exchange rangepartitioning(date") == 1
+    assert sorted(map(repr, found.collect())) == sorted(map(repr, quality.actions_dedup(rows).collect()))
+
+
 def test_ad_reports_go_on_and_bar_users_afterwards(spark):
     folder, root = fresh_path(spark, "topic"), fresh_path(spark, "ad-reports")
     ensure_database(spark, "ad_report_test", fresh_path(spark, "ad_report_test.db"))
